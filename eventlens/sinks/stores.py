@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.sinks.files import read_latest_snapshot, sink_parquet_snapshot
+from eventlens.sinks.versions import complete_versions
 from eventlens.sources.topics import TOPIC_SCHEMA
 
 
@@ -72,11 +73,23 @@ def sink_topic(
     sink_parquet_snapshot(merged, target)
 
 
+def _base(spark: SparkSession, root: str, version: int | None) -> DataFrame | None:
+    """The state a write builds on: the newest version, or the newest one before ``version``.
+
+    Building version ``b`` only from versions older than ``b`` makes a
+    rewrite of ``b`` (a replayed batch) produce the same state again.
+    """
+    if version is None:
+        return read_latest_snapshot(spark, root)
+    earlier = [v for v in complete_versions(spark, root) if v < version]
+    return spark.read.parquet(f"{root.rstrip('/')}/v={earlier[-1]}") if earlier else None
+
+
 def sink_kv_set(df: DataFrame, root: str, key: str, value: str, order: str, version: int | None = None) -> None:
     """Key-value ``SET``: per key, the value with the greatest ``order`` wins, across writes."""
     spark = df.sparkSession
     new = df.select(F.col(key).alias("key"), F.col(value).alias("value"), F.col(order).alias("order"))
-    existing = read_latest_snapshot(spark, root)
+    existing = _base(spark, root, version)
     merged = new if existing is None else existing.unionByName(new)
     latest = merged.groupBy("key").agg(
         F.max_by(F.struct("value", "order"), F.col("order")).alias("w")
@@ -100,7 +113,7 @@ def sink_kv_list(
     spark = df.sparkSession
     new = df.select(F.col(key).alias("key"), F.col(value).alias("value"), *[F.col(c) for c in order])
     stamped = new.withColumn("entry", F.struct(*[F.col(c) for c in order]))
-    existing = read_latest_snapshot(spark, root)
+    existing = _base(spark, root, version)
     if existing is not None:
         stamped = existing.select("key", "value", "entry").unionByName(stamped.select("key", "value", "entry"))
     else:
@@ -132,7 +145,7 @@ def sink_versioned_upsert(
         F.col(version).alias("version"),
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])).alias("cell"),
     ).select("key", "cell.column", "cell.value", "version").where(F.col("value").isNotNull())
-    existing = read_latest_snapshot(spark, root)
+    existing = _base(spark, root, write_version)
     merged = cells if existing is None else existing.unionByName(cells)
     latest = merged.groupBy("key", "column").agg(
         F.max_by(F.struct("value", "version"), F.struct("version", "value")).alias("c")
