@@ -19,26 +19,37 @@ from eventlens.sinks.files import sink_table
 def segment_corpus(df: DataFrame, column: str, dictionary: DataFrame, word: str = "word", out: str = "seg") -> DataFrame:
     """Add ``out``: dictionary words found in ``column`` (null text gives null, empty text an empty list).
 
-    The dictionary is a bounded reference table (distinct words), joined by
-    equality so adaptive execution broadcasts it when small. Each text
-    contributes ``length * (longest word - 1)`` candidates, and only the row
-    id travels with them; the text itself is joined back once.
+    Rows are spread by a row id; each text expands into its candidate
+    substrings with one regular-expression pass per length (the text itself
+    is not copied per candidate), candidates meet the dictionary in an equi-join (a bounded
+    reference table, which adaptive execution broadcasts), and hits are
+    gathered per row id. Candidates, hits and the final join all stay
+    partitioned by the row id, so only the first spread shuffles the text.
+    The spread uses an explicit partition count: the text is small before
+    expansion, and adaptive execution would otherwise merge it into a few
+    tasks.
     """
     words = dictionary.select(F.col(word).alias("_w")).where(F.char_length("_w") >= 2).distinct()
-    longest = words.agg(F.max(F.char_length("_w")).alias("_max_len"))
-    rows = df.withColumn("_row", F.monotonically_increasing_id())
-    starts = rows.select("_row", F.col(column).alias("_text")).where(F.col("_text").isNotNull()).select(
-        "_row", "_text", F.explode(F.sequence(F.lit(1), F.greatest(F.char_length("_text"), F.lit(1)))).alias("_pos")
+    longest = words.agg(F.max(F.char_length("_w"))).first()[0] or 2
+    spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).repartition(spread, "_row")
+    text = F.col(column)
+    # all overlapping substrings of each length, in start order, from one regex pass per length
+    grams = F.array(*[
+        F.struct(F.lit(n).alias("_len"), F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1).alias("_g"))
+        for n in range(2, longest + 1)
+    ])
+    hits = (
+        rows.where(text.isNotNull())
+        .select("_row", F.explode(grams).alias("_x"))
+        .select("_row", F.col("_x._len").alias("_len"), F.posexplode("_x._g").alias("_p0", "_w"))
+        .select("_row", (F.col("_p0") + 1).alias("_pos"), "_len", "_w")
     )
-    cands = starts.crossJoin(F.broadcast(longest)).select(
-        "_row", "_text", "_pos", F.explode(F.sequence(F.lit(2), F.greatest(F.col("_max_len"), F.lit(2)))).alias("_len")
-    ).where(F.col("_pos") + F.col("_len") - 1 <= F.char_length("_text"))
-    cands = cands.select("_row", "_pos", "_len", F.substring("_text", F.col("_pos"), F.col("_len")).alias("_w"))
-    found = cands.join(words, "_w").groupBy("_row").agg(
+    found = hits.join(words, "_w").groupBy("_row").agg(
         F.sort_array(F.collect_list(F.struct("_pos", "_len", "_w"))).alias("_hits")
     )
     joined = rows.join(found, "_row", "left")
-    seg = F.when(F.col(column).isNull(), F.lit(None)).otherwise(
+    seg = F.when(text.isNull(), F.lit(None)).otherwise(
         F.coalesce(F.transform("_hits", lambda h: h["_w"]), F.array().cast("array<string>"))
     )
     return joined.withColumn(out, seg).drop("_row", "_hits")
