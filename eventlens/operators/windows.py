@@ -23,16 +23,16 @@ def time_bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def _join_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
+def _attach(df: DataFrame, table: DataFrame, cols: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Left-join a per-(key, bucket) table back onto the rows.
 
-def _attach(df: DataFrame, table: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Left-join a per-(key, bucket) table back onto the rows, null-safe on every column."""
+    With non-null keys this is a plain equi-join on the same columns the
+    window partitioned by, so when the table is too large to broadcast the
+    rows keep their partitioning and only the small table is shuffled.
+    ``null_safe`` matches null keys too, at the cost of that reuse.
+    """
+    if not null_safe:
+        return df.join(table, list(cols), "left")
     renamed = table
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"_r_{c}")
@@ -51,11 +51,13 @@ def sequence_numbers(
     bucket: Column,
     bucket_descending: bool = False,
     out: str = "pos",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Number each key's rows 1..n in ``order`` (a ``row_number`` per key), skew-safe.
 
     ``bucket`` must not decrease along ``order`` (or not increase, with
-    ``bucket_descending``), e.g. the hour of the ordering timestamp.
+    ``bucket_descending``), e.g. the hour of the ordering timestamp. Keys
+    and bucket must be non-null unless ``null_safe`` is set.
     """
     keys = list(keys)
     part = keys + [BUCKET]
@@ -72,7 +74,7 @@ def sequence_numbers(
             F.lit(0),
         ),
     ).drop("_n")
-    joined = _attach(local, offsets, part)
+    joined = _attach(local, offsets, part, null_safe)
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop("_local", "_offset", BUCKET)
 
 
@@ -83,8 +85,12 @@ def running_total(
     bucket: Column,
     value: Column,
     out: str = "running_total",
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Running sum of ``value`` per key in ``order``, including the current row, skew-safe."""
+    """Running sum of ``value`` per key in ``order``, including the current row, skew-safe.
+
+    Keys and bucket must be non-null unless ``null_safe`` is set.
+    """
     keys = list(keys)
     part = keys + [BUCKET]
     staged = df.withColumn(BUCKET, bucket).withColumn("_v", value)
@@ -95,7 +101,7 @@ def running_total(
         "_offset",
         F.sum("_t").over(Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
     ).drop("_t")
-    joined = _attach(local, offsets, part)
+    joined = _attach(local, offsets, part, null_safe)
     zero = F.lit(0).cast(joined.schema["_local"].dataType)
     total = F.coalesce(F.col("_local"), zero) + F.coalesce(F.col("_offset"), zero)
     return joined.withColumn(out, total.cast(joined.schema["_local"].dataType)).drop("_local", "_offset", "_v", BUCKET)
@@ -108,12 +114,13 @@ def next_time(
     tiebreak: Sequence[str],
     bucket_seconds: int = 3600,
     out: str = "next_ts",
+    null_safe: bool = False,
 ) -> DataFrame:
     """Add the ``ts`` of each row's successor per key in ``(ts, *tiebreak)`` order, skew-safe.
 
     The last row of a key gets null. Inside a time bucket this is ``lead``; the
     last row of a bucket takes the earliest ``ts`` of the key's next non-empty
-    bucket.
+    bucket. Keys and ``ts`` must be non-null unless ``null_safe`` is set.
     """
     keys = list(keys)
     part = keys + [BUCKET]
@@ -124,7 +131,7 @@ def next_time(
     following = firsts.withColumn(
         "_next_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy(BUCKET))
     ).drop("_first")
-    joined = _attach(local, following, part)
+    joined = _attach(local, following, part, null_safe)
     return joined.withColumn(out, F.coalesce(F.col("_lead"), F.col("_next_first"))).drop(
         "_lead", "_next_first", BUCKET
     )

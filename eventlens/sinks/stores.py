@@ -121,7 +121,8 @@ def sink_kv_list(
     from eventlens.operators.windows import sequence_numbers
 
     ranked = sequence_numbers(stamped, ["key"], [F.col("entry").desc(), F.col("value").asc_nulls_last()],
-                              bucket=F.col("entry").getField(order[0]), bucket_descending=True, out="pos")
+                              bucket=F.col("entry").getField(order[0]), bucket_descending=True, out="pos",
+                              null_safe=True)
     laid_out = ranked.repartition("key").sortWithinPartitions("key", "pos")
     sink_parquet_snapshot(laid_out, root, version)
 
