@@ -34,7 +34,7 @@ BLANKS = "[ \\t\\n\\r\\f\\x0B]"
 # ---- parsing ---------------------------------------------------------------
 
 def landed_changes(records: DataFrame) -> DataFrame:
-    """``topic, partition, offset, valid, op, ts, after`` from raw topic rows.
+    """``topic, partition, offset, timestamp, valid, op, ts, after`` from raw topic rows.
 
     ``valid`` is true when the value is a UTF-8 JSON object; ``ts`` is the
     execution time in epoch milliseconds; ``after`` maps column names to their
@@ -44,7 +44,7 @@ def landed_changes(records: DataFrame) -> DataFrame:
     valid = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
     parsed = F.from_json(text, CHANGE_SCHEMA)
     return records.select(
-        "topic", "partition", "offset",
+        "topic", "partition", "offset", "timestamp",
         valid.alias("valid"),
         F.when(valid, parsed["op"]).alias("op"),
         F.when(valid, whole_number(parsed["ts"])).alias("ts"),

@@ -28,6 +28,7 @@ def sink_topic(
     key: str | None = None,
     partition: str | None = None,
     kafka_options: dict[str, str] | None = None,
+    version: int | None = None,
 ) -> None:
     """Publish rows to ``topic``: to Kafka when options are given, else append to a file-backed topic.
 
@@ -49,7 +50,7 @@ def sink_topic(
         writer.save()
         return
     spark = df.sparkSession
-    existing = read_latest_snapshot(spark, target, TOPIC_SCHEMA)
+    existing = _base(spark, target, version)
     base = F.lit(0).cast("bigint")
     if existing is not None:
         ends = existing.where(F.col("topic") == topic).groupBy("partition").agg(
@@ -70,7 +71,7 @@ def sink_topic(
         F.lit(0).alias("timestampType"),
     )
     merged = published if existing is None else existing.unionByName(published)
-    sink_parquet_snapshot(merged, target)
+    sink_parquet_snapshot(merged, target, version)
 
 
 def _base(spark: SparkSession, root: str, version: int | None) -> DataFrame | None:

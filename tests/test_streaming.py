@@ -156,3 +156,21 @@ def test_health_report(spark, sf001):
     for r in report.values():
         assert r.status == "finished" and r.batches >= 1
     assert report["app_log_ingest"].input_rows == scan_lines(spark, sf001, "app_log").count()
+
+
+def test_trade_monitor_stream_equals_batch(spark, sf001, scratch):
+    from eventlens.streaming import trade_monitor
+
+    files, inbox = _staged(sf001, scratch, "trade_topic")
+    state, store, topic, ck = (os.path.join(scratch, x) for x in ("state", "store", "topic", "ck"))
+    stage(files, inbox, 2)
+    trade_monitor.trade_metric_feed_stream(spark, inbox, state, store, topic, ck, max_files=1)
+    stage(files, inbox, 3)
+    trade_monitor.trade_metric_feed_stream(spark, inbox, state, store, topic, ck, max_files=1)
+    got = trade_monitor.read_feed(spark, state)
+    want = trade.trade_metric_feed_job(spark, sf001)
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    from eventlens.sinks.stores import read_versioned_rows
+
+    cells = read_versioned_rows(spark, store, ["payload"])
+    assert cells.count() == want.select("metric", "dt", "label").distinct().count()
