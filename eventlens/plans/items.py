@@ -92,6 +92,14 @@ def account_recent_items(parsed: DataFrame) -> DataFrame:
     ).select("account", "pos", "item", "ts")
 
 
+def write_recent_items(parsed: DataFrame, root: str, version: int | None = None) -> None:
+    """Push every account's item uses to the list store, newest first, duplicates kept."""
+    from eventlens.sinks.stores import sink_kv_list
+
+    uses = item_uses(parsed).select("account", "item", "ts")
+    sink_kv_list(uses, root, "account", "item", ["ts"], version=version)
+
+
 def account_session_counts(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """``account, session_start, session_end, events``: counters that expire after ``gap_seconds`` idle."""
     return sessionize(good(parsed), ["account"], "ts", gap_seconds)

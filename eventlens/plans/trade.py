@@ -316,6 +316,22 @@ def trade_user_snapshot(changes: DataFrame) -> DataFrame:
     )
 
 
+def user_snapshot_via_store(changes: DataFrame, store_root: str, version: int | None = None) -> DataFrame:
+    """Upsert user changes into the versioned wide-row store (nulls skipped) and read the snapshot back.
+
+    Cell versions are ``(ts, offset)``, so applying the same changes again or
+    in another order leaves the store unchanged.
+    """
+    from eventlens.sinks.stores import read_versioned_rows
+
+    rows = changes.where((F.col("topic") == USER_TOPIC) & F.col("valid")).select(
+        whole_number(after("id")).alias("id"), F.struct("ts", "offset").alias("_v"), *[after(c).alias(c) for c in USER_COLUMNS]
+    ).where(F.col("id").isNotNull())
+    sink_versioned_upsert(rows, store_root, "id", "_v", USER_COLUMNS, write_version=version)
+    back = read_versioned_rows(changes.sparkSession, store_root, USER_COLUMNS)
+    return back.select(F.col("key").alias("id"), *USER_COLUMNS, F.col("version.ts").alias("version"))
+
+
 def user_running_spend(order_rows: DataFrame) -> DataFrame:
     """Each order with its buyer's running total spend, in ``(order_time, id)`` order."""
     buys = order_rows.where(F.col("user_id").isNotNull()).select("user_id", "id", "order_time", "total_price")
