@@ -119,7 +119,14 @@ def account_latest_event_ttl(parsed: DataFrame, gap_seconds: int = SESSION_GAP_S
     )
 
 
-def threshold_counts(daily: DataFrame, key: str, keep_at: int) -> DataFrame:
+def threshold_counts(
+    daily: DataFrame,
+    key: str,
+    keep_at: int,
+    initial: DataFrame | None = None,
+    first_day=None,
+    last_day=None,
+) -> DataFrame:
     """Replay keyed running counts with eviction over consecutive days.
 
     ``daily`` has ``key, day, c`` (rows per key and day). Each day every key's
@@ -127,33 +134,46 @@ def threshold_counts(daily: DataFrame, key: str, keep_at: int) -> DataFrame:
     day, while a key already in the state, even one idle that day, is evicted
     when its total is below ``keep_at`` and later restarts from zero. The
     state of one key depends only on its own days, so keys are replayed in
-    parallel: each key's days, from its first to the last day of the data,
-    form one short array that a higher-order ``aggregate`` folds through the
-    rule. The array length is the number of days, not of rows.
+    parallel: each key's days form one short array that a higher-order
+    ``aggregate`` folds through the rule. The array length is the number of
+    days, not of rows.
+
+    ``initial`` (``key, total``) is the state before ``first_day``; days run
+    from ``first_day`` (default: each key's first day) to ``last_day``
+    (default: the last day of ``daily``). Returns ``day, key, total`` for
+    every kept key on every day.
     """
-    last = daily.agg(F.max("day").alias("_last_day"))
     per_key = daily.groupBy(key).agg(
         F.map_from_entries(F.collect_list(F.struct("day", "c"))).alias("_m"), F.min("day").alias("_start")
     )
-    per_key = per_key.crossJoin(F.broadcast(last))
+    if initial is not None:
+        per_key = per_key.join(initial.select(key, F.col("total").alias("_init")), key, "full")
+    else:
+        per_key = per_key.withColumn("_init", F.lit(None).cast("bigint"))
+    if last_day is None:
+        per_key = per_key.crossJoin(F.broadcast(daily.agg(F.max("day").alias("_last_day"))))
+    else:
+        per_key = per_key.withColumn("_last_day", F.lit(last_day).cast("date"))
+    if first_day is not None:
+        per_key = per_key.withColumn("_start", F.lit(first_day).cast("date"))
+    per_key = per_key.withColumn("_m", F.coalesce("_m", F.create_map().cast("map<date,bigint>")))
+    step = f"""CASE WHEN acc.total IS NULL THEN (CASE WHEN x.c > 0 THEN x.c END)
+                    WHEN acc.total + x.c < {int(keep_at)} THEN NULL
+                    ELSE acc.total + x.c END"""
     fold = F.expr(
         f"""
         aggregate(
-          transform(sequence(_start, _last_day, interval 1 day), d -> named_struct('d', d, 'c', coalesce(try_element_at(_m, d), 0L))),
-          named_struct('total', CAST(NULL AS BIGINT), 'out', CAST(array() AS array<struct<day: date, total: bigint>>)),
+          transform(sequence(_start, _last_day, interval 1 day),
+                    d -> named_struct('d', d, 'c', coalesce(try_element_at(_m, d), 0L))),
+          named_struct('total', CAST(_init AS BIGINT), 'out', CAST(array() AS array<struct<day: date, total: bigint>>)),
           (acc, x) -> named_struct(
-            'total', CASE WHEN acc.total IS NULL THEN (CASE WHEN x.c > 0 THEN x.c END)
-                          WHEN acc.total + x.c < {int(keep_at)} THEN NULL
-                          ELSE acc.total + x.c END,
-            'out', CASE WHEN (CASE WHEN acc.total IS NULL THEN (CASE WHEN x.c > 0 THEN x.c END)
-                                   WHEN acc.total + x.c < {int(keep_at)} THEN NULL
-                                   ELSE acc.total + x.c END) IS NULL THEN acc.out
-                        ELSE concat(acc.out, array(named_struct('day', x.d, 'total',
-                             CASE WHEN acc.total IS NULL THEN x.c ELSE acc.total + x.c END))) END),
+            'total', {step},
+            'out', CASE WHEN ({step}) IS NULL THEN acc.out
+                        ELSE concat(acc.out, array(named_struct('day', x.d, 'total', {step}))) END),
           acc -> acc.out)
         """
     )
-    return per_key.select(key, F.explode(fold).alias("_o")).select(
+    return per_key.where(F.col("_start") <= F.col("_last_day")).select(key, F.explode(fold).alias("_o")).select(
         F.col("_o.day").alias("day"), key, F.col("_o.total").alias("total")
     )
 

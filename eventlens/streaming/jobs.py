@@ -220,3 +220,61 @@ def read_cumulative_turnover(spark: SparkSession, buckets_root: str) -> DataFram
     buckets = latest_table(spark, buckets_root)
     running = F.sum("bucket_price").over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0))
     return buckets.select("dt", running.cast(trade.MONEY).alias("price"))
+
+
+def account_threshold_counts_stream(spark, source, state_root, out_root, checkpoint, keep_at=3,
+                                    lateness_days=1, max_files=None) -> StreamingQuery:
+    """Daily evicting counters fed by a stream, with days closed in order.
+
+    A day closes once rows more than ``lateness_days`` days newer have been
+    seen; rows of open days wait in a pending table. Closing replays the
+    closed days for every account in one fold (see
+    :func:`eventlens.plans.items.threshold_counts`), starting from the stored
+    totals. Totals, pending rows and the closed-through day are versions
+    named after the batch id and built from the versions before it, so a
+    replayed batch gives the same rows. Rows of an already closed day are
+    too late and are left out.
+    """
+    import datetime as dt
+
+    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files))).select(
+        "account", F.to_date("ts").alias("day")
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        totals = version_before(s, f"{state_root}/totals", batch_id)
+        pending = version_before(s, f"{state_root}/pending", batch_id)
+        cursor_df = version_before(s, f"{state_root}/cursor", batch_id)
+        closed_through = cursor_df.first()["day"] if cursor_df is not None else None
+        counts = batch.groupBy("account", "day").agg(F.count(F.lit(1)).alias("c"))
+        if pending is not None:
+            counts = counts.unionByName(pending).groupBy("account", "day").agg(F.sum("c").alias("c"))
+        if closed_through is not None:
+            counts = counts.where(F.col("day") > F.lit(closed_through))
+        counts = counts.cache()
+        bounds = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        first = closed_through + dt.timedelta(days=1) if closed_through is not None else bounds["lo"]
+        close_until = bounds["hi"] - dt.timedelta(days=1 + lateness_days) if bounds["hi"] is not None else None
+        empty_totals = s.createDataFrame([], "account string, total long")
+        if close_until is not None and first is not None and close_until >= first:
+            out = items.threshold_counts(
+                counts.where(F.col("day") <= F.lit(close_until)), "account", keep_at,
+                initial=totals if totals is not None else empty_totals, first_day=first, last_day=close_until,
+            ).cache()
+            out.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+            new_totals = out.where(F.col("day") == F.lit(close_until)).select("account", "total")
+            new_cursor = close_until
+        else:
+            out = None
+            new_totals = totals if totals is not None else empty_totals
+            new_cursor = closed_through
+        new_totals.write.mode("overwrite").parquet(f"{state_root}/totals/v={batch_id}")
+        keep = counts if new_cursor is None else counts.where(F.col("day") > F.lit(new_cursor))
+        keep.write.mode("overwrite").parquet(f"{state_root}/pending/v={batch_id}")
+        s.createDataFrame([(new_cursor,)], "day date").write.mode("overwrite").parquet(f"{state_root}/cursor/v={batch_id}")
+        counts.unpersist()
+        if out is not None:
+            out.unpersist()
+
+    return finish(start(rows, checkpoint, write, output_mode="append"))

@@ -174,3 +174,25 @@ def test_trade_monitor_stream_equals_batch(spark, sf001, scratch):
 
     cells = read_versioned_rows(spark, store, ["payload"])
     assert cells.count() == want.select("metric", "dt", "label").distinct().count()
+
+
+def test_threshold_counts_stream_equals_batch(spark, sf001, scratch):
+    files, inbox = _staged(sf001, scratch, "item_events", parts=4)
+    parsed = items.ingest_item_events(scan_lines(spark, sf001, "item_events"))
+    last = items.good(parsed).agg(F.max(F.to_date("ts"))).first()[0]
+    # made-up sentinel two days after the last real day, so every real day closes
+    sentinel_day = (last + __import__("datetime").timedelta(days=2)).strftime("%Y-%m-%d")
+    line = f"1\ts01\t10.0.0.1\t4\t1\tch0\tios\tsentinel\t\t1\t0\tmap_0\t{sentinel_day} 00:00:00"
+    extra = os.path.join(scratch, "extra")
+    spark.createDataFrame([(line,)], "line string").coalesce(1).write.parquet(extra)
+    stage(files, inbox, 2)
+    state, out, ck = (os.path.join(scratch, x) for x in ("state", "out", "ck"))
+    jobs.account_threshold_counts_stream(spark, inbox, state, out, ck, max_files=1)
+    stage(files, inbox, 4)
+    for f in os.listdir(extra):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(extra, f), os.path.join(inbox, "zz-" + f))
+    jobs.account_threshold_counts_stream(spark, inbox, state, out, ck, max_files=1)
+    got = read_batches(spark, out).select("day", "account", "total")
+    want = items.account_threshold_counts(parsed)
+    assert spark_rows(got) == spark_rows(want)
