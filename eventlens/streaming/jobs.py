@@ -278,3 +278,28 @@ def account_threshold_counts_stream(spark, source, state_root, out_root, checkpo
             out.unpersist()
 
     return finish(start(rows, checkpoint, write, output_mode="append"))
+
+
+def binlog_row_images_stream(spark, source, out_root, checkpoint, max_files=None) -> StreamingQuery:
+    """Unpack fetched change-log entries into row images, one output partition per micro-batch.
+
+    The checkpoint commit that follows a batch's write is its acknowledgement:
+    a batch whose write did not finish is fetched and written again, never
+    skipped.
+    """
+    from eventlens.plans import binlog
+
+    pin_utc(spark)
+    schema = spark.read.parquet(source).schema
+    entries = stream_table(spark, source, schema, max_files)
+    return finish(start(entries, checkpoint, batch_partition_writer(out_root, lambda b, _: binlog.cdc_row_images(b)),
+                        output_mode="append"))
+
+
+def connect_user_and_order_stream(spark, topic_source, out_path, checkpoint, max_files=None) -> StreamingQuery:
+    """The user and order change topics merged into one feed, appended to Parquet with exactly-once commits."""
+    pin_utc(spark)
+    users = trade.landed_changes(stream_topic(spark, topic_source, [trade.USER_TOPIC], max_per_trigger=max_files))
+    orders = trade.landed_changes(stream_topic(spark, topic_source, [trade.ORDER_TOPIC], max_per_trigger=max_files))
+    merged = trade.connect_user_and_order_streams(users.unionByName(orders))
+    return finish(start(merged, checkpoint, output_mode="append", sink_format="parquet", path=out_path))

@@ -196,3 +196,23 @@ def test_threshold_counts_stream_equals_batch(spark, sf001, scratch):
     got = read_batches(spark, out).select("day", "account", "total")
     want = items.account_threshold_counts(parsed)
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_binlog_and_connect_streams(spark, sf001, scratch):
+    from eventlens.plans import binlog
+
+    files, inbox = _staged(sf001, scratch, "binlog_entries")
+    stage(files, inbox, 3)
+    out, ck = os.path.join(scratch, "images"), os.path.join(scratch, "ck")
+    jobs.binlog_row_images_stream(spark, inbox, out, ck, max_files=1)
+    want = binlog.binlog_row_images_job(spark, sf001)
+    assert spark_rows(read_batches(spark, out).select(*want.columns)) == spark_rows(want)
+    tfiles = split_table(table_path(sf001, "trade_topic"), os.path.join(scratch, "tall"), 3)
+    tinbox = os.path.join(scratch, "tinbox")
+    stage(tfiles, tinbox, 1)
+    merged, ck2 = os.path.join(scratch, "merged"), os.path.join(scratch, "ck2")
+    jobs.connect_user_and_order_stream(spark, tinbox, merged, ck2, max_files=1)
+    stage(tfiles, tinbox, 3)
+    jobs.connect_user_and_order_stream(spark, tinbox, merged, ck2, max_files=1)
+    want = trade.connect_user_and_order_streams_job(spark, sf001)
+    assert spark_rows(spark.read.parquet(merged).select(*want.columns)) == spark_rows(want)
