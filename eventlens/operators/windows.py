@@ -152,7 +152,8 @@ def sessionize(
     whose first field is the time picks the newest event). Rows with a null
     ``ts`` are ignored. Sessions are first cut inside ``(key, hour)`` buckets;
     only the first and last segment of a bucket can merge with a neighbour
-    bucket, so the stitching step sees at most two rows per bucket.
+    bucket, so the stitching window sees at most two rows per bucket. The
+    whole computation is one flow from a single read of the input.
     """
     keys = list(keys)
     part = keys + [BUCKET]
@@ -171,27 +172,29 @@ def sessionize(
         aggs.append(F.max("_latest").alias("latest"))
     segs = rows.groupBy(*part, "_seg").agg(*aggs)
     segs = segs.withColumn("_nseg", F.max("_seg").over(Window.partitionBy(*part)))
-    out_cols = keys + ["session_start", "session_end", "events"] + (["latest"] if latest is not None else [])
-    inner = segs.where((F.col("_seg") > 1) & (F.col("_seg") < F.col("_nseg"))).select(*out_cols)
-    edge = segs.where((F.col("_seg") == 1) | (F.col("_seg") == F.col("_nseg")))
-    ew = Window.partitionBy(*keys).orderBy(BUCKET, "_seg")
+    # Only a bucket's first and last segments can merge with neighbours. They
+    # share one window partition per key (two rows per bucket); every inner
+    # segment keeps its bucket's partition and is a session by itself.
+    edge = (F.col("_seg") == 1) | (F.col("_seg") == F.col("_nseg"))
+    segs = segs.withColumn("_edge", edge).withColumn("_grp", F.when(edge, F.lit(-1)).otherwise(F.col(BUCKET)))
+    ew = Window.partitionBy(*keys, "_grp").orderBy(BUCKET, "_seg")
     prev_end = F.lag("session_end").over(ew)
-    edge = edge.withColumn(
-        "_new",
-        F.when(
-            prev_end.isNull() | ((F.unix_micros(F.col("session_start")) - F.unix_micros(prev_end)) > gap), 1
-        ).otherwise(0),
-    )
-    edge = edge.withColumn("_sid", F.sum("_new").over(ew.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    stitched_aggs = [
+    starts = F.when(
+        ~F.col("_edge") | prev_end.isNull()
+        | ((F.unix_micros(F.col("session_start")) - F.unix_micros(prev_end)) > gap), 1
+    ).otherwise(0)
+    segs = segs.withColumn("_new", starts)
+    segs = segs.withColumn("_sid", F.sum("_new").over(ew.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    segs = segs.withColumn("_k", F.when(F.col("_edge"), F.col("_sid")).otherwise(F.col("_seg")))
+    final_aggs = [
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("events").alias("events"),
     ]
     if latest is not None:
-        stitched_aggs.append(F.max("latest").alias("latest"))
-    stitched = edge.groupBy(*keys, "_sid").agg(*stitched_aggs).select(*out_cols)
-    return inner.unionByName(stitched)
+        final_aggs.append(F.max("latest").alias("latest"))
+    out_cols = keys + ["session_start", "session_end", "events"] + (["latest"] if latest is not None else [])
+    return segs.groupBy(*keys, "_grp", "_k").agg(*final_aggs).select(*out_cols)
 
 
 def running_sum(df: DataFrame, key: str, value: str, order: Sequence[str], bucket: Column | None = None,
