@@ -143,11 +143,11 @@ def apply_changes(changes: DataFrame, current: DataFrame | None = None) -> DataF
             )
         )
     final = latest.groupBy("table_name", "id").agg(
-        F.max_by(F.struct("event_type", "cells", "pos"), F.col("pos")).alias("w")
+        F.max_by(F.struct("event_type", "cells", "pos"), F.col("pos")).alias("_w")
     )
-    return final.where(F.col("w.event_type") != "DELETE").select(
-        "table_name", "id", F.col("w.cells").alias("cells"),
-        F.col("w.pos.log_file").alias("last_file"), F.col("w.pos.log_offset").alias("last_offset"),
+    return final.where(F.col("_w.event_type") != "DELETE").select(
+        "table_name", "id", F.col("_w.cells").alias("cells"),
+        F.col("_w.pos.log_file").alias("last_file"), F.col("_w.pos.log_offset").alias("last_offset"),
     )
 
 

@@ -22,10 +22,10 @@ def utc_events(events: DataFrame) -> DataFrame:
 def stream_tumbling_sum(events: DataFrame, key: str | None, value: str, ts: str, size: str) -> DataFrame:
     """``[key,] window_start, window_end, n, total`` per tumbling window (and key)."""
     keys = [key] if key else []
-    agg = events.groupBy(*keys, F.window(ts, size).alias("w")).agg(
+    agg = events.groupBy(*keys, F.window(ts, size).alias("_w")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(value).alias("total")
     )
-    return agg.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "total")
+    return agg.select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n", "total")
 
 
 def user_window_value_sum(events: DataFrame, size: str = "5 seconds") -> DataFrame:

@@ -74,6 +74,21 @@ def daily_game_kpis(parsed: DataFrame, days: int = 1) -> DataFrame:
     )
 
 
+def daily_new_users(parsed: DataFrame) -> DataFrame:
+    """``day, new_rows, new_users``: registration rows and distinct registering accounts per day."""
+    return daily_game_kpis(parsed).select("day", "new_rows", "new_users")
+
+
+def daily_active_users(parsed: DataFrame) -> DataFrame:
+    """``day, active_users``: distinct accounts that registered or logged in per day."""
+    return daily_game_kpis(parsed).select("day", "active_users")
+
+
+def next_day_retention(parsed: DataFrame, days: int = 1) -> DataFrame:
+    """``day, retained_rows, retained_users``: registrations whose account logs in ``days`` later."""
+    return daily_game_kpis(parsed, days).select("day", "retained_rows", "retained_users")
+
+
 def retained_users(parsed: DataFrame, days: int = 1) -> DataFrame:
     """``reg_day, account``: accounts registered on a day that log in ``days`` later."""
     events = _sign_ins(parsed)

@@ -62,15 +62,15 @@ def cheat_burst_alerts(
     and streaming input alike.
     """
     uses = item_uses(parsed).where(F.col("item") == item)
-    windows = uses.groupBy("account", F.window("ts", size, slide).alias("w")).agg(
+    windows = uses.groupBy("account", F.window("ts", size, slide).alias("_w")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("_first"), F.max("ts").alias("_last")
     )
     span = F.unix_millis(F.col("_last")) - F.unix_millis(F.col("_first"))
     gap = F.floor(span / F.col("n")).cast("bigint")
     return windows.where((F.col("n") >= min_count) & (gap < max_gap_ms)).select(
         "account",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
         "n",
         gap.alias("mean_gap_ms"),
     )
@@ -201,8 +201,8 @@ def unregistered_accounts_first_seen(parsed: DataFrame, seen: DataFrame) -> Data
 def item_sliding_counts(parsed: DataFrame, size: str = "2 seconds", slide: str = "1 second") -> DataFrame:
     """``item, window_start, window_end, n``: uses per item in sliding windows."""
     uses = item_uses(parsed).where(F.col("item").isNotNull())
-    return uses.groupBy("item", F.window("ts", size, slide).alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
-        "item", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
+    return uses.groupBy("item", F.window("ts", size, slide).alias("_w")).agg(F.count(F.lit(1)).alias("n")).select(
+        "item", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n"
     )
 
 

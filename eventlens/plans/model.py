@@ -34,6 +34,11 @@ def pair_split(df: DataFrame, keys=("user_id", "product_id"), train_share: int =
     return df.where(bucket < train_share), df.where(bucket >= train_share)
 
 
+def train_test_split(df: DataFrame, keys=("user_id", "product_id"), fraction: float = 0.7) -> tuple[DataFrame, DataFrame]:
+    """About ``fraction`` of key pairs for training and the rest for testing, by a fixed hash of the keys."""
+    return pair_split(df, keys, int(round(fraction * 100)))
+
+
 @dataclass
 class TrainingResult:
     model: LogisticRegressionModel

@@ -93,8 +93,8 @@ def sink_kv_set(df: DataFrame, root: str, key: str, value: str, order: str, vers
     existing = _base(spark, root, version)
     merged = new if existing is None else existing.unionByName(new)
     latest = merged.groupBy("key").agg(
-        F.max_by(F.struct("value", "order"), F.col("order")).alias("w")
-    ).select("key", "w.value", "w.order")
+        F.max_by(F.struct("value", "order"), F.col("order")).alias("_w")
+    ).select("key", "_w.value", "_w.order")
     sink_parquet_snapshot(latest, root, version)
 
 

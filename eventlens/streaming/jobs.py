@@ -47,14 +47,14 @@ def cheat_burst_alerts_stream(spark, source, store_root, checkpoint, max_files=N
     uses = items.item_uses(items.ingest_item_events(_lines(spark, source, max_files))).where(
         F.col("item") == items.WATCHED_ITEM
     )
-    windows = uses.groupBy("account", F.window("ts", "30 seconds", "20 seconds").alias("w")).agg(
+    windows = uses.groupBy("account", F.window("ts", "30 seconds", "20 seconds").alias("_w")).agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("_first"), F.max("ts").alias("_last")
     )
     span = F.unix_millis("_last") - F.unix_millis("_first")
     gap = F.floor(span / F.col("n")).cast("bigint")
     verdicts = windows.select(
-        F.concat_ws("|", "account", F.date_format("w.end", "yyyy-MM-dd HH:mm:ss")).alias("key"),
-        F.to_json(F.struct("account", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        F.concat_ws("|", "account", F.date_format("_w.end", "yyyy-MM-dd HH:mm:ss")).alias("key"),
+        F.to_json(F.struct("account", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                            "n", gap.alias("mean_gap_ms"),
                            ((F.col("n") >= 5) & (gap < 1000)).alias("alert"))).alias("value"),
         F.col("n").alias("order"),

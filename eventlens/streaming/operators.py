@@ -36,8 +36,8 @@ def stream_batch_sql(stream: DataFrame, sql: str, view: str, out_root: str, chec
 def stream_sliding_count(stream: DataFrame, key: str, ts: str, size: str, slide: str, lateness: str | None = None) -> DataFrame:
     """Keyed counts in sliding windows; ``lateness`` bounds how late rows may be (and the state kept)."""
     src = stream.withWatermark(ts, lateness) if lateness else stream
-    return src.groupBy(key, F.window(ts, size, slide).alias("w")).agg(F.count(F.lit(1)).alias("n")).select(
-        key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"
+    return src.groupBy(key, F.window(ts, size, slide).alias("_w")).agg(F.count(F.lit(1)).alias("n")).select(
+        key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n"
     )
 
 
@@ -45,9 +45,9 @@ def stream_tumbling_sum(stream: DataFrame, key: str | None, value: str, ts: str,
     """Sum and count of ``value`` per tumbling window (and key)."""
     src = stream.withWatermark(ts, lateness) if lateness else stream
     keys = [key] if key else []
-    return src.groupBy(*keys, F.window(ts, size).alias("w")).agg(
+    return src.groupBy(*keys, F.window(ts, size).alias("_w")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(value).alias("total")
-    ).select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "total")
+    ).select(*keys, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n", "total")
 
 
 def stream_global_sum(stream: DataFrame, value: str, ts: str, size: str, predicate: Column | None = None,
@@ -121,3 +121,103 @@ def stream_threshold_count(stream: DataFrame, key: str, keep_at: int, state_root
         new_state.unpersist()
 
     return finish(start(stream, checkpoint, write, output_mode="append", **opts))
+
+
+def stream_expiring_count(stream: DataFrame, key: str, ts: str, ttl: str, lateness: str,
+                          latest: Column | None = None) -> DataFrame:
+    """Final counts of counters whose expiry ``ttl`` is renewed by every event (one row per activity burst).
+
+    A gap of exactly ``ttl`` keeps the counter alive. Bursts are emitted once
+    the watermark (newest time minus ``lateness``) passes their end.
+    """
+    aggs = [F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("events")]
+    if latest is not None:
+        aggs.append(F.max(latest).alias("latest"))
+    return stream.withWatermark(ts, lateness).groupBy(key, F.session_window(ts, ttl).alias("_s")).agg(*aggs).drop("_s")
+
+
+def stream_latest_with_ttl(stream: DataFrame, key: str, ts: str, order: Sequence[str], ttl: str, lateness: str) -> DataFrame:
+    """The newest record per key while it stays active; a key idle for more than ``ttl`` starts a new span.
+
+    ``order`` (time first) decides which record is newest; the result has the
+    span start and the newest record's columns.
+    """
+    cols = list(dict.fromkeys([*order, *[c for c in stream.columns if c not in (key,)]]))
+    spans = stream_expiring_count(stream, key, ts, ttl, lateness, latest=F.struct(*cols))
+    return spans.select(key, F.col("session_start").alias("span_start"), *[F.col(f"latest.{c}").alias(c) for c in cols])
+
+
+def stream_burst_detection(stream: DataFrame, key: str, ts: str, size: str, slide: str, min_count: int,
+                           max_gap_ms: int) -> DataFrame:
+    """Keys whose events in a sliding window are at least ``min_count`` and on average closer than ``max_gap_ms``.
+
+    The mean gap is ``(last - first) div n`` in milliseconds; each window
+    keeps only its count, first and last time.
+    """
+    windows = stream.groupBy(key, F.window(ts, size, slide).alias("_w")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(ts).alias("_first"), F.max(ts).alias("_last")
+    )
+    gap = F.floor((F.unix_millis("_last") - F.unix_millis("_first")) / F.col("n")).cast("bigint")
+    return windows.where((F.col("n") >= min_count) & (gap < max_gap_ms)).select(
+        key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "n", gap.alias("mean_gap_ms")
+    )
+
+
+def stream_new_keys(stream: DataFrame, key: str, ts: str, seen_root: str, out_root: str, checkpoint: str, **opts):
+    """Emit each key once ever with its first time, starting from the stored seen set and adding to it.
+
+    The seen set is a versioned table: batch ``b`` reads the version written
+    before it (an initial set may be stored as version ``-1``) and writes
+    version ``b``, so replays emit the same keys and nothing twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = version_before(spark, seen_root, batch_id)
+        firsts = batch.groupBy(key).agg(F.min(ts).alias("first_ts"))
+        new = (firsts if seen is None else firsts.join(seen, key, "left_anti")).cache()
+        new.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        added = new.select(key) if seen is None else seen.select(key).unionByName(new.select(key))
+        added.write.mode("overwrite").parquet(f"{seen_root.rstrip('/')}/v={batch_id}")
+        new.unpersist()
+
+    return finish(start(stream, checkpoint, write, output_mode="append", **opts))
+
+
+def stream_seeded_count(stream: DataFrame, key: str, order: Sequence[str], state_root: str, out_root: str,
+                        checkpoint: str, **opts):
+    """One running count per record, continuing from stored per-key totals (seed them as version ``-1``).
+
+    Within a batch records are numbered per key in ``order``; keys without
+    records keep their totals and emit nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+
+        spark = batch.sparkSession
+        state = version_before(spark, state_root, batch_id)
+        if state is None:
+            state = spark.createDataFrame([], f"{key} string, total long")
+        w = Window.partitionBy(key).orderBy(*order)
+        counted = batch.withColumn("_n", F.row_number().over(w)).join(state, key, "left").withColumn(
+            "count", F.coalesce(F.col("total"), F.lit(0)) + F.col("_n")
+        ).drop("_n", "total").cache()
+        counted.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        totals = counted.groupBy(key).agg(F.max("count").alias("total"))
+        state.join(totals.select(key), key, "left_anti").unionByName(totals).write.mode("overwrite").parquet(
+            f"{state_root.rstrip('/')}/v={batch_id}"
+        )
+        counted.unpersist()
+
+    return finish(start(stream, checkpoint, write, output_mode="append", **opts))
+
+
+def stream_resume(stream: DataFrame, checkpoint: str, batch_writer: Callable[[DataFrame, int], None], **opts):
+    """Run ``stream`` from where its checkpoint left off: offsets and state come back after a stop."""
+    return finish(start(stream, checkpoint, batch_writer, **opts))
+
+
+def stream_idempotent_write(out_root: str) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that overwrites its own ``batch_id`` partition, so a replay adds nothing."""
+    return batch_partition_writer(out_root)

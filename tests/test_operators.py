@@ -203,3 +203,37 @@ def test_split_and_connect(spark):
         lambda b: b.select(F.lit("order").alias("kind"), F.col("amount").cast("string").alias("text")),
     )
     assert sorted((r.kind, r.text) for r in merged.collect()) == [("log", "ERROR"), ("log", "INFO"), ("log", "WARN"), ("order", "9.5")]
+
+
+def test_generic_stream_state_operators(spark, scratch):
+    from datetime import datetime
+
+    src = os.path.join(scratch, "words")
+    # made-up words arriving in three files: "hello hello x", "world", "hello"
+    batches = [[("hello", 1), ("hello", 2), ("x", 3)], [("world", 4)], [("hello", 5)]]
+    for i, rows in enumerate(batches):
+        p = os.path.join(scratch, f"b{i}")
+        spark.createDataFrame([(w, s, datetime(2026, 3, 2, 0, 0, s)) for w, s in rows], "w string, s long, ts timestamp") \
+            .coalesce(1).write.parquet(p)
+        f = [x for x in os.listdir(p) if x.endswith(".parquet")][0]
+        os.makedirs(src, exist_ok=True)
+        os.link(os.path.join(p, f), os.path.join(src, f"part-{i}.parquet"))
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1000 + i, 1000 + i))
+
+    def stream():
+        return spark.readStream.schema("w string, s long, ts timestamp").option("maxFilesPerTrigger", "1").parquet(src)
+
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
+    spark.createDataFrame([("hello", 1), ("world", 1)], "w string, total long").write.parquet(os.path.join(state, "v=-1"))
+    sops.stream_seeded_count(stream(), "w", ["s"], state, out, os.path.join(scratch, "ck1"))
+    got = sorted((r.w, r["count"]) for r in read_batches(spark, out).collect())
+    assert got == [("hello", 2), ("hello", 3), ("hello", 4), ("world", 2), ("x", 1)]
+    seen, emitted = os.path.join(scratch, "seen"), os.path.join(scratch, "emitted")
+    spark.createDataFrame([("world",)], "w string").write.parquet(os.path.join(seen, "v=-1"))
+    sops.stream_new_keys(stream(), "w", "ts", seen, emitted, os.path.join(scratch, "ck2"))
+    assert sorted(r.w for r in read_batches(spark, emitted).collect()) == ["hello", "x"]
+    bursts = sops.stream_burst_detection(stream(), "w", "ts", "30 seconds", "20 seconds", 2, 2000)
+    q = bursts.writeStream.format("memory").queryName("bursts").outputMode("complete").trigger(availableNow=True) \
+        .option("checkpointLocation", os.path.join(scratch, "ck3")).start()
+    q.awaitTermination(120)
+    assert {r.w for r in spark.table("bursts").collect()} == {"hello"}
