@@ -148,7 +148,7 @@ def tokenize_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokenize_lines(_parsed(spark, base_dir))
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 APP_LOG_TO_TABLE_SQL = r"""
 WITH p AS (
@@ -167,7 +167,7 @@ _GOOD_SQL = f"(SELECT * FROM ({APP_LOG_TO_TABLE_SQL}) a WHERE error IS NULL)"
 
 
 def _split_sql(text: str, pattern: str) -> str:
-    """Reference form of :func:`eventlens.functions.text.split_keep_leading`."""
+    """SQL form of :func:`eventlens.functions.text.split_keep_leading`."""
     stripped = f"regexp_replace({text}, '({pattern})+$', '')"
     return (
         f"(CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN CAST([] AS VARCHAR[]) "

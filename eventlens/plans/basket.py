@@ -128,7 +128,7 @@ def repurchase_examples_job(spark, base_dir):
     return label_examples(feature_table(orders, lines), orders, lines)
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 _PRIORS_SQL = """(SELECT l.order_id, o.user_id, o.order_number, l.product_id, l.add_to_cart_order,
     CASE WHEN l.reordered = '1' THEN 1 WHEN l.reordered = '0' THEN 0 END AS reordered

@@ -200,7 +200,7 @@ def binlog_apply_changes_job(spark, base_dir):
     return cdc_apply_changes(_entries(spark, base_dir))
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 _IMAGES_SQL = """(
   SELECT e.log_file, e.log_offset, CAST(u.i - 1 AS INTEGER) AS row_index, e.schema_name, e.table_name, e.event_type,

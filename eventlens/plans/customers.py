@@ -77,7 +77,7 @@ def customer_name_routing_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_name_routing(ingest_framed_records(read(spark, base_dir, "customer_frames")))
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 FRAMED_CUSTOMER_DECODE_SQL = """
 WITH h AS (SELECT topic, partition, "offset", value, octet_length(value) AS size, hex(value) AS x FROM customer_frames),

@@ -54,7 +54,7 @@ def attach_side_file_job(spark, base_dir):
     return train_orders_with_side_file(read(spark, base_dir, "basket_orders"), spark, side)
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 PARTY_DIRECTORY_SQL = """
 SELECT 'customer' AS party_type, c_custkey AS party_key, c_name AS name, c_nationkey AS nation_key FROM customer

@@ -69,7 +69,7 @@ def partition_even_odd_job(spark, base_dir):
     return partition_even_odd(read(spark, base_dir, "events"))
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 USER_WINDOW_VALUE_SUM_SQL = """
 SELECT user_id, make_timestamp(s) AS window_start, make_timestamp(s + 5000000) AS window_end, count(*) AS n,

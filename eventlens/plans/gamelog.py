@@ -127,7 +127,7 @@ def filter_game_events_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return filter_game_events(_parsed(spark, base_dir), [REGISTER, LOGIN], "2026-03-05 00:00:00", "2026-03-08 00:00:00")
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 GAME_LOG_INGEST_SQL = r"""
 WITH s AS (SELECT string_split(line, '|') AS f FROM game_log),

@@ -273,7 +273,7 @@ def item_seeded_running_count_job(spark: SparkSession, base_dir: str, cut: str =
     return seeded_running_count(uses.where(F.col("ts") >= cut_ts), seed)
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 ITEM_EVENT_INGEST_SQL = r"""
 WITH s AS (SELECT string_split(line, chr(9)) AS f FROM item_events),

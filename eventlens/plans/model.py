@@ -156,7 +156,7 @@ def repurchase_auc_job(spark, base_dir):
     return auc.select(F.lit("prod_rod_rate").alias("score_name"), "examples", "auc")
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 def _examples_sql() -> str:
     from eventlens.plans.basket import REPURCHASE_EXAMPLES_SQL

@@ -555,7 +555,7 @@ def topic_offset_replay_job(spark, base_dir):
     return topic_offset_replay(read(spark, base_dir, "trade_topic"))
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 def _a(field: str) -> str:
     return f"(CASE WHEN valid THEN json_extract_string(v, '$.after.{field}') END)"

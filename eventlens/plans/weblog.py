@@ -178,7 +178,7 @@ def product_traffic_summary_job(spark: SparkSession, base_dir: str) -> DataFrame
     return product_traffic_summary(_hits(spark, base_dir))
 
 
-# ---- reference SQL ---------------------------------------------------------
+# ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 ACCESS_LOG_INGEST_SQL = r"""
 WITH s AS (SELECT string_split(line, chr(9)) AS f FROM access_log),

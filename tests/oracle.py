@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the Parquet tables and compare with Spark results."""
+"""Run the equivalent SQL in DuckDB over the Parquet tables and compare with Spark results."""
 
 from __future__ import annotations
 
