@@ -19,19 +19,20 @@ from eventlens.sinks.files import sink_table
 def segment_corpus(df: DataFrame, column: str, dictionary: DataFrame, word: str = "word", out: str = "seg") -> DataFrame:
     """Add ``out``: dictionary words found in ``column`` (null text gives null, empty text an empty list).
 
-    Rows are spread by a row id; each text expands into its candidate
-    substrings with one regular-expression pass per length (the text itself
-    is not copied per candidate), candidates meet the dictionary in an equi-join (a bounded
-    reference table, which adaptive execution broadcasts), and hits are
-    gathered per row id. Candidates, hits and the final join all stay
-    partitioned by the row id, so only the first spread shuffles the text.
-    The spread uses an explicit partition count: the text is small before
-    expansion, and adaptive execution would otherwise merge it into a few
-    tasks.
+    One pass over the input. Rows get an id and are spread over an explicit
+    number of partitions (the text is small before expansion, so adaptive
+    execution would otherwise merge it into a few tasks). Each text expands
+    into its candidate substrings with one regular-expression pass per
+    length; only the first candidate row of a text carries the text and the
+    other columns. Candidates meet the dictionary (a bounded reference table,
+    broadcast by adaptive execution) in a left join, and one aggregate per
+    row id, on the partitioning already in place, rebuilds the rows with
+    their sorted hits.
     """
-    words = dictionary.select(F.col(word).alias("_w")).where(F.char_length("_w") >= 2).distinct()
+    words = dictionary.select(F.col(word).alias("_w"), F.lit(True).alias("_hit")).where(F.char_length("_w") >= 2).distinct()
     longest = words.agg(F.max(F.char_length("_w"))).first()[0] or 2
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = [c for c in df.columns]
     rows = df.withColumn("_row", F.monotonically_increasing_id()).repartition(spread, "_row")
     text = F.col(column)
     # all overlapping substrings of each length, in start order, from one regex pass per length
@@ -39,20 +40,26 @@ def segment_corpus(df: DataFrame, column: str, dictionary: DataFrame, word: str
         F.struct(F.lit(n).alias("_len"), F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1).alias("_g"))
         for n in range(2, longest + 1)
     ])
-    hits = (
-        rows.where(text.isNotNull())
-        .select("_row", F.explode(grams).alias("_x"))
-        .select("_row", F.col("_x._len").alias("_len"), F.posexplode("_x._g").alias("_p0", "_w"))
-        .select("_row", (F.col("_p0") + 1).alias("_pos"), "_len", "_w")
+    by_length = rows.select("_row", *others, F.posexplode_outer(grams).alias("_li", "_x"))
+    first_length = F.col("_li").isNull() | (F.col("_li") == 0)
+    by_length = by_length.select(
+        "_row", "_li", "_x", *[F.when(first_length, F.col(c)).alias(c) for c in others]
     )
-    found = hits.join(words, "_w").groupBy("_row").agg(
-        F.sort_array(F.collect_list(F.struct("_pos", "_len", "_w"))).alias("_hits")
+    cands = by_length.select(
+        "_row", "_li", *others, F.col("_x._len").alias("_len"), F.posexplode_outer("_x._g").alias("_p0", "_w")
     )
-    joined = rows.join(found, "_row", "left")
-    seg = F.when(text.isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.transform("_hits", lambda h: h["_w"]), F.array().cast("array<string>"))
+    carrier = (F.col("_li").isNull() | (F.col("_li") == 0)) & (F.col("_p0").isNull() | (F.col("_p0") == 0))
+    cands = cands.select("_row", "_len", "_p0", "_w", carrier.alias("_carrier"),
+                         *[F.when(carrier, F.col(c)).alias(c) for c in others])
+    matched = cands.join(words, "_w", "left").where(F.col("_carrier") | F.col("_hit").isNotNull())
+    gathered = matched.groupBy("_row").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in others],
+        F.max(F.when(F.col("_carrier"), F.col(column).isNull())).alias("_null_text"),
+        F.sort_array(F.collect_list(F.when(F.col("_hit"), F.struct((F.col("_p0") + 1).alias("_pos"), "_len", "_w"))))
+        .alias("_hits"),
     )
-    return joined.withColumn(out, seg).drop("_row", "_hits")
+    seg = F.when(F.col("_null_text"), F.lit(None)).otherwise(F.transform("_hits", lambda h: h["_w"]))
+    return gathered.select(*others, seg.cast("array<string>").alias(out))
 
 
 def write_segmented(df: DataFrame, name: str) -> None:
