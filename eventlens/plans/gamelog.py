@@ -6,7 +6,7 @@ Code 1 is a registration and code 2 a login.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import field, split_fields
@@ -39,38 +39,45 @@ def ingest_game_log(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sign_ins(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("error").isNull() & F.col("code").isin(REGISTER, LOGIN)).select(
-        "code", "account", F.to_date("ts").alias("day")
-    )
-
+def account_days(parsed: DataFrame, days: int = 1) -> DataFrame:
+    """One row per account and day with a registration or login.
 
-def _returning_logins(events: DataFrame, days: int) -> DataFrame:
-    """``(account, day)`` pairs such that the account logs in ``days`` later."""
-    return (
-        events.where(F.col("code") == LOGIN)
-        .select("account", F.date_sub("day", days).alias("day"))
-        .distinct()
-        .withColumn("retained", F.lit(True))
+    ``reg_rows`` counts the day's registration rows, ``active`` is always
+    true, and ``returns`` tells whether the account logs in ``days`` later.
+    The input is read once: rows are combined per ``(account, day)`` (with
+    map-side combining), and a window per account, ordered by day, looks
+    ahead to the next active days. That window holds one row per active day
+    of an account, however many events the account has.
+    """
+    events = parsed.where(F.col("error").isNull() & F.col("code").isin(REGISTER, LOGIN))
+    per_day = events.groupBy("account", F.to_date("ts").alias("day")).agg(
+        F.count(F.when(F.col("code") == REGISTER, 1)).alias("reg_rows"),
+        F.max((F.col("code") == LOGIN).cast("int")).alias("_login"),
+    )
+    ahead = Window.partitionBy("account").orderBy("day").rowsBetween(1, days)
+    later_logins = F.filter(
+        F.collect_list(F.struct("day", "_login")).over(ahead),
+        lambda x: (x["day"] == F.date_add(F.col("day"), days)) & (x["_login"] == 1),
     )
+    return per_day.select("account", "day", "reg_rows", (F.size(later_logins) > 0).alias("returns"))
 
 
 def daily_game_kpis(parsed: DataFrame, days: int = 1) -> DataFrame:
     """Per day: registration rows and users, active users, and registrations retained ``days`` later.
 
-    All days come from one pass: each sign-in row is flagged by a join with
-    the distinct next-day logins and one aggregate produces every measure.
+    All days come from one read of the log: every measure is a plain count
+    or sum over the per-account-day rows of :func:`account_days`, so no
+    distinct counts or self-joins are needed.
     """
-    events = _sign_ins(parsed)
-    flagged = events.join(_returning_logins(events, days), ["account", "day"], "left")
-    reg = F.col("code") == REGISTER
-    kept = reg & F.col("retained").isNotNull()
-    return flagged.groupBy("day").agg(
-        F.count(F.when(reg, 1)).alias("new_rows"),
-        F.count_distinct(F.when(reg, F.col("account"))).alias("new_users"),
-        F.count_distinct("account").alias("active_users"),
-        F.count(F.when(kept, 1)).alias("retained_rows"),
-        F.count_distinct(F.when(kept, F.col("account"))).alias("retained_users"),
+    a = account_days(parsed, days)
+    registered = F.col("reg_rows") > 0
+    kept = registered & F.col("returns")
+    return a.groupBy("day").agg(
+        F.sum("reg_rows").cast("bigint").alias("new_rows"),
+        F.count(F.when(registered, 1)).alias("new_users"),
+        F.count(F.lit(1)).alias("active_users"),
+        F.sum(F.when(kept, F.col("reg_rows")).otherwise(0)).cast("bigint").alias("retained_rows"),
+        F.count(F.when(kept, 1)).alias("retained_users"),
     )
 
 
@@ -91,10 +98,8 @@ def next_day_retention(parsed: DataFrame, days: int = 1) -> DataFrame:
 
 def retained_users(parsed: DataFrame, days: int = 1) -> DataFrame:
     """``reg_day, account``: accounts registered on a day that log in ``days`` later."""
-    events = _sign_ins(parsed)
-    regs = events.where(F.col("code") == REGISTER).select("account", "day").distinct()
-    logins = _returning_logins(events, days).drop("retained")
-    return regs.join(logins, ["account", "day"], "left_semi").select(F.col("day").alias("reg_day"), "account")
+    a = account_days(parsed, days)
+    return a.where((F.col("reg_rows") > 0) & F.col("returns")).select(F.col("day").alias("reg_day"), "account")
 
 
 def filter_game_events(parsed: DataFrame, types, start: str, end: str) -> DataFrame:
