@@ -62,9 +62,12 @@ def sequence_numbers(
     keys = list(keys)
     part = keys + [BUCKET]
     staged = df.withColumn(BUCKET, bucket)
-    local = staged.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    w = Window.partitionBy(*part).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = staged.withColumn("_local", F.row_number().over(w)).withColumn("_bsize", F.count(F.lit(1)).over(whole))
     bucket_order = F.col(BUCKET).desc() if bucket_descending else F.col(BUCKET).asc()
-    sizes = staged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    # read off the same window as the rows, so both branches share one shuffle of the input
+    sizes = local.groupBy(*part).agg(F.max("_bsize").alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
         F.coalesce(
@@ -75,7 +78,9 @@ def sequence_numbers(
         ),
     ).drop("_n")
     joined = _attach(local, offsets, part, null_safe)
-    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop("_local", "_offset", BUCKET)
+    return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("bigint")).drop(
+        "_local", "_offset", "_bsize", BUCKET
+    )
 
 
 def running_total(
@@ -94,9 +99,12 @@ def running_total(
     keys = list(keys)
     part = keys + [BUCKET]
     staged = df.withColumn(BUCKET, bucket).withColumn("_v", value)
-    frame = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = staged.withColumn("_local", F.sum("_v").over(frame))
-    totals = staged.groupBy(*part).agg(F.sum("_v").alias("_t"))
+    w = Window.partitionBy(*part).orderBy(*order)
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = staged.withColumn("_local", F.sum("_v").over(frame)).withColumn("_btotal", F.sum("_v").over(whole))
+    # read off the same window as the rows, so both branches share one shuffle of the input
+    totals = local.groupBy(*part).agg(F.max("_btotal").alias("_t"))
     offsets = totals.withColumn(
         "_offset",
         F.sum("_t").over(Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
@@ -104,7 +112,9 @@ def running_total(
     joined = _attach(local, offsets, part, null_safe)
     zero = F.lit(0).cast(joined.schema["_local"].dataType)
     total = F.coalesce(F.col("_local"), zero) + F.coalesce(F.col("_offset"), zero)
-    return joined.withColumn(out, total.cast(joined.schema["_local"].dataType)).drop("_local", "_offset", "_v", BUCKET)
+    return joined.withColumn(out, total.cast(joined.schema["_local"].dataType)).drop(
+        "_local", "_offset", "_v", "_btotal", BUCKET
+    )
 
 
 def next_time(
@@ -126,14 +136,17 @@ def next_time(
     part = keys + [BUCKET]
     staged = df.withColumn(BUCKET, time_bucket(F.col(ts), bucket_seconds))
     order = [F.col(ts)] + [F.col(c) for c in tiebreak]
-    local = staged.withColumn("_lead", F.lead(ts).over(Window.partitionBy(*part).orderBy(*order)))
-    firsts = staged.groupBy(*part).agg(F.min(ts).alias("_first"))
+    w = Window.partitionBy(*part).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = staged.withColumn("_lead", F.lead(ts).over(w)).withColumn("_bfirst", F.min(ts).over(whole))
+    # read off the same window as the rows, so both branches share one shuffle of the input
+    firsts = local.groupBy(*part).agg(F.max("_bfirst").alias("_first"))
     following = firsts.withColumn(
         "_next_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy(BUCKET))
     ).drop("_first")
     joined = _attach(local, following, part, null_safe)
     return joined.withColumn(out, F.coalesce(F.col("_lead"), F.col("_next_first"))).drop(
-        "_lead", "_next_first", BUCKET
+        "_lead", "_next_first", "_bfirst", BUCKET
     )
 
 
