@@ -105,6 +105,20 @@ def label_examples(features: DataFrame, orders: DataFrame, lines: DataFrame) ->
     )
 
 
+def product_feature_table(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """``product_id, prod_cnt, prod_sum_rod, prod_rod_rate``: one row per product with prior lines."""
+    return product_features(prior_lines(orders, lines))
+
+
+def user_feature_table(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per user with prior lines: order count, mean day gap, distinct products and their list,
+    mean lines per prior order."""
+    priors = prior_lines(orders, lines)
+    return user_features(orders, priors).select(
+        "user_id", "user_avg_day_gap", "user_ord_cnt", "user_prod_dist_cnt", "user_prod_records", "user_avg_ord_prods"
+    )
+
+
 def write_feature_table(features: DataFrame, name: str) -> None:
     sink_table(features, name)
 
@@ -123,6 +137,14 @@ def user_product_features_job(spark, base_dir):
     return user_product_features(*_tables(spark, base_dir))
 
 
+def product_features_job(spark, base_dir):
+    return product_feature_table(*_tables(spark, base_dir))
+
+
+def user_features_job(spark, base_dir):
+    return user_feature_table(*_tables(spark, base_dir))
+
+
 def repurchase_examples_job(spark, base_dir):
     orders, lines = _tables(spark, base_dir)
     return label_examples(feature_table(orders, lines), orders, lines)
@@ -152,6 +174,16 @@ SELECT p.user_id, p.product_id, pf.prod_cnt, pf.prod_sum_rod, pf.prod_rod_rate,
 FROM p JOIN pf USING (product_id) JOIN up USING (user_id) JOIN us USING (user_id) JOIN uo USING (user_id)
 """
 
+PRODUCT_FEATURES_SQL = f"""
+SELECT product_id, count(*) AS prod_cnt, CAST(sum(reordered) AS BIGINT) AS prod_sum_rod, avg(reordered) AS prod_rod_rate
+FROM {_PRIORS_SQL} p GROUP BY product_id
+"""
+
+USER_FEATURES_SQL = f"""
+SELECT DISTINCT user_id, user_avg_day_gap, user_ord_cnt, user_prod_dist_cnt, user_prod_records, user_avg_ord_prods
+FROM ({REPURCHASE_FEATURE_TABLE_SQL}) f
+"""
+
 USER_PRODUCT_FEATURES_SQL = f"""
 WITH p AS {_PRIORS_SQL},
 u AS (SELECT user_id, count(*) AS n FROM p GROUP BY user_id)

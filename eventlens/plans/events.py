@@ -51,6 +51,16 @@ def partition_even_odd(events: DataFrame) -> DataFrame:
     return placed.withColumn("partition", F.spark_partition_id())
 
 
+def event_partition_profile(events: DataFrame) -> DataFrame:
+    """``partition, rows, min_key, max_key`` of the even/odd placement: how the rows actually landed."""
+    from eventlens.operators.layout import partition_profile
+
+    placed = partition_by_rule(events, F.pmod(F.col("event_id"), F.lit(2)), 2)
+    return partition_profile(placed, "event_id").select(
+        F.col("partition").cast("int").alias("partition"), "rows", "min_key", "max_key"
+    )
+
+
 # ---- table jobs ------------------------------------------------------------
 
 def user_window_value_sum_job(spark, base_dir):
@@ -69,6 +79,10 @@ def partition_even_odd_job(spark, base_dir):
     return partition_even_odd(read(spark, base_dir, "events"))
 
 
+def event_partition_profile_job(spark, base_dir):
+    return event_partition_profile(read(spark, base_dir, "events"))
+
+
 # ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 USER_WINDOW_VALUE_SUM_SQL = """
@@ -96,3 +110,9 @@ LIMIT 100
 PARTITION_EVEN_ODD_SQL = """
 SELECT *, CAST(((event_id % 2) + 2) % 2 AS INTEGER) AS partition FROM events
 """
+
+EVENT_PARTITION_PROFILE_SQL = """
+SELECT CAST(((event_id % 2) + 2) % 2 AS INTEGER) AS partition, count(*) AS rows, min(event_id) AS min_key,
+       max(event_id) AS max_key
+FROM events GROUP BY 1
+"""

@@ -177,8 +177,9 @@ def trade_user_ratio(order_rows: DataFrame) -> DataFrame:
     buys = order_rows.where(F.col("user_id").isNotNull()).select(
         "user_id", F.date_trunc("hour", "order_time").alias("dt")
     ).distinct()
-    firsts = buys.groupBy("user_id").agg(F.min("dt").alias("_first"))
-    typed = buys.join(firsts, "user_id").select(
+    # each buyer's first hour, read off a window over that buyer's distinct order hours
+    first = F.min("dt").over(Window.partitionBy("user_id"))
+    typed = buys.withColumn("_first", first).select(
         "dt", F.when(F.col("dt") == F.col("_first"), F.lit(NEW_BUYER)).otherwise(F.lit(RETURNING_BUYER)).alias("user_type")
     )
     counts = typed.groupBy("dt", "user_type").agg(F.count(F.lit(1)).alias("user_cnt"))

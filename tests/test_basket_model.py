@@ -7,6 +7,8 @@ JOBS = [
     (basket.repurchase_feature_table_job, basket.REPURCHASE_FEATURE_TABLE_SQL),
     (basket.user_product_features_job, basket.USER_PRODUCT_FEATURES_SQL),
     (basket.repurchase_examples_job, basket.REPURCHASE_EXAMPLES_SQL),
+    (basket.product_features_job, basket.PRODUCT_FEATURES_SQL),
+    (basket.user_features_job, basket.USER_FEATURES_SQL),
     (model.repurchase_roc_curve_job, model.REPURCHASE_ROC_CURVE_SQL),
     (model.repurchase_auc_job, model.REPURCHASE_AUC_SQL),
 ]

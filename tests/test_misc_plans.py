@@ -12,6 +12,7 @@ JOBS = [
     (events.global_window_value_sum_job, events.GLOBAL_WINDOW_VALUE_SUM_SQL),
     (events.first_n_events_job, events.FIRST_N_EVENTS_SQL),
     (events.partition_even_odd_job, events.PARTITION_EVEN_ODD_SQL),
+    (events.event_partition_profile_job, events.EVENT_PARTITION_PROFILE_SQL),
 ]
 
 
