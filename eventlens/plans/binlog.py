@@ -19,8 +19,9 @@ MARKERS = ("TRANSACTIONBEGIN", "TRANSACTIONEND")
 
 
 def _row_changes(entries: DataFrame) -> DataFrame:
+    """Row-change entries: not schema changes and not statements (an unknown event type counts)."""
     return entries.where(
-        (F.col("entry_type") == ROW_ENTRY) & ~F.col("is_ddl") & (F.col("event_type") != "QUERY")
+        (F.col("entry_type") == ROW_ENTRY) & ~F.col("is_ddl") & ~F.col("event_type").eqNullSafe("QUERY")
     )
 
 
@@ -211,7 +212,7 @@ _IMAGES_SQL = """(
                    WHEN e.event_type = 'UPDATE' THEN [{'image': 'before', 'cols': e.rows[u.i].before},
                                                       {'image': 'after', 'cols': e.rows[u.i].after}]
                    ELSE [{'image': 'after', 'cols': e.rows[u.i].after}] END) AS t(img)
-  WHERE e.entry_type = 'ROWDATA' AND NOT e.is_ddl AND e.event_type <> 'QUERY')"""
+  WHERE e.entry_type = 'ROWDATA' AND NOT e.is_ddl AND e.event_type IS DISTINCT FROM 'QUERY')"""
 
 _CELLS = "map_from_entries(list_transform(cols, lambda c: {'k': c.name, 'v': c.value}))"
 

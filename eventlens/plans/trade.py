@@ -36,12 +36,13 @@ BLANKS = "[ \\t\\n\\r\\f\\x0B]"
 def landed_changes(records: DataFrame) -> DataFrame:
     """``topic, partition, offset, timestamp, valid, op, ts, after`` from raw topic rows.
 
-    ``valid`` is true when the value is a UTF-8 JSON object; ``ts`` is the
+    ``valid`` is true when the value is valid UTF-8 holding a JSON object; ``ts`` is the
     execution time in epoch milliseconds; ``after`` maps column names to their
     text (numbers keep their JSON text).
     """
-    text = F.make_valid_utf8(F.col("value").cast("string"))
-    valid = F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    raw = F.col("value").cast("string")
+    text = F.make_valid_utf8(raw)
+    valid = F.coalesce(F.is_valid_utf8(raw) & F.json_object_keys(text).isNotNull(), F.lit(False))
     parsed = F.from_json(text, CHANGE_SCHEMA)
     return records.select(
         "topic", "partition", "offset", "timestamp",
