@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.windows import suffix_sums
 from eventlens.plans.basket import FEATURES, _tables, feature_table, label_examples
-from eventlens.session import checkpoint_root
+from eventlens.session import checkpoint_root, scratch_path
 
 TRAIN_SHARE = 70
 
@@ -135,7 +135,8 @@ def _examples(spark, base_dir):
 def repurchase_model_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit on a 70/30 pair split and return one row per term.
 
-    The labelled examples are written once to the shared checkpoint folder
+    The fitted model is saved below the shared checkpoint folder. The
+    labelled examples are written once to the shared checkpoint folder
     before fitting: the fit passes over them once per iteration and scoring
     reads them twice more, and a lost executor then re-reads them instead of
     recomputing the feature joins.
@@ -143,7 +144,7 @@ def repurchase_model_training_job(spark: SparkSession, base_dir: str) -> DataFra
     checkpoint_root(spark)
     examples = _examples(spark, base_dir).checkpoint(eager=True)
     train, test = pair_split(examples)
-    result = train_repurchase_model(train, test)
+    result = train_repurchase_model(train, test, model_path=scratch_path(spark, "repurchase-model"))
     return spark.createDataFrame(result.terms, "term string, coefficient double")
 
 
