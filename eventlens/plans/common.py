@@ -39,8 +39,8 @@ def split_good_and_bad(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(F.col("error").isNull()), parsed.where(F.col("error").isNotNull())
 
 
-def write_with_quarantine(parsed: DataFrame, good_path: str, quarantine_path: str) -> None:
+def write_with_quarantine(parsed: DataFrame, good_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write typed rows and quarantined rows as two Parquet tables."""
     good, bad = split_good_and_bad(parsed)
-    good.write.mode("overwrite").parquet(good_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.mode(mode).parquet(good_path)
+    bad.write.mode(mode).parquet(quarantine_path)

@@ -30,7 +30,7 @@ def sum_of_bucket_maxima(customers: DataFrame, buckets: int = 4) -> DataFrame:
 
 def write_side_file(lines: DataFrame, column: str, path: str) -> None:
     """Write one text line per value, in ascending code-point order, as a single small file."""
-    lines.select(F.col(column).alias("value")).orderBy("value").coalesce(1).write.mode("overwrite").text(path)
+    lines.select(F.col(column).alias("value")).orderBy("value").coalesce(1).write.text(path)
 
 
 def train_orders_with_side_file(orders: DataFrame, spark: SparkSession, side_path: str) -> DataFrame:

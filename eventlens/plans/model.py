@@ -63,7 +63,7 @@ def train_repurchase_model(
     )
     model = lr.fit(assemble_features(train).select("features", F.col("label").cast("double").alias("label")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     terms = list(zip(FEATURES, model.coefficients.toArray().tolist())) + [("intercept", float(model.intercept))]
     result = TrainingResult(model, terms, list(model.summary.objectiveHistory))
     result.train_auc = area_under_roc(score_examples(model, train), "score", "label").first()["auc"]

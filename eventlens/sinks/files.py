@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.sinks.versions import latest_version_path, next_version_path
+from eventlens.sinks.versions import read_latest, write_version
 
 
-def sink_text(df: DataFrame, path: str | None, columns: Sequence[str] | None = None, sep: str = "\t") -> None:
+def sink_text(
+    df: DataFrame, path: str | None, columns: Sequence[str] | None = None, sep: str = "\t", mode: str = "errorifexists"
+) -> None:
     """Write rows as text lines of tab-joined fields; print them when ``path`` is None.
 
     Files are written in parallel, one per partition. A sorted frame keeps its
@@ -21,33 +23,26 @@ def sink_text(df: DataFrame, path: str | None, columns: Sequence[str] | None = N
     if path is None:
         lines.show(truncate=False)
         return
-    lines.write.mode("overwrite").text(path)
+    lines.write.mode(mode).text(path)
 
 
 def sink_parquet_snapshot(df: DataFrame, root: str, version: int | None = None) -> str:
     """Write ``df`` as a new snapshot version under ``root`` and return its path.
 
-    The state being read is never overwritten in place: readers move to the
-    new version only after its write has committed.
+    Existing versions are never touched: readers move to the new version
+    only after its write has committed.
     """
-    spark = df.sparkSession
-    path = next_version_path(spark, root, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return write_version(df, root, version)
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The newest complete snapshot under ``root``, or None when there is none yet."""
-    path = latest_version_path(spark, root)
-    if path is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return read_latest(spark, root, schema)
 
 
-def sink_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> None:
-    """Overwrite catalog table ``name`` with ``df``."""
-    writer = df.write.mode("overwrite")
+def sink_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None, mode: str = "overwrite") -> None:
+    """Replace the contents of catalog table ``name`` with ``df`` (or append, with ``mode``)."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

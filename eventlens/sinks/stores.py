@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.sinks.files import read_latest_snapshot, sink_parquet_snapshot
-from eventlens.sinks.versions import complete_versions
+from eventlens.sinks.versions import read_before
 from eventlens.sources.topics import TOPIC_SCHEMA
 
 
@@ -82,8 +82,7 @@ def _base(spark: SparkSession, root: str, version: int | None) -> DataFrame | No
     """
     if version is None:
         return read_latest_snapshot(spark, root)
-    earlier = [v for v in complete_versions(spark, root) if v < version]
-    return spark.read.parquet(f"{root.rstrip('/')}/v={earlier[-1]}") if earlier else None
+    return read_before(spark, root, version)
 
 
 def sink_kv_set(df: DataFrame, root: str, key: str, value: str, order: str, version: int | None = None) -> None:

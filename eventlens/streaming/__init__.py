@@ -2,7 +2,8 @@
 
 The plans are written once on DataFrames; these runners feed them from file
 or topic streams with checkpoints, and write results so that a replayed
-micro-batch changes nothing: keyed tables are rewritten as a new version
-named after the batch id, and per-batch outputs overwrite their own batch
-partition.
+micro-batch changes nothing: keyed tables and per-batch outputs are stored as
+versions named after the batch id, a replay writes a new attempt of the same
+version, and readers take the newest finished attempt. Nothing already
+written is deleted.
 """

@@ -18,6 +18,7 @@ from eventlens.session import pin_utc
 from eventlens.sinks.stores import sink_kv_set
 from eventlens.sources.files import LINE_SCHEMA
 from eventlens.sources.topics import stream_table, stream_topic
+from eventlens.sinks.versions import write_version
 from eventlens.streaming.runner import (
     batch_partition_writer,
     finish,
@@ -104,9 +105,9 @@ def unregistered_accounts_stream(spark, source, seen_root, out_root, checkpoint,
         firsts = batch.groupBy("account").agg(F.min("ts").alias("first_ts"))
         new = firsts if seen is None else firsts.join(seen, "account", "left_anti")
         new = new.cache()
-        new.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        write_version(new, out_root, batch_id)
         added = new.select("account") if seen is None else seen.unionByName(new.select("account"))
-        added.write.mode("overwrite").parquet(f"{seen_root.rstrip('/')}/v={batch_id}")
+        write_version(added, seen_root, batch_id)
         new.unpersist()
 
     return finish(start(rows, checkpoint, write, output_mode="append"))
@@ -127,10 +128,10 @@ def seeded_running_count_stream(spark, source, seed_root, out_root, checkpoint,
         state = version_before(s, seed_root, batch_id)
         seed = state if state is not None else s.createDataFrame([], "item string, seed_count long")
         counted = items.seeded_running_count(batch, seed).cache()
-        counted.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        write_version(counted, out_root, batch_id)
         totals = counted.groupBy("item").agg(F.max("count").alias("seed_count"))
         kept = seed.join(totals.select("item"), "item", "left_anti").unionByName(totals)
-        kept.write.mode("overwrite").parquet(f"{seed_root.rstrip('/')}/v={batch_id}")
+        write_version(kept, seed_root, batch_id)
         counted.unpersist()
 
     return finish(start(uses.select("item", "ts", "seq"), checkpoint, write, output_mode="append"))
@@ -164,10 +165,8 @@ def app_log_to_table_stream(spark, source, good_root, quarantine_root, checkpoin
         if write_good is not None:
             write_good(good)
         else:
-            good.write.mode("overwrite").parquet(f"{good_root.rstrip('/')}/batch_id={batch_id}")
-        batch.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine_root.rstrip('/')}/batch_id={batch_id}"
-        )
+            write_version(good, good_root, batch_id)
+        write_version(batch.where(F.col("error").isNotNull()), quarantine_root, batch_id)
         batch.unpersist()
 
     return finish(start(parsed, checkpoint, write, output_mode="append"))
@@ -262,17 +261,17 @@ def account_threshold_counts_stream(spark, source, state_root, out_root, checkpo
                 counts.where(F.col("day") <= F.lit(close_until)), "account", keep_at,
                 initial=totals if totals is not None else empty_totals, first_day=first, last_day=close_until,
             ).cache()
-            out.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+            write_version(out, out_root, batch_id)
             new_totals = out.where(F.col("day") == F.lit(close_until)).select("account", "total")
             new_cursor = close_until
         else:
             out = None
             new_totals = totals if totals is not None else empty_totals
             new_cursor = closed_through
-        new_totals.write.mode("overwrite").parquet(f"{state_root}/totals/v={batch_id}")
+        write_version(new_totals, f"{state_root}/totals", batch_id)
         keep = counts if new_cursor is None else counts.where(F.col("day") > F.lit(new_cursor))
-        keep.write.mode("overwrite").parquet(f"{state_root}/pending/v={batch_id}")
-        s.createDataFrame([(new_cursor,)], "day date").write.mode("overwrite").parquet(f"{state_root}/cursor/v={batch_id}")
+        write_version(keep, f"{state_root}/pending", batch_id)
+        write_version(s.createDataFrame([(new_cursor,)], "day date"), f"{state_root}/cursor", batch_id)
         counts.unpersist()
         if out is not None:
             out.unpersist()

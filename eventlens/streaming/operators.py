@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.sinks.versions import write_version
 from eventlens.streaming.runner import batch_partition_writer, finish, start, version_before
 
 
@@ -116,8 +117,8 @@ def stream_threshold_count(stream: DataFrame, key: str, keep_at: int, state_root
         state = version_before(spark, state_root, batch_id)
         counts = batch.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("c"))
         new_state = threshold_step(state, counts, keep_at).cache()
-        new_state.write.mode("overwrite").parquet(f"{state_root.rstrip('/')}/v={batch_id}")
-        new_state.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        write_version(new_state, state_root, batch_id)
+        write_version(new_state, out_root, batch_id)
         new_state.unpersist()
 
     return finish(start(stream, checkpoint, write, output_mode="append", **opts))
@@ -176,9 +177,9 @@ def stream_new_keys(stream: DataFrame, key: str, ts: str, seen_root: str, out_ro
         seen = version_before(spark, seen_root, batch_id)
         firsts = batch.groupBy(key).agg(F.min(ts).alias("first_ts"))
         new = (firsts if seen is None else firsts.join(seen, key, "left_anti")).cache()
-        new.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        write_version(new, out_root, batch_id)
         added = new.select(key) if seen is None else seen.select(key).unionByName(new.select(key))
-        added.write.mode("overwrite").parquet(f"{seen_root.rstrip('/')}/v={batch_id}")
+        write_version(added, seen_root, batch_id)
         new.unpersist()
 
     return finish(start(stream, checkpoint, write, output_mode="append", **opts))
@@ -203,11 +204,9 @@ def stream_seeded_count(stream: DataFrame, key: str, order: Sequence[str], state
         counted = batch.withColumn("_n", F.row_number().over(w)).join(state, key, "left").withColumn(
             "count", F.coalesce(F.col("total"), F.lit(0)) + F.col("_n")
         ).drop("_n", "total").cache()
-        counted.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/batch_id={batch_id}")
+        write_version(counted, out_root, batch_id)
         totals = counted.groupBy(key).agg(F.max("count").alias("total"))
-        state.join(totals.select(key), key, "left_anti").unionByName(totals).write.mode("overwrite").parquet(
-            f"{state_root.rstrip('/')}/v={batch_id}"
-        )
+        write_version(state.join(totals.select(key), key, "left_anti").unionByName(totals), state_root, batch_id)
         counted.unpersist()
 
     return finish(start(stream, checkpoint, write, output_mode="append", **opts))
@@ -219,5 +218,5 @@ def stream_resume(stream: DataFrame, checkpoint: str, batch_writer: Callable[[Da
 
 
 def stream_idempotent_write(out_root: str) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that overwrites its own ``batch_id`` partition, so a replay adds nothing."""
+    """A micro-batch writer that stores each batch as version ``batch_id``; a replay supersedes it, adding nothing."""
     return batch_partition_writer(out_root)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlens.sinks.versions import complete_versions
+from eventlens.sinks.versions import read_all_versions, read_before, read_latest, write_version
 
 
 def start(
@@ -55,15 +55,11 @@ def finish(query: StreamingQuery, timeout_seconds: int = 600) -> StreamingQuery:
 
 def version_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     """The newest complete version of a store written by an earlier batch, if any."""
-    earlier = [v for v in complete_versions(spark, root) if v < batch_id]
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/v={earlier[-1]}")
+    return read_before(spark, root, batch_id)
 
 
 def latest_table(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = complete_versions(spark, root)
-    return spark.read.parquet(f"{root.rstrip('/')}/v={versions[-1]}") if versions else None
+    return read_latest(spark, root)
 
 
 def upsert_writer(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
@@ -71,7 +67,8 @@ def upsert_writer(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
 
     Update-mode aggregates emit the full new value of every changed key, so
     replacing by key keeps the table equal to the aggregate so far; replaying
-    a batch rewrites the same version from the same earlier version.
+    a batch writes a new attempt of the same version from the same earlier
+    version.
     """
     keys = list(keys)
 
@@ -81,21 +78,21 @@ def upsert_writer(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int],
         merged = batch
         if previous is not None:
             merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={batch_id}")
+        write_version(merged, root, batch_id)
 
     return write
 
 
 def batch_partition_writer(root: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """A batch writer that overwrites only its own ``batch_id`` partition, so a replay is idempotent."""
+    """A batch writer that stores each batch's output as version ``batch_id``; a replay supersedes it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+        write_version(out, root, batch_id)
 
     return write
 
 
-def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All per-batch outputs with their ``batch_id`` column."""
-    return spark.read.parquet(root).withColumn("batch_id", F.col("batch_id").cast("long"))
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All per-batch outputs (the newest attempt of each batch) with their ``batch_id`` column."""
+    return read_all_versions(spark, root, "batch_id")

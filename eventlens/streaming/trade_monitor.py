@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.plans import trade
 from eventlens.session import pin_utc
 from eventlens.sources.topics import stream_topic
+from eventlens.sinks.versions import write_version
 from eventlens.streaming.runner import finish, latest_table, start, version_before
 
 TOPICS = [trade.USER_TOPIC, trade.PRODUCT_TOPIC, trade.ORDER_TOPIC, trade.DETAIL_TOPIC]
@@ -69,9 +70,10 @@ def fold_batch(batch: DataFrame, batch_id: int, state_root: str) -> dict[str, Da
     buyers = o.where(F.col("user_id").isNotNull()).select("user_id", F.date_trunc("hour", "order_time").alias("dt"))
     buyers = (buyers if prev["buyers"] is None else prev["buyers"].unionByName(buyers)).distinct()
     tables = {"hourly": hourly, "slots": slots, "products": products, "users": users, "buyers": buyers}
+    paths = {}
     for name, table in tables.items():
-        table.write.mode("overwrite").parquet(f"{state_root}/{name}/v={batch_id}")
-    return {name: batch.sparkSession.read.parquet(f"{state_root}/{name}/v={batch_id}") for name in tables}
+        paths[name] = write_version(table, f"{state_root}/{name}", batch_id)
+    return {name: batch.sparkSession.read.parquet(path) for name, path in paths.items()}
 
 
 def feed_from_state(state: dict[str, DataFrame]) -> DataFrame:
@@ -121,7 +123,7 @@ def trade_metric_feed_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         state = fold_batch(batch.drop("_key"), batch_id, state_root)
         feed = feed_from_state(state).cache()
-        feed.write.mode("overwrite").parquet(f"{state_root}/feed/v={batch_id}")
+        write_version(feed, f"{state_root}/feed", batch_id)
         trade.store_and_publish_metrics(feed, store_root, topic_root, version=batch_id)
         feed.unpersist()
 

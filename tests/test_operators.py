@@ -237,3 +237,17 @@ def test_generic_stream_state_operators(spark, scratch):
         .option("checkpointLocation", os.path.join(scratch, "ck3")).start()
     q.awaitTermination(120)
     assert {r.w for r in spark.table("bursts").collect()} == {"hello"}
+
+
+def test_versions_never_delete(spark, scratch):
+    from eventlens.sinks.versions import read_all_versions, read_before, read_latest, version_paths, write_version
+
+    root = os.path.join(scratch, "store")
+    write_version(spark.createDataFrame([(1,)], "x int"), root, 0)
+    write_version(spark.createDataFrame([(2,)], "x int"), root, 1)
+    first = version_paths(spark, root)[1]
+    write_version(spark.createDataFrame([(3,)], "x int"), root, 1)
+    assert os.path.exists(first.replace("file:", "", 1)) and version_paths(spark, root)[1] != first
+    assert [r.x for r in read_latest(spark, root).collect()] == [3]
+    assert [r.x for r in read_before(spark, root, 1).collect()] == [1]
+    assert sorted((r.version, r.x) for r in read_all_versions(spark, root).collect()) == [(0, 1), (1, 3)]

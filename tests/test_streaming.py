@@ -128,8 +128,8 @@ def test_log_streams_equal_batch(spark, sf001, scratch):
     assert spark_rows(latest_table(spark, run).select(*want.columns)) == spark_rows(want)
     good, bad, ck3 = (os.path.join(scratch, x) for x in ("good", "bad", "ck3"))
     jobs.app_log_to_table_stream(spark, inbox, good, bad, ck3, max_files=1)
-    assert spark.read.parquet(good).count() == parsed.where("error IS NULL").count()
-    assert spark.read.parquet(bad).count() == parsed.where("error IS NOT NULL").count()
+    assert read_batches(spark, good).count() == parsed.where("error IS NULL").count()
+    assert read_batches(spark, bad).count() == parsed.where("error IS NOT NULL").count()
 
 
 def test_event_window_sums_stream(spark, sf001, scratch):
