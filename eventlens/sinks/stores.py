@@ -42,9 +42,8 @@ def sink_topic(
     part_col = F.col(partition).cast("int") if partition else F.lit(0)
     out = df.select(key_col.alias("key"), value_col.alias("value"), part_col.alias("partition"))
     if kafka_options is not None:
-        writer = out.withColumn("topic", F.lit(topic)).write.format("kafka").option("kafka.bootstrap.servers", target)
-        if partition is None:
-            out = out.drop("partition")
+        records = out if partition is not None else out.drop("partition")
+        writer = records.withColumn("topic", F.lit(topic)).write.format("kafka").option("kafka.bootstrap.servers", target)
         for k, v in kafka_options.items():
             writer = writer.option(k, v)
         writer.save()
