@@ -76,3 +76,22 @@ def test_recent_items_list_store(spark, sf001, scratch):
     stored = read_latest_snapshot(spark, root).select(F.col("key").alias("account"), "pos", F.col("value").alias("item"))
     want = items.account_recent_items(parsed).select("account", "pos", "item")
     assert spark_rows(stored) == spark_rows(want)
+
+
+def test_text_folder_stream_and_catalog_table(spark, sf001, scratch):
+    from eventlens.plans import segmentation
+    from eventlens.sources.topics import stream_text_dir
+    from eventlens.streaming.runner import finish, start
+
+    inbox = os.path.join(scratch, "texts")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "a.txt"), "w", encoding="utf-8") as f:
+        f.write("hello you\nhello me\n")
+    out = os.path.join(scratch, "lines")
+    finish(start(stream_text_dir(spark, inbox), os.path.join(scratch, "ck"), output_mode="append",
+                 sink_format="parquet", path=out))
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["hello me", "hello you"]
+    seg = segmentation.news_segmentation_job(spark, sf001)
+    segmentation.write_segmented(seg, "news_segmented")
+    segmentation.write_segmented(seg, "news_segmented")
+    assert spark.table("news_segmented").count() == seg.count()
