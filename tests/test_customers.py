@@ -93,3 +93,10 @@ def test_routing_rules(spark, sf001):
             assert 0 <= r.target <= 3
             assert by_id.setdefault(r.id, r.target) == r.target
     assert len(named) == len(rows)
+
+
+def test_key_routing_needs_two_partitions(spark):
+    from eventlens.operators.layout import route_by_key
+
+    with pytest.raises(ValueError):
+        route_by_key(F.col("k"), 1)

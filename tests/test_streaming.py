@@ -216,3 +216,36 @@ def test_binlog_and_connect_streams(spark, sf001, scratch):
     jobs.connect_user_and_order_stream(spark, tinbox, merged, ck2, max_files=1)
     want = trade.connect_user_and_order_streams_job(spark, sf001)
     assert spark_rows(spark.read.parquet(merged).select(*want.columns)) == spark_rows(want)
+
+
+def test_health_report_flags_failed_stream(spark, scratch):
+    import pytest
+
+    from eventlens.streaming.health import ProgressRecorder, stream_health_report
+    from eventlens.streaming.runner import finish, start
+
+    src = os.path.join(scratch, "in")
+    spark.createDataFrame([(1,), (2,)], "x long").write.parquet(src)
+    recorder = ProgressRecorder()
+    spark.streams.addListener(recorder)
+    try:
+        stream = spark.readStream.schema("x long").parquet(src)
+        ok = finish(start(stream, os.path.join(scratch, "ck1"), output_mode="append", name="healthy", sink_format="noop"))
+
+        def explode(batch, batch_id):
+            raise ValueError("made-up failure for the test")
+
+        with pytest.raises(Exception):
+            finish(start(spark.readStream.schema("x long").parquet(src), os.path.join(scratch, "ck2"), explode,
+                         output_mode="append", name="broken"))
+        import time
+
+        deadline = time.monotonic() + 30
+        while time.monotonic() < deadline and sum(1 for e in recorder.events if e[2] == "terminated") < 2:
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(recorder)
+    report = {r.name: r for r in stream_health_report(recorder.table(spark)).collect()}
+    assert report["healthy"].status == "finished" and report["healthy"].input_rows == 2
+    assert report["broken"].status == "failed"
+    assert ok is not None
