@@ -33,11 +33,11 @@ def ingest_app_log(lines: DataFrame) -> DataFrame:
     an embedded pipe. Continuation lines of stack traces have fewer fields and
     are flagged ``short_line``.
     """
-    f = split_fields(F.col("line"), r"\|", 5)
+    f = F.col("_f")
     short = F.size(f) < 5
     ts = parse_utc(field(f, 0), LOG_TIME)
     cols = ["level", "thread_name", "method_name", "error_msg"]
-    return lines.select(
+    return lines.select(split_fields(F.col("line"), r"\|", 5).alias("_f")).select(
         F.when(~short, ts).alias("time"),
         *[F.when(~short, field(f, i + 1)).alias(c) for i, c in enumerate(cols)],
         first_error((short, "short_line"), (ts.isNull(), "bad_time")).alias("error"),

@@ -27,11 +27,11 @@ def parse_game_time(text):
 
 def ingest_game_log(lines: DataFrame) -> DataFrame:
     """``code, ts, account, error`` per line; errors ``short_line``, ``bad_code``, ``bad_time`` in that order."""
-    f = split_fields(F.col("line"), r"\|")
+    f = F.col("_f")
     short = F.size(f) < 4
     code = whole_number(field(f, 0), "int")
     ts = parse_game_time(field(f, 1))
-    return lines.select(
+    return lines.select(split_fields(F.col("line"), r"\|").alias("_f")).select(
         F.when(~short, code).alias("code"),
         F.when(~short, ts).alias("ts"),
         F.when(~short, field(f, 3)).alias("account"),

@@ -25,10 +25,10 @@ SEED_CUT = "2026-03-09 00:00:00"
 
 def ingest_item_events(lines: DataFrame) -> DataFrame:
     """``seq, code, account, item, ts, error`` per line; short lines and bad times are flagged."""
-    f = split_fields(F.col("line"), "\t")
+    f = F.col("_f")
     short = F.size(f) < 13
     ts = parse_utc(field(f, 12), "yyyy-MM-dd HH:mm:ss")
-    return lines.select(
+    return lines.select(split_fields(F.col("line"), "\t").alias("_f")).select(
         F.when(~short, whole_number(field(f, 0))).alias("seq"),
         F.when(~short, whole_number(field(f, 3), "int")).alias("code"),
         F.when(~short, field(f, 7)).alias("account"),

@@ -26,15 +26,17 @@ def ingest_access_log(lines: DataFrame) -> DataFrame:
     """Typed hit rows ``ip, url, referer, uid, ts, product_id, error``, one per line.
 
     Lines with fewer than five fields get error ``short_line``; an unreadable
-    time gives ``bad_time``. A missing cookie is not an error.
+    time gives ``bad_time``. A missing cookie is not an error. The line is
+    split once into its own column, so the fields read from one array
+    instead of repeating the split in every expression.
     """
-    f = split_fields(F.col("line"), "\t")
+    f = F.col("_f")
     short = F.size(f) < 5
     cookie = field(f, 3)
     uid = F.when(cookie.startswith("uid=") & (F.length(cookie) > 4), F.substring(cookie, 5, 1 << 30))
     ts = parse_with_offset(field(f, 4), ACCESS_TIME)
     product = whole_number(query_param(field(f, 1), "product_id"))
-    return lines.select(
+    return lines.select(split_fields(F.col("line"), "\t").alias("_f")).select(
         field(f, 0).alias("ip"),
         field(f, 1).alias("url"),
         field(f, 2).alias("referer"),
