@@ -6,7 +6,7 @@ a zone-less wall-clock time read as UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.layout import partition_by_rule

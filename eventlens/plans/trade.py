@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timeparse import parse_utc
 from eventlens.operators.ordering import first_n_per_group, top_k, top_n_per_group
-from eventlens.operators.windows import latest_points, running_total, time_bucket
+from eventlens.operators.windows import running_total, time_bucket
 from eventlens.plans.common import read, whole_number
 from eventlens.sinks.stores import sink_topic, sink_versioned_upsert
 

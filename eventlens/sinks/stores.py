@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from eventlens.sinks.files import read_latest_snapshot, sink_parquet_snapshot
 from eventlens.sinks.versions import read_before
-from eventlens.sources.topics import TOPIC_SCHEMA
 
 
 def sink_topic(

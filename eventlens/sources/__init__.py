@@ -17,3 +17,19 @@ from eventlens.sources.topics import (
     stream_text_dir,
     stream_topic,
 )
+
+__all__ = [
+    "scan_jdbc",
+    "scan_lines",
+    "scan_parquet",
+    "scan_table",
+    "scan_text",
+    "table_path",
+    "TOPIC_SCHEMA",
+    "scan_topic",
+    "scan_topic_range",
+    "stream_socket",
+    "stream_table",
+    "stream_text_dir",
+    "stream_topic",
+]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 LINE_SCHEMA = StructType([StructField("line", StringType(), True)])
@@ -61,6 +60,3 @@ def scan_jdbc(
         )
     return reader.load()
 
-
-def non_empty(df: DataFrame, column: str) -> DataFrame:
-    return df.where(F.col(column).isNotNull())
