@@ -749,6 +749,7 @@ FROM {_CHANGES_SQL} c2 WHERE topic = 'trade_order' AND valid
 
 TOPIC_OFFSET_REPLAY_SQL = """
 WITH r AS (SELECT topic, partition, min("offset") + 10 AS lo FROM trade_topic GROUP BY 1, 2)
-SELECT t.topic, t.partition, t."offset", decode(t.key) AS key, decode(t.value) AS value, t.timestamp
+SELECT t.topic, t.partition, t."offset", decode(t.key) AS key, decode(t.value) AS value,
+       timezone('UTC', t.timestamp) AS timestamp
 FROM trade_topic t JOIN r USING (topic, partition) WHERE t."offset" >= r.lo AND t."offset" < r.lo + 100
 """
