@@ -150,23 +150,33 @@ def log_running_word_count_stream(spark, source, out_root, checkpoint, max_files
 
 
 def app_log_to_table_stream(spark, source, good_root, quarantine_root, checkpoint, max_files=None,
-                            write_good=None) -> StreamingQuery:
+                            write_good=None, counts_root=None) -> StreamingQuery:
     """Typed log rows appended per batch; rows with an error go to the quarantine table.
 
     ``write_good(df)`` replaces the default Parquet writer, e.g. with
-    :func:`eventlens.sinks.files.sink_jdbc` for a database table; the number
-    of rows written per batch is recorded beside the quarantine.
+    :func:`eventlens.sinks.files.sink_jdbc` for a database table. The rows
+    written are counted during the write itself (an observed metric) and,
+    with ``counts_root``, stored per batch as ``batch_id, rows_written,
+    rows_quarantined``.
     """
+    from eventlens.operators.udf import count_while_writing
+
     parsed = applog.ingest_app_log(_lines(spark, source, max_files))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
         good = batch.where(F.col("error").isNull()).drop("error")
         if write_good is not None:
-            write_good(good)
+            written = count_while_writing(good, write_good)
         else:
-            write_version(good, good_root, batch_id)
-        write_version(batch.where(F.col("error").isNotNull()), quarantine_root, batch_id)
+            written = count_while_writing(good, lambda df: write_version(df, good_root, batch_id))
+        bad = batch.where(F.col("error").isNotNull())
+        quarantined = count_while_writing(bad, lambda df: write_version(df, quarantine_root, batch_id))
+        if counts_root is not None:
+            counts = batch.sparkSession.createDataFrame(
+                [(batch_id, written, quarantined)], "batch_id long, rows_written long, rows_quarantined long"
+            )
+            write_version(counts, counts_root, batch_id)
         batch.unpersist()
 
     return finish(start(parsed, checkpoint, write, output_mode="append"))

@@ -126,8 +126,10 @@ def test_log_streams_equal_batch(spark, sf001, scratch):
     jobs.log_running_word_count_stream(spark, inbox, run, ck2, max_files=1)
     want = applog.log_running_word_count(parsed)
     assert spark_rows(latest_table(spark, run).select(*want.columns)) == spark_rows(want)
-    good, bad, ck3 = (os.path.join(scratch, x) for x in ("good", "bad", "ck3"))
-    jobs.app_log_to_table_stream(spark, inbox, good, bad, ck3, max_files=1)
+    good, bad, ck3, counts = (os.path.join(scratch, x) for x in ("good", "bad", "ck3", "counts"))
+    jobs.app_log_to_table_stream(spark, inbox, good, bad, ck3, max_files=1, counts_root=counts)
+    reported = read_batches(spark, counts).agg(F.sum("rows_written"), F.sum("rows_quarantined")).first()
+    assert tuple(reported) == (parsed.where("error IS NULL").count(), parsed.where("error IS NOT NULL").count())
     assert read_batches(spark, good).count() == parsed.where("error IS NULL").count()
     assert read_batches(spark, bad).count() == parsed.where("error IS NOT NULL").count()
 
