@@ -157,14 +157,41 @@ def cdc_apply_changes(entries: DataFrame) -> DataFrame:
 
 
 def merge_changes_into(entries: DataFrame, target_root: str) -> str:
-    """Merge new change-log entries into the versioned target table and commit a new version.
-
-    The newest version doubles as the applied position: each key remembers
-    the position that set it, and replays of older changes are no-ops.
+    """Merge change-log entries into the versioned target table and record how far it has applied.
+
+    The target keeps two versioned tables: ``rows`` (current rows with the
+    position that set each one) and ``applied`` (the greatest position
+    merged so far). Entries at or before that position are skipped, so a
+    restart continues after it; re-applying a change is harmless anyway,
+    because every key keeps the newest position that touched it. The rows
+    are committed before the position, so a crash between the two only
+    repeats work.
     """
     spark = entries.sparkSession
-    current = read_latest_snapshot(spark, target_root)
-    return sink_parquet_snapshot(apply_changes(_keyed_changes(entries), current), target_root)
+    rows_root, applied_root = f"{target_root.rstrip('/')}/rows", f"{target_root.rstrip('/')}/applied"
+    current = read_latest_snapshot(spark, rows_root)
+    applied = read_latest_snapshot(spark, applied_root)
+    position = F.struct("log_file", "log_offset")
+    if applied is not None:
+        cursor = applied.first()
+        if cursor is not None and cursor["log_file"] is not None:
+            f, o = F.lit(cursor["log_file"]), F.lit(cursor["log_offset"]).cast("bigint")
+            entries = entries.where((F.col("log_file") > f) | ((F.col("log_file") == f) & (F.col("log_offset") > o)))
+    entries = entries.cache()
+    path = sink_parquet_snapshot(apply_changes(_keyed_changes(entries), current), rows_root)
+    newest = entries.agg(F.max(position).alias("p")).select("p.log_file", "p.log_offset")
+    if applied is not None:
+        newest = newest.unionByName(applied).agg(F.max(F.struct("log_file", "log_offset")).alias("p")).select(
+            "p.log_file", "p.log_offset"
+        )
+    sink_parquet_snapshot(newest, applied_root)
+    entries.unpersist()
+    return path
+
+
+def read_target(spark: SparkSession, target_root: str) -> DataFrame | None:
+    """Current rows of a target table maintained by :func:`merge_changes_into`."""
+    return read_latest_snapshot(spark, f"{target_root.rstrip('/')}/rows")
 
 
 # ---- table jobs ------------------------------------------------------------

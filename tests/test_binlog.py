@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.plans import binlog
 from tests.oracle import assert_same, duck
@@ -28,6 +29,22 @@ def test_apply_prefix_is_idempotent(spark, sf001, scratch):
     binlog.merge_changes_into(prefix, root)
     binlog.merge_changes_into(prefix, root)
     binlog.merge_changes_into(entries, root)
-    merged = binlog.read_latest_snapshot(spark, root)
+    merged = binlog.read_target(spark, root)
     key = ["table_name", "id", "last_file", "last_offset"]
     assert sorted(map(tuple, merged.select(*key).collect())) == sorted(map(tuple, full.select(*key).collect()))
+
+
+def test_apply_continues_after_recorded_position(spark, sf001, scratch):
+    entries = binlog._entries(spark, sf001)
+    root = scratch + "/target2"
+    ordered = entries.orderBy("log_file", "log_offset")
+    first_half = ordered.limit(300)
+    binlog.merge_changes_into(first_half, root)
+    applied = spark.read.parquet(root + "/applied/v=0").first()
+    last = first_half.agg(F.max(F.struct("log_file", "log_offset")).alias("p")).first()["p"]
+    assert (applied.log_file, applied.log_offset) == (last.log_file, last.log_offset)
+    binlog.merge_changes_into(entries, root)
+    key = ["table_name", "id", "last_file", "last_offset"]
+    full = binlog.cdc_apply_changes(entries)
+    got = binlog.read_target(spark, root)
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, full.select(*key).collect()))
