@@ -123,16 +123,18 @@ def product_traffic_summary(hits: DataFrame, bucket_seconds: int = DWELL_BUCKET_
     with_dwell = next_time(
         hits.withColumn("_eligible", F.col("uid").isNotNull())
         .withColumn("_seq_key", F.when(F.col("_eligible"), F.col("uid")).otherwise(F.col("ip")))
-        .select("_eligible", "_seq_key", "uid", "product_id", "ts"),
+        .select("_eligible", "_seq_key", "product_id", "ts"),
         ["_eligible", "_seq_key"],
         "ts",
         ["product_id"],
         bucket_seconds,
     )
+    # for visitors the sequence key is the cookie value itself, so no other column is carried
+    visitor = F.when(F.col("_eligible"), F.col("_seq_key"))
     dwell = F.when(F.col("_eligible") & F.col("next_ts").isNotNull(), whole_seconds_between(F.col("ts"), F.col("next_ts")))
     return with_dwell.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("pv"),
-        F.count_distinct("uid").alias("uv"),
+        F.count_distinct(visitor).alias("uv"),
         F.avg(dwell).cast("double").alias("avg_dwell_s"),
     )
 
