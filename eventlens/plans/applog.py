@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import field, split_fields, tokens
 from eventlens.functions.timeparse import bucket_start, parse_utc
 from eventlens.operators.relational import explode_tokens
-from eventlens.plans.common import first_error, read_lines
+from eventlens.plans.common import first_error, observe_ingest, read_lines
 
 LOG_TIME = "yyyy-MM-dd HH:mm:ss.SSS"
 
@@ -37,11 +37,12 @@ def ingest_app_log(lines: DataFrame) -> DataFrame:
     short = F.size(f) < 5
     ts = parse_utc(field(f, 0), LOG_TIME)
     cols = ["level", "thread_name", "method_name", "error_msg"]
-    return lines.select(split_fields(F.col("line"), r"\|", 5).alias("_f")).select(
+    parsed = lines.select(split_fields(F.col("line"), r"\|", 5).alias("_f")).select(
         F.when(~short, ts).alias("time"),
         *[F.when(~short, field(f, i + 1)).alias(c) for i, c in enumerate(cols)],
         first_error((short, "short_line"), (ts.isNull(), "bad_time")).alias("error"),
     )
+    return observe_ingest(parsed, "app_log_ingest")
 
 
 def good(parsed: DataFrame) -> DataFrame:

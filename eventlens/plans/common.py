@@ -34,6 +34,17 @@ def first_error(*checks: tuple[Column, str]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def observe_ingest(parsed: DataFrame, name: str) -> DataFrame:
+    """Attach named ingest metrics (``lines``, ``bad_lines``) to a parsed table.
+
+    Besides reporting how many lines were read and rejected (visible to query
+    listeners and in streaming progress), the metrics node keeps later
+    filters on ``error`` above the parsing projection, so each line is
+    parsed once rather than once for the filter and again for the output.
+    """
+    return parsed.observe(name, F.count(F.lit(1)).alias("lines"), F.count("error").alias("bad_lines"))
+
+
 def split_good_and_bad(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows without an ``error`` and the quarantined rows with one."""
     return parsed.where(F.col("error").isNull()), parsed.where(F.col("error").isNotNull())

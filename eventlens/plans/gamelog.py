@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import field, split_fields
 from eventlens.functions.timeparse import parse_utc
 from eventlens.operators.relational import filter_events
-from eventlens.plans.common import first_error, read_lines, whole_number
+from eventlens.plans.common import first_error, observe_ingest, read_lines, whole_number
 
 REGISTER = 1
 LOGIN = 2
@@ -31,12 +31,13 @@ def ingest_game_log(lines: DataFrame) -> DataFrame:
     short = F.size(f) < 4
     code = whole_number(field(f, 0), "int")
     ts = parse_game_time(field(f, 1))
-    return lines.select(split_fields(F.col("line"), r"\|").alias("_f")).select(
+    parsed = lines.select(split_fields(F.col("line"), r"\|").alias("_f")).select(
         F.when(~short, code).alias("code"),
         F.when(~short, ts).alias("ts"),
         F.when(~short, field(f, 3)).alias("account"),
         first_error((short, "short_line"), (code.isNull(), "bad_code"), (ts.isNull(), "bad_time")).alias("error"),
     )
+    return observe_ingest(parsed, "game_log_ingest")
 
 
 def account_days(parsed: DataFrame, days: int = 1) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.text import field, split_fields
 from eventlens.functions.timeparse import parse_utc
 from eventlens.operators.windows import running_total, sequence_numbers, sessionize, time_bucket
-from eventlens.plans.common import first_error, read_lines, whole_number
+from eventlens.plans.common import first_error, observe_ingest, read_lines, whole_number
 from eventlens.plans.gamelog import GAME_LOG_INGEST_SQL, REGISTER, ingest_game_log
 
 ITEM_USE = 11
@@ -28,7 +28,7 @@ def ingest_item_events(lines: DataFrame) -> DataFrame:
     f = F.col("_f")
     short = F.size(f) < 13
     ts = parse_utc(field(f, 12), "yyyy-MM-dd HH:mm:ss")
-    return lines.select(split_fields(F.col("line"), "\t").alias("_f")).select(
+    parsed = lines.select(split_fields(F.col("line"), "\t").alias("_f")).select(
         F.when(~short, whole_number(field(f, 0))).alias("seq"),
         F.when(~short, whole_number(field(f, 3), "int")).alias("code"),
         F.when(~short, field(f, 7)).alias("account"),
@@ -36,6 +36,7 @@ def ingest_item_events(lines: DataFrame) -> DataFrame:
         F.when(~short, ts).alias("ts"),
         first_error((short, "short_line"), (ts.isNull(), "bad_time")).alias("error"),
     )
+    return observe_ingest(parsed, "item_event_ingest")
 
 
 def good(parsed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from eventlens.functions.text import field, split_fields
 from eventlens.functions.timeparse import parse_with_offset, whole_seconds_between
 from eventlens.functions.urls import query_param
 from eventlens.operators.windows import next_time
-from eventlens.plans.common import first_error, read_lines, whole_number
+from eventlens.plans.common import first_error, observe_ingest, read_lines, whole_number
 from eventlens.sinks.files import sink_text
 
 ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
@@ -36,7 +36,7 @@ def ingest_access_log(lines: DataFrame) -> DataFrame:
     uid = F.when(cookie.startswith("uid=") & (F.length(cookie) > 4), F.substring(cookie, 5, 1 << 30))
     ts = parse_with_offset(field(f, 4), ACCESS_TIME)
     product = whole_number(query_param(field(f, 1), "product_id"))
-    return lines.select(split_fields(F.col("line"), "\t").alias("_f")).select(
+    parsed = lines.select(split_fields(F.col("line"), "\t").alias("_f")).select(
         field(f, 0).alias("ip"),
         field(f, 1).alias("url"),
         field(f, 2).alias("referer"),
@@ -45,6 +45,7 @@ def ingest_access_log(lines: DataFrame) -> DataFrame:
         F.when(~short, product).alias("product_id"),
         first_error((short, "short_line"), (ts.isNull(), "bad_time")).alias("error"),
     )
+    return observe_ingest(parsed, "access_log_ingest")
 
 
 def product_hits(parsed: DataFrame) -> DataFrame:
