@@ -231,32 +231,37 @@ def latest_points(df: DataFrame, series: Sequence[str], order: str, n: int | Col
     return ranked.where(F.col(out) <= limit)
 
 
-def suffix_sums(df: DataFrame, order: str, values: Sequence[str], buckets: int = 64, prefix: str = "ge_") -> DataFrame:
-    """For each row, the sums of ``values`` over all rows whose ``order`` is at least its own.
+def suffix_sums(df: DataFrame, order: str, values: Sequence[str], buckets: int = 64, prefix: str = "ge_",
+                keys: Sequence[str] = ()) -> DataFrame:
+    """For each row, the sums of ``values`` over all rows (of its ``keys`` group) whose ``order`` is at least its own.
 
     A distributed prefix sum: ``percentile_approx`` cuts the ``order`` range
     into about ``buckets`` ranges (one small array), each row's running sum is
     taken inside its range, and the totals of the higher ranges (one row per
-    range) are added. No step holds more than one range or the range totals.
-    Rows with equal ``order`` must already be merged into one row.
-    Also adds ``total_<value>``, the grand total of each value.
+    group and range) are added. No step holds more than one range or the
+    range totals. Rows with equal ``keys`` and ``order`` must already be
+    merged into one row. Also adds ``total_<value>``, the group total.
     """
+    keys = list(keys)
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(order, fractions, 10000).alias("_cuts"))
     staged = df.crossJoin(F.broadcast(cuts)).withColumn(
         "_range", F.size(F.filter("_cuts", lambda c: c < F.col(order)))
     ).drop("_cuts")
-    totals = staged.groupBy("_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    higher = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = staged.groupBy(*keys, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    ranges = Window.partitionBy(*keys).orderBy(F.col("_range").desc())
+    higher = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    everything = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
-        "_range",
+        *keys, "_range",
         *[F.coalesce(F.sum(f"_t_{v}").over(higher), F.lit(0)).alias(f"_o_{v}") for v in values],
         *[F.sum(f"_t_{v}").over(everything).alias(f"total_{v}") for v in values],
     )
-    inside = Window.partitionBy("_range").orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(*keys, "_range").orderBy(F.col(order).desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
     local = staged.select("*", *[F.sum(v).over(inside).alias(f"_l_{v}") for v in values])
-    joined = local.join(F.broadcast(offsets), "_range")
+    joined = local.join(F.broadcast(offsets), [*keys, "_range"])
     return joined.select(
         *df.columns,
         *[(F.col(f"_l_{v}") + F.col(f"_o_{v}")).alias(f"{prefix}{v}") for v in values],

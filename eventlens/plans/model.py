@@ -66,9 +66,11 @@ def train_repurchase_model(
         model.write().save(model_path)
     terms = list(zip(FEATURES, model.coefficients.toArray().tolist())) + [("intercept", float(model.intercept))]
     result = TrainingResult(model, terms, list(model.summary.objectiveHistory))
-    result.train_auc = area_under_roc(score_examples(model, train), "score", "label").first()["auc"]
+    scored = score_examples(model, train).withColumn("part", F.lit("train"))
     if test is not None:
-        result.test_auc = area_under_roc(score_examples(model, test), "score", "label").first()["auc"]
+        scored = scored.unionByName(score_examples(model, test).withColumn("part", F.lit("test")))
+    aucs = {r["part"]: r["auc"] for r in area_under_roc(scored, "score", "label", group="part").collect()}
+    result.train_auc, result.test_auc = aucs.get("train"), aucs.get("test")
     return result
 
 
@@ -89,10 +91,11 @@ def mean_log_loss(df: DataFrame, terms: list[tuple[str, float]]) -> float:
     return df.agg(F.avg(loss)).first()[0]
 
 
-def _threshold_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
+def _threshold_counts(scored: DataFrame, score: str, label: str, group: str | None = None) -> DataFrame:
+    keys = [group] if group else []
     return (
         scored.where(F.col(score).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("threshold"))
+        .groupBy(*keys, F.col(score).cast("double").alias("threshold"))
         .agg(
             F.count(F.when(F.col(label) == 1, 1)).alias("pos"),
             F.count(F.when(F.col(label) != 1, 1)).alias("neg"),
@@ -110,16 +113,17 @@ def roc_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def area_under_roc(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """``examples, auc``: the trapezoidal area under :func:`roc_curve`.
+def area_under_roc(scored: DataFrame, score: str, label: str, group: str | None = None) -> DataFrame:
+    """``[group,] examples, auc``: the trapezoidal area under :func:`roc_curve`, per group if given.
 
     Computed as the chance that a positive outscores a negative with ties
     counting one half, summed per distinct score in one aggregate.
     """
-    counts = suffix_sums(_threshold_counts(scored, score, label), "threshold", ["pos", "neg"])
+    keys = [group] if group else []
+    counts = suffix_sums(_threshold_counts(scored, score, label, group), "threshold", ["pos", "neg"], keys=keys)
     below = F.col("total_neg") - F.col("ge_neg")
     wins = F.col("pos") * (below + F.col("neg") * F.lit(0.5))
-    return counts.agg(
+    return counts.groupBy(*keys).agg(
         (F.sum("pos") + F.sum("neg")).alias("examples"),
         (F.sum(wins) / (F.first("total_pos") * F.first("total_neg"))).cast("double").alias("auc"),
     )

@@ -43,3 +43,14 @@ def test_training_reaches_optimum(spark, sf001):
     assert loss <= optimum * 1.01
     assert 0.0 <= result.train_auc <= 1.0 and 0.0 <= result.test_auc <= 1.0
     examples.unpersist()
+
+
+def test_grouped_auc_matches_separate(spark, sf001):
+    from pyspark.sql import functions as F
+
+    scored = model._examples(spark, sf001).withColumn("part", F.when(F.pmod(F.xxhash64("user_id"), F.lit(2)) == 0, "a").otherwise("b"))
+    grouped = {r.part: (r.examples, r.auc) for r in model.area_under_roc(scored, "prod_rod_rate", "label", group="part").collect()}
+    for part in ("a", "b"):
+        alone = model.area_under_roc(scored.where(F.col("part") == part), "prod_rod_rate", "label").first()
+        assert grouped[part][0] == alone.examples
+        assert abs(grouped[part][1] - alone.auc) < 1e-12
