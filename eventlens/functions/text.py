@@ -29,7 +29,10 @@ def split_keep_leading(text: Column, pattern: str) -> Column:
     rule of line-based word counters, and differs from ``split``, which keeps
     trailing empties.
     """
-    trailing = f"(?:{pattern})+$"
+    # one flat repetition of the delimiter (no nested quantifiers) anchored at the very end (\\z, not $,
+    # which would also match before a final line break)
+    unit = pattern[:-1] if pattern.endswith("+") else pattern
+    trailing = f"(?:{unit})+\\z"
     stripped = F.regexp_replace(text, trailing, "")
     return (
         F.when(text.isNull(), F.lit(None))
