@@ -83,7 +83,8 @@ def account_recent_items(parsed: DataFrame) -> DataFrame:
     Positions are computed per ``(account, hour)`` and offset by the uses in
     newer hours, so an account with a huge history is still spread out.
     """
-    uses = item_uses(parsed).select("account", "item", "ts")
+    # good rows always carry an account and a time; saying so lets the row and per-hour branches share one shuffle
+    uses = item_uses(parsed).where(F.col("account").isNotNull() & F.col("ts").isNotNull()).select("account", "item", "ts")
     return sequence_numbers(
         uses,
         ["account"],

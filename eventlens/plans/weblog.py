@@ -124,7 +124,9 @@ def product_traffic_summary(hits: DataFrame, bucket_seconds: int = DWELL_BUCKET_
     with_dwell = next_time(
         hits.withColumn("_eligible", F.col("uid").isNotNull())
         .withColumn("_seq_key", F.when(F.col("_eligible"), F.col("uid")).otherwise(F.col("ip")))
-        .select("_eligible", "_seq_key", "product_id", "ts"),
+        .select("_eligible", "_seq_key", "product_id", "ts")
+        # hits always have an ip and a time; saying so lets the row and per-hour branches share one shuffle
+        .where(F.col("_seq_key").isNotNull() & F.col("ts").isNotNull()),
         ["_eligible", "_seq_key"],
         "ts",
         ["product_id"],
