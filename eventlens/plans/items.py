@@ -268,11 +268,21 @@ def item_sliding_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def item_seeded_running_count_job(spark: SparkSession, base_dir: str, cut: str = SEED_CUT) -> DataFrame:
-    """Seed: each item's uses before ``cut``. Stream: the uses from ``cut`` on."""
-    uses = item_uses(_parsed(spark, base_dir)).where(F.col("item").isNotNull())
+    """Seed: each item's uses before ``cut``. Stream: the uses from ``cut`` on, one updated count each.
+
+    Every use before the cut orders before every use after it, so the seed
+    plus the running count after the cut equals one running count over the
+    whole table. The job numbers all uses in a single read and keeps those
+    from the cut on; :func:`seeded_running_count` takes an explicit start
+    table for the streaming form.
+    """
+    uses = item_uses(_parsed(spark, base_dir)).where(F.col("item").isNotNull() & F.col("ts").isNotNull())
     cut_ts = parse_utc(F.lit(cut), "yyyy-MM-dd HH:mm:ss")
-    seed = uses.where(F.col("ts") < cut_ts).groupBy("item").agg(F.count(F.lit(1)).alias("seed_count"))
-    return seeded_running_count(uses.where(F.col("ts") >= cut_ts), seed)
+    counted = running_total(
+        uses.select("item", "ts", "seq"), ["item"], [F.col("ts"), F.col("seq")], time_bucket(F.col("ts"), 3600),
+        F.lit(1).cast("bigint"), out="count",
+    )
+    return counted.where(F.col("ts") >= cut_ts).select("item", "ts", "seq", "count")
 
 
 # ---- equivalent SQL, run by the tests in an embedded engine ---------------
