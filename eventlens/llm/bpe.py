@@ -27,9 +27,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Pieces wider than the last bucket are merged one by one with a heap.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
-#: Characters encoded at a time, and distinct chunks remembered between batches.
-SLICE_CHARS = 2_000_000
-REMEMBERED_CHUNKS = 800_000
+#: Characters encoded and ids decoded at a time, and distinct chunks remembered between batches.
+SLICE_CHARS = 1_000_000
+SLICE_IDS = 200_000
+REMEMBERED_CHUNKS = 300_000
 #: A space belongs to the word behind it, so a text can be cut before each space unless more white space or the end follows.
 WORD = re.compile(r" ?[^ ]+")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -170,7 +171,7 @@ class ByteBpe:
         total = len(pieces)
         for bucket in np.unique(buckets[whole < 0]):
             members = np.flatnonzero((buckets == bucket) & (whole < 0))
-            step = max(1, 2_000_000 // WIDTHS[bucket]) if bucket < len(WIDTHS) else 1
+            step = max(1, 1_000_000 // WIDTHS[bucket]) if bucket < len(WIDTHS) else 1
             for at in range(0, len(members), step):
                 part = members[at : at + step]
                 if bucket < len(WIDTHS):
@@ -234,7 +235,8 @@ class ByteBpe:
     def decode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The bytes of all ids, and the number of bytes of each."""
         known = np.where((ids >= 0) & (ids < len(self.tokens)), ids, len(self.tokens) - 1)
-        return b"".join(map(self.tokens.__getitem__, known.tolist())), self.sizes[known]
+        parts = [b"".join(map(self.tokens.__getitem__, known[at : at + SLICE_IDS].tolist())) for at in range(0, len(known), SLICE_IDS)]
+        return b"".join(parts), self.sizes[known]
 
 
 @lru_cache(maxsize=4)
@@ -279,14 +281,14 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        lists = pa.array(lists.fill_null([]))
         flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
         data, sizes = tokenizer(ranks).decode(flat)
         at = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         ends = np.concatenate([[0], np.cumsum(sizes)])[at].astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
-    return decoded(ids)
+    # With an expression in between, Spark doesn't compute ids that come from ``encode`` a second time.
+    return decoded(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def tokenize(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
