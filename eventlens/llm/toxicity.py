@@ -9,7 +9,6 @@ labels thereby finds the sentences, and scoring can point them out.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -49,17 +48,25 @@ def stems(words: Iterable[str]) -> set[str]:
 
 def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the document labels; a penalty on weights leaves only stems that matter."""
-    docs = [[s for s in (stems(WORD.findall(m[0].lower())) for m in SENTENCE.finditer(t)) if s] for t in texts]
+    number: dict[str, int] = {}  # of each stem, in order of first sight
+    docs = []
+    for text in texts:
+        found = (stems(WORD.findall(m[0].lower())) for m in SENTENCE.finditer(text))
+        docs.append([np.array([number.setdefault(s, len(number)) for s in sorted(f)], dtype=np.int32) for f in found if f])
     kept = [i for i, sentences in enumerate(docs) if sentences]
     docs, y = [docs[i] for i in kept], np.asarray(labels, dtype=float)[kept]
     if not len(y) or y.min() == y.max():  # nothing to tell apart
         rate = float(np.clip(y.mean() if len(y) else 0.0, 1e-6, 1 - 1e-6))
         return ToxicityModel(float(np.log(rate / (1 - rate))), ())
-    seen = Counter(stem for sentences in docs for stem in set().union(*sentences))
-    index = {stem: i for i, stem in enumerate(sorted(s for s, n in seen.items() if n >= MIN_DOCUMENTS))}
-    rows = [[index[s] for s in sorted(sentence) if s in index] for sentences in docs for sentence in sentences]
+    seen = np.zeros(len(number), dtype=np.int64)
+    for sentences in docs:
+        seen[np.unique(np.concatenate(sentences))] += 1
+    common = seen >= MIN_DOCUMENTS
+    column = np.cumsum(common) - 1
+    index = {stem: int(column[i]) for stem, i in number.items() if common[i]}
+    rows = [part[common[part]] for sentences in docs for part in sentences]
     sentence = np.repeat(np.arange(len(rows)), list(map(len, rows)))
-    stem = np.fromiter((i for row in rows for i in row), dtype=np.int64)
+    stem = column[np.concatenate(rows)]
     per_doc = np.array(list(map(len, docs)))
     first = np.cumsum(per_doc) - per_doc
 

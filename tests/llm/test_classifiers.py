@@ -68,7 +68,7 @@ def test_urls(spark):
     cases = {
         "http://a.net/x": ("a.net", "/x", "net/", "block"), "https://WWW.Example.NET/en/1?q#f": ("www.example.net", "/en/1", "example.net/en/", "allow"),
         "http://b.example.com/de/": ("b.example.com", "/de/", "example.com/de/", "block"), "x://org/fr/1": ("org", "/fr/1", "org/fr/", "allow"),
-        "http://theatrenet/x": ("theatrenet", "/x", None, "allow"), "http://a.net": ("a.net", "", None, "allow"), None: ("", "", None, "allow"),
+        "http://theatrenet/x": ("theatrenet", "/x", None, "allow"), "http://weather.net": ("weather.net", "", None, "allow"), None: ("", "", None, "allow"),
         "no scheme": ("", "", None, "allow"), "http://free-bets.example.com/en/1": ("free-bets.example.com", "/en/1", None, "block"),
     }
     pages = spark.createDataFrame([(u, "x") for u in cases], "url string, host string")
