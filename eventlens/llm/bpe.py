@@ -28,9 +28,9 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Pieces wider than the last bucket are merged one by one with a heap.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128)
 #: Characters encoded and ids decoded at a time, and distinct chunks remembered between batches.
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 SLICE_IDS = 200_000
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 150_000
 #: A space belongs to the word behind it, so a text can be cut before each space unless more white space or the end follows.
 WORD = re.compile(r" ?[^ ]+")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
