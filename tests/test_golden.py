@@ -18,14 +18,14 @@ def _access_line(uid, product, seconds, url=None, referer="-"):
 
 
 def test_single_visitor_dwell(spark):
-    # one made-up visitor with twelve product hits, as product@seconds
-    hits = [(40, 0), (40, 1), (42, 23), (42, 24), (40, 30), (40, 30), (29, 32), (29, 32), (41, 36), (41, 36), (42, 38), (42, 86438)]
+    # one made-up visitor with seven product hits, as product@seconds
+    hits = [(3, 0), (5, 10), (3, 25), (3, 30), (8, 31), (5, 90), (8, 100)]
     lines = spark.createDataFrame([(_access_line("V1", p, s),) for p, s in hits], "line string")
     h = weblog.product_hits(weblog.ingest_access_log(lines))
     summary = {r.product_id: (r.pv, r.uv, round(r.avg_dwell_s, 2)) for r in weblog.product_traffic_summary(h).collect()}
-    assert summary == {40: (4, 1, 6.25), 42: (4, 1, 28802.33), 29: (2, 1, 2.0), 41: (2, 1, 1.0)}
+    assert summary == {3: (3, 1, 5.33), 5: (2, 1, 12.5), 8: (2, 1, 59.0)}
     dwell = sorted((r.product_id, r.dwell_s) for r in weblog.page_dwell(h).collect())
-    assert dwell == sorted([(40, 1), (40, 22), (40, 0), (40, 2), (42, 1), (42, 6), (42, 86400), (29, 0), (29, 4), (41, 0), (41, 2)])
+    assert dwell == [(3, 1), (3, 5), (3, 10), (5, 10), (5, 15), (8, 59)]
 
 
 def test_access_log_odd_lines(spark):

@@ -17,18 +17,18 @@ def test_inner_and_outer_joins(spark):
     left = spark.createDataFrame([(k, f"l{k}") for k in "abcdef"], "k string, lv string")
     right = spark.createDataFrame([(k, f"r{k}") for k in "abcg"], "k string, rv string")
     assert sorted(r.k for r in relational.join_inner(left, right, "k").collect()) == ["a", "b", "c"]
-    l2 = spark.createDataFrame([(1, "zs"), (2, "ls"), (3, "ww")], "id int, name string")
-    r2 = spark.createDataFrame([(1, "bj"), (2, "sh"), (4, "gz")], "id int, city string")
-    lj = {r.id: r.city for r in relational.join_left(l2, r2, "id", fill={"city": "无"}).collect()}
-    assert lj == {1: "bj", 2: "sh", 3: "无"}
-    rj = {r.id: r.name for r in relational.join_right(l2, r2, "id", fill={"name": "Null"}).collect()}
-    assert rj == {1: "zs", 2: "ls", 4: "Null"}
+    l2 = spark.createDataFrame([(10, "mila"), (20, "otto"), (30, "pia")], "id int, name string")
+    r2 = spark.createDataFrame([(20, "delft"), (30, "gent"), (50, "metz")], "id int, city string")
+    lj = {r.id: r.city for r in relational.join_left(l2, r2, "id", fill={"city": "none"}).collect()}
+    assert lj == {10: "none", 20: "delft", 30: "gent"}
+    rj = {r.id: r.name for r in relational.join_right(l2, r2, "id", fill={"name": "unknown"}).collect()}
+    assert rj == {20: "otto", 30: "pia", 50: "unknown"}
     fj = relational.join_full(l2, r2, "id").collect()
-    assert sorted(r.id for r in fj) == [1, 2, 3, 4]
+    assert sorted(r.id for r in fj) == [10, 20, 30, 50]
     assert len(relational.join_cross(l2.limit(2), r2.limit(2)).collect()) == 4
-    assert sorted(r.id for r in relational.join_anti(l2, r2, "id").collect()) == [3]
-    lk = {r.id: r.city for r in relational.join_lookup(l2, r2, "id", max_rows=10).collect()}
-    assert lk == {1: "bj", 2: "sh", 3: None}
+    assert sorted(r.id for r in relational.join_anti(l2, r2, "id").collect()) == [10]
+    lk = {r.id: r.city for r in relational.join_lookup(l2, r2, "id").collect()}
+    assert lk == {10: None, 20: "delft", 30: "gent"}
 
 
 def test_distinct_and_aggregates(spark):
@@ -49,13 +49,13 @@ def test_distinct_and_aggregates(spark):
 
 
 def test_first_and_top(spark):
-    rows = spark.createDataFrame([(2, "zs"), (4, "ls"), (3, "ww"), (1, "xw"), (1, "aw"), (1, "mw")], "id int, name string")
+    rows = spark.createDataFrame([(7, "fig"), (5, "kiwi"), (7, "date"), (9, "lime"), (7, "plum"), (5, "pear")], "id int, name string")
     top2 = ordering.top_n_per_group(rows, ["id"], [F.col("name").asc()], 2)
-    assert sorted((r.id, r.name) for r in top2.collect()) == [(1, "aw"), (1, "mw"), (2, "zs"), (3, "ww"), (4, "ls")]
+    assert sorted((r.id, r.name) for r in top2.collect()) == [(5, "kiwi"), (5, "pear"), (7, "date"), (7, "fig"), (9, "lime")]
     k3 = ordering.top_k(rows, [F.col("id").asc(), F.col("name").desc()], 3)
-    assert [(r.id, r.name) for r in k3.orderBy("rank").collect()] == [(1, "xw"), (1, "mw"), (1, "aw")]
+    assert [(r.id, r.name) for r in k3.orderBy("rank").collect()] == [(5, "pear"), (5, "kiwi"), (7, "plum")]
     sorted_rows = ordering.sort_rows(rows, [F.col("id").desc(), F.col("name")]).collect()
-    assert [r.id for r in sorted_rows] == [4, 3, 2, 1, 1, 1]
+    assert [r.id for r in sorted_rows] == [9, 7, 7, 7, 5, 5]
 
 
 def test_java_style_split(spark):
@@ -251,3 +251,19 @@ def test_versions_never_delete(spark, scratch):
     assert [r.x for r in read_latest(spark, root).collect()] == [3]
     assert [r.x for r in read_before(spark, root, 1).collect()] == [1]
     assert sorted((r.version, r.x) for r in read_all_versions(spark, root).collect()) == [(0, 1), (1, 3)]
+
+
+def test_kafka_range_options():
+    from eventlens.sources.topics import range_options
+
+    options = range_options([("a", 0, 5, 9), ("a", 1, 0, 2), ("b", 0, 1, 1)])
+    assert options == {
+        "assign": '{"a": [0, 1], "b": [0]}',
+        "startingOffsets": '{"a": {"0": 5, "1": 0}, "b": {"0": 1}}',
+        "endingOffsets": '{"a": {"0": 9, "1": 2}, "b": {"0": 1}}',
+    }
+
+
+def test_tokenizing_a_long_run_of_delimiters(spark):
+    df = spark.createDataFrame([("龙" * 200_000 + "a",), ("x" + "龙" * 200_000,)], "s string")
+    assert [r.t for r in df.select(tokens(F.col("s"), "nonword").alias("t")).collect()] == [["", "a"], ["x"]]
