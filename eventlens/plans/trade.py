@@ -17,6 +17,7 @@ from eventlens.operators.ordering import first_n_per_group, top_k, top_n_per_gro
 from eventlens.operators.windows import running_total, time_bucket
 from eventlens.plans.common import read, whole_number
 from eventlens.sinks.stores import sink_topic, sink_versioned_upsert
+from eventlens.sinks.versions import read_before, write_version
 
 USER_TOPIC = "trade_user"
 PRODUCT_TOPIC = "trade_product"
@@ -224,18 +225,38 @@ def publish_metrics(total: DataFrame, by_product: DataFrame, by_city: DataFrame,
     return out
 
 
-def store_and_publish_metrics(feed: DataFrame, store_root: str, topic_root: str, version: int | None = None) -> None:
-    """Upsert metric cells into the versioned wide-row store and publish payloads to the metrics topic.
+def metric_cells(feed: DataFrame) -> DataFrame:
+    """``metric, dt, label, place, cell, value``: the one value of each feed row as text.
 
-    Values are absolute (totals, not increments), so writing the same feed
-    again leaves the store unchanged.
+    ``place`` tells apart rows that agree in metric, time and label, such as two products of one name.
     """
-    keyed = feed.withColumn(
-        "row_key", F.concat_ws("|", "metric", F.coalesce(F.date_format("dt", TIME), F.lit("")), F.coalesce("label", F.lit("")))
-    ).withColumn("version", F.coalesce(F.unix_millis("dt"), F.lit(0)))
-    sink_versioned_upsert(keyed.select("row_key", "version", "amount", "user_cnt", "payload"), store_root, "row_key", "version",
-                          write_version=version)
-    sink_topic(keyed, topic_root, "trade_metrics", value="payload", key="row_key")
+    same = Window.partitionBy("metric", "dt", "label").orderBy("amount", "user_cnt")
+    value = F.coalesce(F.col("amount").cast(MONEY).cast("string"), F.col("user_cnt").cast("string"))
+    cell = F.when(F.col("metric").isin("TotalPrice", "PriceByPrd"), "price").otherwise("userCnt")
+    placed = feed.select("metric", "dt", "label", F.row_number().over(same).alias("place"), cell.alias("cell"), value.alias("value"))
+    return placed.where(F.col("value").isNotNull())
+
+
+def store_and_publish_metrics(feed: DataFrame, store_root: str, topic_root: str, version: int) -> None:
+    """Bring the metric store up to the feed and publish the payloads to the metrics topic.
+
+    ``version`` is the number of the batch. A cell takes it when its value
+    changes, be it up or down, and keeps its old version otherwise; cells that
+    the feed no longer has go. Both writes build on the state before
+    ``version``, so a repeated batch changes nothing.
+    """
+    keys = ["metric", "dt", "label", "place", "cell"]
+    cells, before = metric_cells(feed), read_before(feed.sparkSession, store_root, version)
+    if before is None:
+        stored = cells.withColumn("version", F.lit(version).cast("bigint"))
+    else:
+        old = before.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("value").alias("_value"), F.col("version").alias("_version"))
+        match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        kept = F.when(F.col("value") == F.col("_value"), F.col("_version")).otherwise(F.lit(version))
+        stored = cells.join(old, match, "left").select(*keys, "value", kept.cast("bigint").alias("version"))
+    write_version(stored, store_root, version)
+    keyed = feed.withColumn("row_key", F.concat_ws("|", "metric", F.date_format("dt", TIME), "label"))
+    sink_topic(keyed, topic_root, "trade_metrics", value="payload", key="row_key", version=version)
 
 
 METRIC_TABLES = {

@@ -86,8 +86,7 @@ def stream_health_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
         summary = applog.app_error_summary(applog.ingest_app_log(stream_table(spark, source, LINE_SCHEMA)))
         finish(start(summary, scratch_path(spark, "health-summary"), output_mode="complete", name="app_error_summary",
                      sink_format="noop"))
-        deadline = time.monotonic() + 30
-        while time.monotonic() < deadline and sum(1 for e in recorder.events if e[2] == "terminated") < 2:
+        while sum(1 for e in recorder.events if e[2] == "terminated") < 2:  # events arrive after the queries end
             time.sleep(0.1)
     finally:
         spark.streams.removeListener(recorder)

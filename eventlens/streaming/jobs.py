@@ -9,7 +9,7 @@ where the previous one stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,8 @@ from eventlens.sinks.versions import write_version
 from eventlens.streaming.runner import (
     batch_partition_writer,
     finish,
+    latest_table,
+    read_batches,
     start,
     upsert_writer,
     version_before,
@@ -69,26 +71,35 @@ def cheat_burst_alerts_stream(spark, source, store_root, checkpoint, max_files=N
 
 def read_alerts(spark: SparkSession, store_root: str) -> DataFrame:
     """Current alerts from the key-value store written by :func:`cheat_burst_alerts_stream`."""
-    from eventlens.streaming.runner import latest_table
-
     kv = latest_table(spark, store_root)
     schema = "account string, window_start timestamp, window_end timestamp, n long, mean_gap_ms long, alert boolean"
     rows = kv.select(F.from_json("value", schema).alias("a")).select("a.*")
     return rows.where("alert").drop("alert")
 
 
-def account_session_counts_stream(spark, source, out_path, checkpoint, lateness="1 hour", max_files=None):
-    """Final per-account session counts (20 s expiry renewed by each event), appended once closed.
+def account_session_counts_stream(spark, source, out_root, checkpoint, max_files=None) -> StreamingQuery:
+    """The activity spans of each batch, one version per batch; read sessions with :func:`read_session_counts`."""
+    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files)))
 
-    Sessions close when the watermark (the newest event time minus
-    ``lateness``) passes their end; events later than that are dropped.
-    """
-    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files))).withWatermark("ts", lateness)
-    sessions = rows.groupBy("account", F.session_window("ts", f"{items.SESSION_GAP_SECONDS} seconds").alias("s")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
-        F.max(F.struct("ts", "seq", "code", "item")).alias("latest"),
-    )
-    return finish(start(sessions.drop("s"), checkpoint, output_mode="append", sink_format="parquet", path=out_path))
+    def spans(batch: DataFrame, _: int) -> DataFrame:
+        return batch.groupBy("account", F.session_window("ts", f"{items.SESSION_GAP_SECONDS} seconds").alias("s")).agg(
+            F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("events"),
+            F.max(F.struct("ts", "seq", "code", "item")).alias("latest"),
+        ).drop("s")
+
+    return finish(start(rows, checkpoint, batch_partition_writer(out_root, spans), output_mode="append"))
+
+
+def read_session_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Sessions over all batches so far: spans at most 20 s apart are one, in whatever order their events came."""
+    by_start = Window.partitionBy("account").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = reach.isNull() | (F.col("session_start") > reach + F.make_dt_interval(secs=F.lit(items.SESSION_GAP_SECONDS)))
+    spans = read_batches(spark, out_root).withColumn("_fresh", fresh.cast("int"))
+    return spans.withColumn("_session", F.sum("_fresh").over(by_start)).groupBy("account", "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("events").alias("events"), F.max("latest").alias("latest"),
+    ).drop("_session")
 
 
 def unregistered_accounts_stream(spark, source, seen_root, out_root, checkpoint, max_files=None) -> StreamingQuery:
@@ -222,71 +233,25 @@ def trade_turnover_stream(spark, topic_source, buckets_root, checkpoint, max_fil
 
 def read_cumulative_turnover(spark: SparkSession, buckets_root: str) -> DataFrame:
     """Cumulative turnover at the end of each hour from the upserted hourly sums."""
-    from pyspark.sql import Window
-
-    from eventlens.streaming.runner import latest_table
-
     buckets = latest_table(spark, buckets_root)
     running = F.sum("bucket_price").over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0))
     return buckets.select("dt", running.cast(trade.MONEY).alias("price"))
 
 
-def account_threshold_counts_stream(spark, source, state_root, out_root, checkpoint, keep_at=3,
-                                    lateness_days=1, max_files=None) -> StreamingQuery:
-    """Daily evicting counters fed by a stream, with days closed in order.
+def account_threshold_counts_stream(spark, source, counts_root, checkpoint, max_files=None) -> StreamingQuery:
+    """Rows per account and day, upserted as they arrive, however late.
 
-    A day closes once rows more than ``lateness_days`` days newer have been
-    seen; rows of open days wait in a pending table. Closing replays the
-    closed days for every account in one fold (see
-    :func:`eventlens.plans.items.threshold_counts`), starting from the stored
-    totals. Totals, pending rows and the closed-through day are versions
-    named after the batch id and built from the versions before it, so a
-    replayed batch gives the same rows. Rows of an already closed day are
-    too late and are left out.
+    These daily counts are all that the evicting counters depend on; read
+    the counters with :func:`read_threshold_counts`.
     """
-    import datetime as dt
-
-    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files))).select(
-        "account", F.to_date("ts").alias("day")
-    )
+    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files)))
+    daily = rows.groupBy("account", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("c"))
+    return finish(start(daily, checkpoint, upsert_writer(counts_root, ["account", "day"])))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        totals = version_before(s, f"{state_root}/totals", batch_id)
-        pending = version_before(s, f"{state_root}/pending", batch_id)
-        cursor_df = version_before(s, f"{state_root}/cursor", batch_id)
-        closed_through = cursor_df.first()["day"] if cursor_df is not None else None
-        counts = batch.groupBy("account", "day").agg(F.count(F.lit(1)).alias("c"))
-        if pending is not None:
-            counts = counts.unionByName(pending).groupBy("account", "day").agg(F.sum("c").alias("c"))
-        if closed_through is not None:
-            counts = counts.where(F.col("day") > F.lit(closed_through))
-        counts = counts.cache()
-        bounds = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-        first = closed_through + dt.timedelta(days=1) if closed_through is not None else bounds["lo"]
-        close_until = bounds["hi"] - dt.timedelta(days=1 + lateness_days) if bounds["hi"] is not None else None
-        empty_totals = s.createDataFrame([], "account string, total long")
-        if close_until is not None and first is not None and close_until >= first:
-            out = items.threshold_counts(
-                counts.where(F.col("day") <= F.lit(close_until)), "account", keep_at,
-                initial=totals if totals is not None else empty_totals, first_day=first, last_day=close_until,
-            ).cache()
-            write_version(out, out_root, batch_id)
-            new_totals = out.where(F.col("day") == F.lit(close_until)).select("account", "total")
-            new_cursor = close_until
-        else:
-            out = None
-            new_totals = totals if totals is not None else empty_totals
-            new_cursor = closed_through
-        write_version(new_totals, f"{state_root}/totals", batch_id)
-        keep = counts if new_cursor is None else counts.where(F.col("day") > F.lit(new_cursor))
-        write_version(keep, f"{state_root}/pending", batch_id)
-        write_version(s.createDataFrame([(new_cursor,)], "day date"), f"{state_root}/cursor", batch_id)
-        counts.unpersist()
-        if out is not None:
-            out.unpersist()
 
-    return finish(start(rows, checkpoint, write, output_mode="append"))
+def read_threshold_counts(spark: SparkSession, counts_root: str, keep_at: int = 3) -> DataFrame:
+    """The evicting counters of every day so far, replayed from the stored daily counts."""
+    return items.threshold_counts(latest_table(spark, counts_root), "account", keep_at)
 
 
 def binlog_row_images_stream(spark, source, out_root, checkpoint, max_files=None) -> StreamingQuery:

@@ -41,12 +41,9 @@ def start(
     return writer.start(path) if path else writer.start()
 
 
-def finish(query: StreamingQuery, timeout_seconds: int = 600) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to end; stop it and fail if it does not in time."""
-    done = query.awaitTermination(timeout_seconds)
-    if not done:
-        query.stop()
-        raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_seconds}s")
+def finish(query: StreamingQuery) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to end, however long it takes; a failed query raises its error."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.plans import trade
-from eventlens.session import pin_utc
+from eventlens.session import pin_utc, scratch_path
+from eventlens.sources.files import table_path
 from eventlens.sources.topics import stream_topic
 from eventlens.sinks.versions import write_version
 from eventlens.streaming.runner import finish, latest_table, start, version_before
@@ -105,20 +106,16 @@ def feed_from_state(state: dict[str, DataFrame]) -> DataFrame:
 
 def trade_metric_feed_stream(
     spark: SparkSession, topic_source: str, state_root: str, store_root: str, topic_root: str, checkpoint: str,
-    max_files: int | None = None, redelivery_window: str = "2 hours",
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Run the live monitor over the four change topics until the available input is consumed.
 
-    Re-delivered inserts are dropped within ``redelivery_window`` of topic
-    time, which bounds the de-duplication state.
+    Re-delivered inserts are dropped however late they come, and no late order
+    is lost: the row ids seen so far stay in the stream's state.
     """
     pin_utc(spark)
     records = stream_topic(spark, topic_source, TOPICS, max_per_trigger=max_files)
-    parsed = (
-        trade.landed_changes(records.withWatermark("timestamp", redelivery_window))
-        .withColumn("_key", _dedup_key())
-        .dropDuplicatesWithinWatermark(["_key"])
-    )
+    parsed = trade.landed_changes(records).withColumn("_key", _dedup_key()).dropDuplicates(["_key"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         state = fold_batch(batch.drop("_key"), batch_id, state_root)
@@ -132,3 +129,10 @@ def trade_metric_feed_stream(
 
 def read_feed(spark: SparkSession, state_root: str) -> DataFrame:
     return latest_table(spark, f"{state_root}/feed")
+
+
+def trade_metric_store_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the monitor over all landed changes and read its metric store back, one row per cell."""
+    state, store, topic, checkpoint = (scratch_path(spark, f"monitor-{part}") for part in ("state", "store", "topic", "checkpoint"))
+    trade_metric_feed_stream(spark, table_path(base_dir, "trade_topic"), state, store, topic, checkpoint)
+    return latest_table(spark, store).select("metric", "dt", "label", "cell", "value", "version")

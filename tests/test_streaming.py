@@ -66,22 +66,20 @@ def test_cheat_alerts_stream(spark, sf001, scratch):
 def test_session_counts_stream(spark, sf001, scratch):
     files, inbox = _staged(sf001, scratch, "item_events")
     stage(files, inbox, 3)
-    # made-up sentinel far in the future so the watermark closes every real session
-    sentinel = os.path.join(scratch, "sentinel")
-    line = "1\ts01\t10.0.0.1\t4\t1\tch0\tios\tsentinel\t\t1\t0\tmap_0\t2027-01-01 00:00:00"
-    spark.createDataFrame([(line,)], "line string").coalesce(1).write.parquet(sentinel)
-    for f in os.listdir(sentinel):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(sentinel, f), os.path.join(inbox, "zz-" + f))
+    # made-up late row: days older than what came before it
+    late = os.path.join(scratch, "late")
+    line = "1\ts01\t10.0.0.1\t4\t1\tch0\tios\tlatecomer\t\t1\t0\tmap_0\t2026-02-20 00:00:00"
+    spark.createDataFrame([(line,)], "line string").coalesce(1).write.parquet(late)
     out, ck = os.path.join(scratch, "sessions"), os.path.join(scratch, "ck")
-    jobs.account_session_counts_stream(spark, inbox, out, ck, lateness="1 hour", max_files=1)
-    jobs.account_session_counts_stream(spark, inbox, out, ck, lateness="1 hour", max_files=1)
-    got = spark.read.parquet(out).select("account", "session_start", "session_end", "events")
-    want = items.account_session_counts(items.ingest_item_events(scan_lines(spark, sf001, "item_events")))
-    # rows later than the watermark allowed are dropped by design; every session that closed must match
-    got_rows, want_rows = set(spark_rows(got)), set(spark_rows(want))
-    assert got_rows <= want_rows
-    assert len(got_rows) >= 0.9 * len(want_rows)
+    jobs.account_session_counts_stream(spark, inbox, out, ck, max_files=1)
+    for f in os.listdir(late):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(late, f), os.path.join(inbox, "zz-" + f))
+    jobs.account_session_counts_stream(spark, inbox, out, ck, max_files=1)
+    got = jobs.read_session_counts(spark, out).select("account", "session_start", "session_end", "events")
+    lines = scan_lines(spark, sf001, "item_events").unionByName(spark.createDataFrame([(line,)], "line string"))
+    want = items.account_session_counts(items.ingest_item_events(lines))
+    assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
 
 def test_unregistered_accounts_once(spark, sf001, scratch):
@@ -172,32 +170,37 @@ def test_trade_monitor_stream_equals_batch(spark, sf001, scratch):
     got = trade_monitor.read_feed(spark, state)
     want = trade.trade_metric_feed_job(spark, sf001)
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
-    from eventlens.sinks.stores import read_versioned_rows
-
-    cells = read_versioned_rows(spark, store, ["payload"])
-    assert cells.count() == want.select("metric", "dt", "label").distinct().count()
+    cells = latest_table(spark, store)
+    assert spark_rows(cells.drop("version")) == spark_rows(trade.metric_cells(want))
+    records = latest_table(spark, topic).count()
+    trade.store_and_publish_metrics(want, store, topic, version=max(r.version for r in cells.collect()) + 1)
+    assert spark_rows(latest_table(spark, store)) == spark_rows(cells)
+    assert latest_table(spark, topic).count() == records + want.count()
+
+
+def test_metric_store_takes_smaller_values_and_ignores_replays(spark, scratch):
+    # made-up feed rows; 10 then 9 would stay 10 or turn back if versions came from values or times
+    schema = "metric string, dt timestamp, label string, amount decimal(18,2), user_cnt long, payload string"
+    store, topic = os.path.join(scratch, "store"), os.path.join(scratch, "topic")
+    first = spark.createDataFrame([("RegisterUserCnt", None, "x", None, 9, "a"), ("RegisterUserCnt", None, "gone", None, 1, "b")], schema)
+    second = spark.createDataFrame([("RegisterUserCnt", None, "x", None, 10, "c")], schema)
+    third = spark.createDataFrame([("RegisterUserCnt", None, "x", None, 9, "d")], schema)
+    for batch, feed in enumerate([first, second, second, third]):
+        trade.store_and_publish_metrics(feed, store, topic, version=batch)
+        trade.store_and_publish_metrics(feed, store, topic, version=batch)
+    assert [(r.label, r.value, r.version) for r in latest_table(spark, store).collect()] == [("x", "9", 3)]
+    assert latest_table(spark, topic).count() == 5
 
 
 def test_threshold_counts_stream_equals_batch(spark, sf001, scratch):
     files, inbox = _staged(sf001, scratch, "item_events", parts=4)
-    parsed = items.ingest_item_events(scan_lines(spark, sf001, "item_events"))
-    last = items.good(parsed).agg(F.max(F.to_date("ts"))).first()[0]
-    # made-up sentinel two days after the last real day, so every real day closes
-    sentinel_day = (last + __import__("datetime").timedelta(days=2)).strftime("%Y-%m-%d")
-    line = f"1\ts01\t10.0.0.1\t4\t1\tch0\tios\tsentinel\t\t1\t0\tmap_0\t{sentinel_day} 00:00:00"
-    extra = os.path.join(scratch, "extra")
-    spark.createDataFrame([(line,)], "line string").coalesce(1).write.parquet(extra)
     stage(files, inbox, 2)
-    state, out, ck = (os.path.join(scratch, x) for x in ("state", "out", "ck"))
-    jobs.account_threshold_counts_stream(spark, inbox, state, out, ck, max_files=1)
+    counts, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    jobs.account_threshold_counts_stream(spark, inbox, counts, ck, max_files=1)
     stage(files, inbox, 4)
-    for f in os.listdir(extra):
-        if f.endswith(".parquet"):
-            os.link(os.path.join(extra, f), os.path.join(inbox, "zz-" + f))
-    jobs.account_threshold_counts_stream(spark, inbox, state, out, ck, max_files=1)
-    got = read_batches(spark, out).select("day", "account", "total")
-    want = items.account_threshold_counts(parsed)
-    assert spark_rows(got) == spark_rows(want)
+    jobs.account_threshold_counts_stream(spark, inbox, counts, ck, max_files=1)
+    want = items.account_threshold_counts(items.ingest_item_events(scan_lines(spark, sf001, "item_events")))
+    assert spark_rows(jobs.read_threshold_counts(spark, counts).select(*want.columns)) == spark_rows(want)
 
 
 def test_binlog_and_connect_streams(spark, sf001, scratch):
