@@ -16,6 +16,7 @@ from eventlens.sinks.files import sink_table
 
 FEATURES = ["user_avg_day_gap", "user_ord_cnt", "user_prod_dist_cnt", "user_avg_ord_prods",
             "prod_cnt", "prod_sum_rod", "prod_rod_rate"]
+SALTS = 32
 
 
 def prior_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -66,9 +67,16 @@ def user_features(orders: DataFrame, priors: DataFrame) -> DataFrame:
 
 
 def feature_table(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Product and user features joined onto every prior order line (pairs repeat)."""
+    """Product and user features joined onto every prior order line (pairs repeat).
+
+    A product can be on a large share of all lines. They are spread by their
+    order over ``SALTS`` parts, each of which meets its own copy of the
+    product's features.
+    """
     priors = prior_lines(orders, lines)
-    joined = priors.select("user_id", "product_id").join(product_features(priors), "product_id").join(
+    salted = priors.select("user_id", "product_id", F.pmod(F.xxhash64("order_id"), F.lit(SALTS)).alias("_salt"))
+    copies = product_features(priors).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    joined = salted.join(copies, ["product_id", "_salt"]).join(
         user_features(orders, priors), "user_id"
     )
     return joined.select(

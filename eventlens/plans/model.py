@@ -11,7 +11,6 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,27 +65,31 @@ def train_repurchase_model(
         model.write().save(model_path)
     terms = list(zip(FEATURES, model.coefficients.toArray().tolist())) + [("intercept", float(model.intercept))]
     result = TrainingResult(model, terms, list(model.summary.objectiveHistory))
-    scored = score_examples(model, train).withColumn("part", F.lit("train"))
+    score = probability(terms).alias("score")
+    scored = train.select("label", score, F.lit("train").alias("part"))
     if test is not None:
-        scored = scored.unionByName(score_examples(model, test).withColumn("part", F.lit("test")))
+        scored = scored.unionByName(test.select("label", score, F.lit("test").alias("part")))
     aucs = {r["part"]: r["auc"] for r in area_under_roc(scored, "score", "label", group="part").collect()}
     result.train_auc, result.test_auc = aucs.get("train"), aucs.get("test")
     return result
 
 
-def score_examples(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
-    """Examples with ``score``, the model's probability of label 1."""
-    scored = model.transform(assemble_features(df))
-    return scored.select("label", vector_to_array("probability")[1].alias("score"))
-
-
-def mean_log_loss(df: DataFrame, terms: list[tuple[str, float]]) -> float:
-    """Mean logistic loss of the given terms (feature coefficients and intercept) over ``df``."""
+def log_odds(terms: list[tuple[str, float]]) -> Column:
+    """The model's log-odds of label 1: intercept plus coefficient times feature, missing values counting as 0."""
     coef = dict(terms)
     margin: Column = F.lit(coef["intercept"])
     for c in FEATURES:
         margin = margin + F.lit(coef[c]) * F.coalesce(F.col(c).cast("double"), F.lit(0.0))
-    y = F.col("label").cast("double")
+    return margin
+
+
+def probability(terms: list[tuple[str, float]]) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds(terms)))
+
+
+def mean_log_loss(df: DataFrame, terms: list[tuple[str, float]]) -> float:
+    """Mean logistic loss of the given terms (feature coefficients and intercept) over ``df``."""
+    margin, y = log_odds(terms), F.col("label").cast("double")
     loss = F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - y * margin
     return df.agg(F.avg(loss)).first()[0]
 
@@ -136,20 +139,45 @@ def _examples(spark, base_dir):
     return label_examples(feature_table(orders, lines), orders, lines)
 
 
-def repurchase_model_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit on a 70/30 pair split and return one row per term.
+def _trained(spark: SparkSession, base_dir: str) -> TrainingResult:
+    """Fit on a 70/30 pair split, and save the model and its report below the shared checkpoint folder.
 
-    The fitted model is saved below the shared checkpoint folder. The
-    labelled examples are written once to the shared checkpoint folder
-    before fitting: the fit passes over them once per iteration and scoring
-    reads them twice more, and a lost executor then re-reads them instead of
-    recomputing the feature joins.
+    The labelled examples are written there once before fitting: the fit
+    passes over them once per iteration and scoring reads them twice more,
+    and a lost executor then re-reads them instead of recomputing the joins.
     """
     checkpoint_root(spark)
-    examples = _examples(spark, base_dir).checkpoint(eager=True)
-    train, test = pair_split(examples)
-    result = train_repurchase_model(train, test, model_path=scratch_path(spark, "repurchase-model"))
-    return spark.createDataFrame(result.terms, "term string, coefficient double")
+    train, test = pair_split(_examples(spark, base_dir).checkpoint(eager=True))
+    path = scratch_path(spark, "repurchase-model")
+    result = train_repurchase_model(train, test, model_path=f"{path}/model")
+    model_report(spark, result).write.parquet(f"{path}/report")
+    return result
+
+
+def model_report(spark: SparkSession, result: TrainingResult) -> DataFrame:
+    """``measure, iteration, value``: the loss after each iteration, and the areas under the ROC curve."""
+    rows = [("loss", i, float(loss)) for i, loss in enumerate(result.loss_history)]
+    rows += [("auc_train", None, result.train_auc), ("auc_test", None, result.test_auc)]
+    return spark.createDataFrame(rows, "measure string, iteration int, value double")
+
+
+def repurchase_model_training_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per term of the fitted model."""
+    return spark.createDataFrame(_trained(spark, base_dir).terms, "term string, coefficient double")
+
+
+def repurchase_model_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the repurchase model learned."""
+    return model_report(spark, _trained(spark, base_dir))
+
+
+def repurchase_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every user with an order still to come, how likely each product bought before is to be in it."""
+    terms = _trained(spark, base_dir).terms
+    orders, lines = _tables(spark, base_dir)
+    waiting = orders.where(F.col("eval_set") == "test").select("user_id").distinct()
+    pairs = feature_table(orders, lines).select("user_id", "product_id", *FEATURES).join(waiting, "user_id", "left_semi")
+    return pairs.select("user_id", "product_id", probability(terms).alias("probability")).distinct()
 
 
 def repurchase_roc_curve_job(spark, base_dir):

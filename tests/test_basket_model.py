@@ -54,3 +54,19 @@ def test_grouped_auc_matches_separate(spark, sf001):
         alone = model.area_under_roc(scored.where(F.col("part") == part), "prod_rod_rate", "label").first()
         assert grouped[part][0] == alone.examples
         assert abs(grouped[part][1] - alone.auc) < 1e-12
+
+
+def test_report_and_predictions(spark, sf001):
+    from eventlens.plans import model
+    from eventlens.plans.common import read
+
+    report = model.repurchase_model_report_job(spark, sf001).collect()
+    losses = [r.value for r in report if r.measure == "loss"]
+    assert [r.iteration for r in report if r.measure == "loss"] == list(range(len(losses))) and 2 <= len(losses) <= 11
+    assert losses == sorted(losses, reverse=True)
+    assert all(0.5 <= r.value <= 1 for r in report if r.measure != "loss")
+    predicted = model.repurchase_predictions_job(spark, sf001).cache()
+    waiting = read(spark, sf001, "basket_orders").where("eval_set = 'test'").select("user_id")
+    expected = basket.repurchase_feature_table_job(spark, sf001).join(waiting, "user_id", "left_semi").select("user_id", "product_id").distinct()
+    assert predicted.count() == expected.count() == predicted.join(expected, ["user_id", "product_id"]).count() > 0
+    assert predicted.where("probability <= 0 OR probability >= 1").count() == 0
