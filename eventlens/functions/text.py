@@ -29,16 +29,14 @@ def split_keep_leading(text: Column, pattern: str) -> Column:
     rule of line-based word counters, and differs from ``split``, which keeps
     trailing empties.
     """
-    # one flat repetition of the delimiter (no nested quantifiers) anchored at the very end (\\z, not $,
-    # which would also match before a final line break)
-    unit = pattern[:-1] if pattern.endswith("+") else pattern
-    trailing = f"(?:{unit})+\\z"
-    stripped = F.regexp_replace(text, trailing, "")
+    parts = F.split(text, pattern, -1)
+    # cut empty tokens off the end of the array: a pattern for them would try every run of delimiters
+    kept = F.array_position(F.transform(F.reverse(parts), lambda t: t != ""), True)
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
+        .when(kept == 0, F.array().cast("array<string>"))
+        .otherwise(F.slice(parts, F.lit(1), F.size(parts) - kept.cast("int") + 1))
     )
 
 

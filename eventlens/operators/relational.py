@@ -96,17 +96,12 @@ def join_cross(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.crossJoin(right)
 
 
-def join_lookup(df: DataFrame, dimension: DataFrame, on: Sequence[str] | str, max_rows: int | None = None) -> DataFrame:
+def join_lookup(df: DataFrame, dimension: DataFrame, on: Sequence[str] | str) -> DataFrame:
     """Enrich from a dimension with one row per key; a miss gives nulls.
 
-    With ``max_rows`` the dimension is counted first and broadcast only when it
-    is within that bound; otherwise the join is left to adaptive execution,
-    which broadcasts from measured sizes.
+    Adaptive execution broadcasts the dimension if its measured size allows.
     """
-    side = dimension
-    if max_rows is not None and dimension.count() <= max_rows:
-        side = F.broadcast(dimension)
-    return df.join(side, on, "left")
+    return df.join(dimension, on, "left")
 
 
 def join_anti(current: DataFrame, seen: DataFrame, on: Sequence[str] | str) -> DataFrame:
@@ -117,12 +112,15 @@ def join_anti(current: DataFrame, seen: DataFrame, on: Sequence[str] | str) -> D
 def attach_side_file(df: DataFrame, spark: SparkSession, path: str, out: str = "side_lines") -> DataFrame:
     """Attach all lines of a small shared text file, as one array, to every row.
 
-    The file is read whole as one row and broadcast, so each worker receives it
-    once, like a distributed cache file.
+    The text is gathered into one row and broadcast, so each worker receives it
+    once, like a distributed cache file. A folder counts as its files in the
+    order of their names. Spark refuses to broadcast more than 8 GB.
     """
-    side = spark.read.text(path, wholetext=True).select(
-        F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias(out)
-    ).limit(1)
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file"), F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("file", "lines")))
+    side = files.agg(F.flatten(F.transform(in_order, lambda f: f["lines"])).alias(out))
     return df.crossJoin(F.broadcast(side))
 
 

@@ -46,7 +46,9 @@ def _images(entries: DataFrame) -> DataFrame:
 
 def cells(cols) -> "F.Column":
     """``name -> value`` map of an image's columns; a repeated name keeps its last value."""
-    return F.map_from_entries(F.transform(cols, lambda c: F.struct(c["name"], c["value"])))
+    names = F.transform(cols, lambda c: c["name"])
+    last = F.filter(cols, lambda c, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), c["name"]))
+    return F.map_from_entries(F.transform(last, lambda c: F.struct(c["name"], c["value"])))
 
 
 def cdc_row_images(entries: DataFrame) -> DataFrame:

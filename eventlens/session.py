@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,15 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
     On a cluster this is ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in a local run, a fresh folder is
-    made and registered so later calls agree.
+    directory). Only when neither is set, a new folder below the warehouse,
+    which all executors share too, is registered so later calls agree.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="eventlens-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
     if context is not None and not context.getCheckpointDir():
         context.setCheckpointDir(root)

@@ -7,6 +7,7 @@ can replay landed topics and tests can run without a broker.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,8 @@ def scan_topic(
     """Read a whole topic once: a file-backed copy at ``source``, or Kafka when options are given."""
     if kafka_options is not None:
         reader = spark.read.format("kafka").option("kafka.bootstrap.servers", source)
-        reader = reader.option("subscribe", ",".join(topics or []))
+        if "assign" not in kafka_options:
+            reader = reader.option("subscribe", ",".join(topics or []))
         for key, value in kafka_options.items():
             reader = reader.option(key, value)
         return reader.load()
@@ -62,15 +64,26 @@ def scan_topic_range(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Rows whose offset lies in ``[from_offset, until_offset)`` of their topic partition.
 
     ``ranges`` has one row per ``(topic, partition)``; partitions without a
-    range are skipped. The range table has one row per topic partition, so
-    adaptive execution broadcasts it when it is small.
+    range are skipped. The range table has one row per topic partition, so it
+    is broadcast and the records stay where they are. When reading from Kafka,
+    pass :func:`range_options` to :func:`scan_topic` to fetch nothing else.
     """
-    joined = records.join(ranges, ["topic", "partition"], "inner")
+    joined = records.join(F.broadcast(ranges), ["topic", "partition"], "inner")
     return joined.where(
         (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
     ).drop("from_offset", "until_offset")
 
 
+def range_options(ranges: Sequence[tuple[str, int, int, int]]) -> dict[str, str]:
+    """Kafka options that read just the half-open ranges ``(topic, partition, from_offset, until_offset)``."""
+    parts, starts, ends = {}, {}, {}
+    for topic, partition, start, end in ranges:
+        parts.setdefault(topic, []).append(partition)
+        starts.setdefault(topic, {})[str(partition)] = start
+        ends.setdefault(topic, {})[str(partition)] = end
+    return {"assign": json.dumps(parts), "startingOffsets": json.dumps(starts), "endingOffsets": json.dumps(ends)}
+
+
 def stream_topic(
     spark: SparkSession,
     source: str,
