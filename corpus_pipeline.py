@@ -46,10 +46,9 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each text, checked by decoding them again."""
-    ranks = bpe.rank_file()
-    encoded = bpe.tokenize(docs.select("doc_id", "lang", "source", "text"), ranks)
-    intact = bpe.decode(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", intact.alias("intact"))
+    made = docs.select("doc_id", "lang", "source", "text", bpe.round_trip(F.col("text"), bpe.rank_file()).alias("made"))
+    intact = F.col("made.decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return made.select("doc_id", "lang", "source", F.size("made.token_ids").alias("n_tokens"), "made.token_ids", intact.alias("intact"))
 
 
 STAGES = [

@@ -258,20 +258,32 @@ def slices(texts: pa.Array, chars: int = SLICE_CHARS) -> Iterator[list[str]]:
         yield part
 
 
+def lists_of_ids(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    ids, ends, total = [], [np.zeros(1, dtype=np.int64)], 0
+    for part in slices(texts):
+        found, stops = bpe.encode(part)
+        ids.append(found)
+        ends.append(stops + total)
+        total += len(found)
+    return pa.ListArray.from_arrays(np.concatenate(ends).astype(np.int32), np.concatenate([np.empty(0, dtype=np.int32), *ids]))
+
+
+def decoded_lists(bpe: ByteBpe, lists: pa.Array) -> pa.Array:
+    data, sizes = bpe.decode(lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False))
+    at = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    ends = np.concatenate([[0], np.cumsum(sizes)])[at].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def encode(text: Column, ranks: bytes) -> Column:
     """Token ids of each whole text, without special tokens. A null text gives no ids, as does an empty one."""
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        bpe, ids, ends, total = tokenizer(ranks), [], [np.zeros(1, dtype=np.int64)], 0
-        for part in slices(texts):
-            found, stops = bpe.encode(part)
-            ids.append(found)
-            ends.append(stops + total)
-            total += len(found)
-        return pa.ListArray.from_arrays(
-            np.concatenate(ends).astype(np.int32), np.concatenate(ids) if ids else np.empty(0, dtype=np.int32)
-        )
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = tokenizer(ranks)
+        for texts in batches:
+            yield lists_of_ids(bpe, texts)
+        bpe.forget()  # idle workers keep their memory
 
     return token_ids(text)
 
@@ -281,16 +293,26 @@ def decode(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        data, sizes = tokenizer(ranks).decode(flat)
-        at = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        ends = np.concatenate([[0], np.cumsum(sizes)])[at].astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        return decoded_lists(tokenizer(ranks), lists)
 
     # With an expression in between, Spark doesn't compute ids that come from ``encode`` a second time.
     return decoded(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip(text: Column, ranks: bytes) -> Column:
+    """A struct of ``token_ids``, as from ``encode``, and ``decoded``, the bytes decoded from them, in one pass."""
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = tokenizer(ranks)
+        for texts in batches:
+            ids = lists_of_ids(bpe, texts)
+            yield pa.StructArray.from_arrays([ids, decoded_lists(bpe, ids)], ["token_ids", "decoded"])
+        bpe.forget()
+
+    return both(text)
+
+
 def tokenize(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add ``ids``, the token ids of ``text``; a column of that name is replaced."""
     return docs.withColumn(ids, encode(F.col(text), ranks))
@@ -298,9 +320,8 @@ def tokenize(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "toke
 
 def token_digests_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document: number of tokens, and digests of its ids and of the text decoded from them."""
-    ranks = rank_file()
-    docs = tokenize(read(spark, base_dir, "documents").select("doc_id", "text"), ranks)
-    docs = docs.select("doc_id", "token_ids", decode(F.col("token_ids"), ranks).alias("decoded"))
+    docs = read(spark, base_dir, "documents").select("doc_id", round_trip(F.col("text"), rank_file()).alias("made"))
+    docs = docs.select("doc_id", "made.token_ids", "made.decoded")
     return docs.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -31,7 +31,7 @@ SAMPLE_TEXT_BYTES = 20_000
 #: Stems in fewer documents of the sample are ignored.
 MIN_DOCUMENTS = 4
 STEPS, RATE, SPARSITY = 120, 0.2, 1e-4
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,8 @@ def test_ids_and_round_trip(spark, reference):
     for row, text in zip(rows, ODD, strict=True):
         assert list(row.token_ids) == reference.encode_ordinary(text or "")
         assert bytes(row.back) == (text or "").encode()
+    both = docs.select("doc_id", bpe.round_trip(F.col("text"), RANKS).alias("made")).orderBy("doc_id").collect()
+    assert [(r.made.token_ids, r.made.decoded) for r in both] == [(r.token_ids, r.back) for r in rows]
     assert bpe.tokenize(docs.limit(0), RANKS).count() == 0
 
 
