@@ -120,12 +120,14 @@ def judge(pages: DataFrame, url: str = "url", rules: Sequence[tuple[str, str]] =
     """Add ``host``, ``path``, ``rule``, ``score`` and ``verdict``; columns of these names are replaced.
 
     The rule decides where one fits, else the model: a score of 0.5 or more blocks.
+    A url without host and path scores 0.
     """
     host, path = split_url(F.col(url))
     split = pages.withColumns({"host": host, "path": path})
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     model = unwanted_score(F.col("host"), F.col("path"), train() if weights is None else weights)
-    judged = split.withColumns({"rule": rule["rule"], "verdict": rule["verdict"], "score": model})
+    score = F.when((F.col("host") == "") & (F.col("path") == ""), F.lit(0.0)).otherwise(model)
+    judged = split.withColumns({"rule": rule["rule"], "verdict": rule["verdict"], "score": score})
     by_model = F.when(F.col("score") >= 0.5, BLOCK).otherwise(ALLOW)
     return judged.withColumn("verdict", F.coalesce("verdict", by_model))
 
