@@ -157,13 +157,16 @@ def search_keys(fingerprints: Column, probe: bool) -> Column:
 
 
 def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """All pairs of different fingerprints (``fp``) within ``max_bits`` of each other, by their ``first_id``. Pairs may repeat."""
+    """All pairs of different fingerprints (``fp``) within ``max_bits`` of each other, by their ``first_id``. Pairs may repeat.
+
+    Both sides are shuffled by key at every size, so that the work grows in proportion and hot keys can be split.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the search covers up to {MAX_BITS} differing bits")
     index = prints.select(F.col("fp").alias("fp_a"), F.col("first_id").alias("a"), F.explode(search_keys(F.col("fp"), False)).alias("key"))
     probe = prints.select(F.col("fp").alias("fp_b"), F.col("first_id").alias("b"), F.explode(search_keys(F.col("fp"), True)).alias("key"))
     close = (F.col("fp_a") < F.col("fp_b")) & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= max_bits)
-    return index.join(probe, (index.key == probe.key) & close).select("a", "b")
+    return index.hint("merge").join(probe, (index.key == probe.key) & close).select("a", "b")
 
 
 def near_duplicates(
