@@ -117,28 +117,22 @@ def running_total(
     )
 
 
-def next_time(
-    df: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    tiebreak: Sequence[str],
-    bucket_seconds: int = 3600,
-    out: str = "next_ts",
-    null_safe: bool = False,
+def next_value(
+    df: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column], bucket: Column, out: str, null_safe: bool = False
 ) -> DataFrame:
-    """Add the ``ts`` of each row's successor per key in ``(ts, *tiebreak)`` order, skew-safe.
+    """Add the ``value`` of each row's successor per key in ``order``, skew-safe; a key's last row gets null.
 
-    The last row of a key gets null. Inside a time bucket this is ``lead``; the
-    last row of a bucket takes the earliest ``ts`` of the key's next non-empty
-    bucket. Keys and ``ts`` must be non-null unless ``null_safe`` is set.
+    ``bucket`` must not decrease along ``order``. Inside a bucket this is
+    ``lead``; the last row of a bucket takes the first value of the key's next
+    non-empty bucket. ``value`` must be non-null, and keys too unless
+    ``null_safe`` is set.
     """
     keys = list(keys)
     part = keys + [BUCKET]
-    staged = df.withColumn(BUCKET, time_bucket(F.col(ts), bucket_seconds))
-    order = [F.col(ts)] + [F.col(c) for c in tiebreak]
+    staged = df.withColumn(BUCKET, bucket)
     w = Window.partitionBy(*part).orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = staged.withColumn("_lead", F.lead(ts).over(w)).withColumn("_bfirst", F.min(ts).over(whole))
+    local = staged.withColumn("_lead", F.lead(value).over(w)).withColumn("_bfirst", F.first(value).over(whole))
     # read off the same window as the rows, so both branches share one shuffle of the input
     firsts = local.groupBy(*part).agg(F.max("_bfirst").alias("_first"))
     following = firsts.withColumn(
@@ -150,6 +144,58 @@ def next_time(
     )
 
 
+def next_time(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: Sequence[str],
+    bucket_seconds: int = 3600,
+    out: str = "next_ts",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Add the ``ts`` of each row's successor per key in ``(ts, *tiebreak)`` order; see :func:`next_value`."""
+    order = [F.col(ts), *map(F.col, tiebreak)]
+    return next_value(df, keys, ts, order, time_bucket(F.col(ts), bucket_seconds), out, null_safe)
+
+
+def expiring_counter(
+    df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: int, bucket_seconds: int = 3600, out: str = "n"
+) -> DataFrame:
+    """Number each key's rows in ``ts`` order, from 1 again after a gap of more than ``gap_seconds``, skew-safe.
+
+    Rows are numbered inside ``(key, hour)`` buckets. Rows before a bucket's
+    first gap go on from the bucket before it, unless the gap lies between the
+    two. Keys and ``ts`` must be non-null.
+    """
+    keys = list(keys)
+    part = keys + [BUCKET]
+    w = Window.partitionBy(*part).orderBy(ts)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def expired(before: Column, after: Column) -> Column:
+        return F.unix_micros(after) - F.unix_micros(before) > gap_seconds * 1_000_000
+
+    local = df.withColumn(BUCKET, time_bucket(F.col(ts), bucket_seconds)).withColumn("_row", F.row_number().over(w))
+    local = local.withColumn("_restart", F.when(expired(F.lag(ts).over(w), F.col(ts)), F.col("_row") - 1))
+    local = local.select(
+        "*", F.max("_restart").over(so_far).alias("_base"), F.max("_restart").over(whole).alias("_last_base"),
+        F.count(F.lit(1)).over(whole).alias("_size"), F.min(ts).over(whole).alias("_first"), F.max(ts).over(whole).alias("_last"),
+    )
+    # read off the same window as the rows, so both branches share one shuffle of the input
+    buckets = local.groupBy(*part).agg(*[F.max(c).alias(c) for c in ("_last_base", "_size", "_first", "_last")])
+    by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    buckets = buckets.withColumn("_fresh", F.when(expired(F.lag("_last").over(by_bucket), F.col("_first")), F.col("_before")))
+    # the rows of the key that came before the run in which the previous bucket ended
+    run_base = F.max(F.greatest("_fresh", F.col("_before") + F.col("_last_base"))).over(earlier)
+    carried = F.when(F.col("_fresh").isNull(), F.col("_before") - F.coalesce(run_base, F.lit(0))).otherwise(0)
+    joined = _attach(local, buckets.select(*part, carried.alias("_carried")), part)
+    number = F.col("_row") + F.when(F.col("_base").isNull(), F.col("_carried")).otherwise(-F.col("_base"))
+    return joined.select(*df.columns, number.cast("bigint").alias(out))
+
+
 def sessionize(
     df: DataFrame,
     keys: Sequence[str],

@@ -133,6 +133,28 @@ def write_feature_table(features: DataFrame, name: str) -> None:
 
 # ---- table jobs ------------------------------------------------------------
 
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of products that share a basket: how many do, each product's share of them, and the lift.
+
+    ``lift`` is how much more often the two meet than if baskets were filled
+    by chance. A product counts once per basket. Pairs are counted before they
+    are shuffled, so a product in very many baskets doesn't gather in one task.
+    """
+    items = lines.select("order_id", "product_id").distinct()
+    a = items.select("order_id", F.col("product_id").alias("product_a"))
+    b = items.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("both"))
+    baskets = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = lines.select("order_id").distinct().agg(F.count(F.lit(1)).alias("total"))  # one row
+    counted = pairs.join(baskets.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a")), "product_a")
+    counted = counted.join(baskets.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b")), "product_b")
+    both, n_a, n_b = (F.col(c).cast("double") for c in ("both", "n_a", "n_b"))
+    return counted.crossJoin(F.broadcast(total)).select(
+        "product_a", "product_b", "both", (both / n_a).alias("share_a"), (both / n_b).alias("share_b"),
+        (both * F.col("total") / (n_a * n_b)).alias("lift"),
+    )
+
+
 def _tables(spark: SparkSession, base_dir: str):
     return read(spark, base_dir, "basket_orders"), read(spark, base_dir, "basket_lines")
 
@@ -153,6 +175,10 @@ def user_features_job(spark, base_dir):
     return user_feature_table(*_tables(spark, base_dir))
 
 
+def products_bought_together_job(spark, base_dir):
+    return products_bought_together(read(spark, base_dir, "basket_lines"))
+
+
 def repurchase_examples_job(spark, base_dir):
     orders, lines = _tables(spark, base_dir)
     return label_examples(feature_table(orders, lines), orders, lines)
@@ -209,3 +235,13 @@ SELECT f.user_id, f.product_id, CAST(CASE WHEN t.user_id IS NOT NULL THEN 1 ELSE
   f.user_avg_ord_prods
 FROM f LEFT JOIN t ON t.user_id = f.user_id AND t.product_id = f.product_id
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_id FROM basket_lines),
+n AS (SELECT product_id, count(*) AS n FROM i GROUP BY product_id),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS both_n
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, both_n, both_n / a.n AS share_a, both_n / b.n AS share_b,
+  both_n * (SELECT count(DISTINCT order_id) FROM i) / (a.n * b.n) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n b ON b.product_id = product_b
+"""

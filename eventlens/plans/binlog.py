@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.windows import next_value
 from eventlens.plans.common import read
+from eventlens.session import scratch_path
 from eventlens.sinks.files import read_latest_snapshot, sink_parquet_snapshot
+from eventlens.sinks.versions import read_all_versions, write_version
 
 ROW_ENTRY = "ROWDATA"
+#: Log bytes whose changes to one row are ordered in one task.
+LOG_STRETCH = 1 << 24
 MARKERS = ("TRANSACTIONBEGIN", "TRANSACTIONEND")
 
 
@@ -28,7 +33,7 @@ def _row_changes(entries: DataFrame) -> DataFrame:
 def _images(entries: DataFrame) -> DataFrame:
     """One row per row image with its column array ``cols``."""
     rows = _row_changes(entries).select(
-        "log_file", "log_offset", "schema_name", "table_name", "event_type",
+        "log_file", "log_offset", "executed_at", "schema_name", "table_name", "event_type",
         F.posexplode("rows").alias("row_index", "r"),
     )
     before = F.struct(F.lit("before").alias("image"), F.col("r.before").alias("cols"))
@@ -39,7 +44,7 @@ def _images(entries: DataFrame) -> DataFrame:
         .otherwise(F.array(after))
     )
     return rows.select(
-        "log_file", "log_offset", F.col("row_index").cast("int").alias("row_index"),
+        "log_file", "log_offset", "executed_at", F.col("row_index").cast("int").alias("row_index"),
         "schema_name", "table_name", "event_type", F.explode(images).alias("img"),
     ).select("*", F.col("img.image").alias("image"), F.col("img.cols").alias("cols")).drop("img")
 
@@ -123,7 +128,7 @@ def _keyed_changes(entries: DataFrame) -> DataFrame:
         (F.col("image") == "after") | (F.col("event_type") == "DELETE")
     )
     return images.select(
-        "table_name", "log_file", "log_offset", "row_index", "event_type",
+        "table_name", "log_file", "log_offset", "row_index", "event_type", "executed_at",
         cells(F.col("cols")).alias("cells"),
     ).withColumn("id", F.col("cells").getItem("id")).where(F.col("id").isNotNull())
 
@@ -196,6 +201,48 @@ def read_target(spark: SparkSession, target_root: str) -> DataFrame | None:
     return read_latest_snapshot(spark, f"{target_root.rstrip('/')}/rows")
 
 
+def row_versions(changes: DataFrame) -> DataFrame:
+    """Every version that a row has had, with the time span in which it held.
+
+    The log's order decides which change ends a version, not the times. An
+    update that changes no value starts a version too; a delete only ends one.
+    """
+    position = [F.col("log_file"), F.col("log_offset"), F.col("row_index")]
+    stretch = F.struct("log_file", F.floor(F.col("log_offset") / LOG_STRETCH).alias("part"))
+    ended = next_value(changes, ["table_name", "id"], "executed_at", position, stretch, "valid_to")
+    return ended.where(F.col("event_type").isin("INSERT", "UPDATE")).select(
+        "log_file", "log_offset", "row_index", "table_name", "id", "cells", F.col("executed_at").alias("valid_from"), "valid_to"
+    )
+
+
+def append_row_history(entries: DataFrame, root: str) -> None:
+    """Add change-log entries to the history table below ``root``, going on after the last position in it.
+
+    Each run writes one new part: the versions that it ended or started, and
+    those still open. So a part holds all that the next run needs, and a run
+    that broke off leaves no trace. Entries must come in log order over the runs.
+    """
+    spark = entries.sparkSession
+    changes = _keyed_changes(entries).where(F.col("event_type").isin("INSERT", "UPDATE", "DELETE"))
+    parts = read_all_versions(spark, root, "part")
+    if parts is not None:
+        last = parts.agg(F.max(F.struct("log_file", "log_offset")).alias("p")).first()["p"]
+        if last is not None:
+            file, offset = F.lit(last["log_file"]), F.lit(last["log_offset"])
+            changes = changes.where((F.col("log_file") > file) | ((F.col("log_file") == file) & (F.col("log_offset") > offset)))
+        still_open = read_latest_snapshot(spark, root).where("valid_to IS NULL")
+        changes = changes.unionByName(
+            still_open.withColumn("event_type", F.lit("UPDATE")).withColumnRenamed("valid_from", "executed_at").drop("valid_to")
+        )
+    write_version(row_versions(changes), root)
+
+
+def read_row_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history table that :func:`append_row_history` keeps: all ended versions, and the open ones of the newest part."""
+    ended = read_all_versions(spark, root, "part").where("valid_to IS NOT NULL").drop("part")
+    return ended.unionByName(read_latest_snapshot(spark, root).where("valid_to IS NULL"))
+
+
 # ---- table jobs ------------------------------------------------------------
 
 def _entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,6 +277,13 @@ def binlog_apply_changes_job(spark, base_dir):
     return cdc_apply_changes(_entries(spark, base_dir))
 
 
+def binlog_row_history_job(spark, base_dir):
+    """Write the history table of the whole change log and read it back."""
+    root = scratch_path(spark, "row-history")
+    append_row_history(_entries(spark, base_dir), root)
+    return read_row_history(spark, root)
+
+
 # ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 _IMAGES_SQL = """(
@@ -296,3 +350,14 @@ l AS (SELECT * FROM k WHERE id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY log_file DESC, log_offset DESC, row_index DESC) = 1)
 SELECT table_name, id, cells, log_file AS last_file, log_offset AS last_offset FROM l WHERE event_type <> 'DELETE'
 """
+
+BINLOG_ROW_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT i.*, e.executed_at, {_CELLS} AS cells FROM {_IMAGES_SQL} i JOIN binlog_entries e USING (log_file, log_offset)
+  WHERE i.event_type IN ('INSERT', 'UPDATE', 'DELETE') AND (image = 'after' OR i.event_type = 'DELETE')),
+k AS (SELECT *, cells['id'] AS id FROM c),
+v AS (SELECT *, lead(executed_at) OVER (PARTITION BY table_name, id ORDER BY log_file, log_offset, row_index) AS valid_to
+      FROM k WHERE id IS NOT NULL)
+SELECT log_file, log_offset, row_index, table_name, id, cells, executed_at AS valid_from, valid_to
+FROM v WHERE event_type <> 'DELETE'
+"""

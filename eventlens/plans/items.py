@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import field, split_fields
 from eventlens.functions.timeparse import parse_utc
-from eventlens.operators.windows import running_total, sequence_numbers, sessionize, time_bucket
+from eventlens.operators.windows import expiring_counter, running_total, sequence_numbers, sessionize, time_bucket
 from eventlens.plans.common import first_error, observe_ingest, read_lines, whole_number
 from eventlens.plans.gamelog import GAME_LOG_INGEST_SQL, REGISTER, ingest_game_log
 
@@ -107,6 +107,12 @@ def account_session_counts(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SEC
     return sessionize(good(parsed), ["account"], "ts", gap_seconds)
 
 
+def account_live_counters(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``account, ts, n, expires_at``: the account's counter after each event; it restarts after ``gap_seconds`` idle."""
+    counted = expiring_counter(good(parsed).select("account", "ts"), ["account"], "ts", gap_seconds)
+    return counted.withColumn("expires_at", F.col("ts") + F.make_dt_interval(secs=F.lit(gap_seconds)))
+
+
 def account_latest_event_ttl(parsed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per account and activity span, the newest event (greatest time, then sequence)."""
     latest = F.struct("ts", "seq", "code", "item")
@@ -250,6 +256,10 @@ def account_session_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return account_session_counts(_parsed(spark, base_dir))
 
 
+def account_live_counters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return account_live_counters(_parsed(spark, base_dir))
+
+
 def account_latest_event_ttl_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return account_latest_event_ttl(_parsed(spark, base_dir))
 
@@ -329,6 +339,10 @@ ACCOUNT_SESSION_COUNTS_SQL = _SESSIONS_SQL + """
 SELECT account, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events FROM s GROUP BY account, sid
 """
 
+ACCOUNT_LIVE_COUNTERS_SQL = _SESSIONS_SQL + """
+SELECT account, ts, row_number() OVER (PARTITION BY account, sid ORDER BY ts) AS n, ts + INTERVAL 20 SECOND AS expires_at FROM s
+"""
+
 ACCOUNT_LATEST_EVENT_TTL_SQL = _SESSIONS_SQL + """
 SELECT account, span_start, l.s AS seq, l.c AS code, l.i AS item, l.t AS ts FROM (
   SELECT account, min(ts) AS span_start, max({'t': ts, 's': seq, 'c': code, 'i': item}) AS l

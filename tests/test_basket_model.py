@@ -9,6 +9,7 @@ JOBS = [
     (basket.repurchase_examples_job, basket.REPURCHASE_EXAMPLES_SQL),
     (basket.product_features_job, basket.PRODUCT_FEATURES_SQL),
     (basket.user_features_job, basket.USER_FEATURES_SQL),
+    (basket.products_bought_together_job, basket.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (model.repurchase_roc_curve_job, model.REPURCHASE_ROC_CURVE_SQL),
     (model.repurchase_auc_job, model.REPURCHASE_AUC_SQL),
 ]

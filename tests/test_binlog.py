@@ -12,6 +12,7 @@ JOBS = [
     (binlog.binlog_batch_summary_job, binlog.BINLOG_BATCH_SUMMARY_SQL),
     (binlog.binlog_replication_delay_job, binlog.BINLOG_REPLICATION_DELAY_SQL),
     (binlog.binlog_apply_changes_job, binlog.BINLOG_APPLY_CHANGES_SQL),
+    (binlog.binlog_row_history_job, binlog.BINLOG_ROW_HISTORY_SQL),
 ]
 
 
@@ -48,3 +49,12 @@ def test_apply_continues_after_recorded_position(spark, sf001, scratch):
     full = binlog.cdc_apply_changes(entries)
     got = binlog.read_target(spark, root)
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, full.select(*key).collect()))
+
+
+def test_history_continues_after_a_stop(spark, sf001, scratch):
+    entries = binlog._entries(spark, sf001)
+    root = scratch + "/history"
+    for count in (150, 150, 400):
+        binlog.append_row_history(entries.orderBy("log_file", "log_offset").limit(count), root)
+    binlog.append_row_history(entries, root)
+    assert_same(binlog.read_row_history(spark, root), duck(sf001), binlog.BINLOG_ROW_HISTORY_SQL)

@@ -1,5 +1,6 @@
 import pytest
 
+from eventlens.operators.windows import expiring_counter
 from eventlens.plans import gamelog, items
 from tests.oracle import assert_same, duck
 
@@ -12,6 +13,7 @@ JOBS = [
     (items.cheat_burst_alerts_job, items.CHEAT_BURST_ALERTS_SQL),
     (items.account_recent_items_job, items.ACCOUNT_RECENT_ITEMS_SQL),
     (items.account_session_counts_job, items.ACCOUNT_SESSION_COUNTS_SQL),
+    (items.account_live_counters_job, items.ACCOUNT_LIVE_COUNTERS_SQL),
     (items.account_latest_event_ttl_job, items.ACCOUNT_LATEST_EVENT_TTL_SQL),
     (items.account_threshold_counts_job, items.ACCOUNT_THRESHOLD_COUNTS_SQL),
     (items.unregistered_accounts_first_seen_job, items.UNREGISTERED_ACCOUNTS_FIRST_SEEN_SQL),
@@ -24,3 +26,15 @@ JOBS = [
 def test_matches_sql(spark, sf001, odd_dir, job, sql):
     for base in (sf001, odd_dir):
         assert_same(job(spark, base), duck(base), sql)
+
+
+def test_counters_run_on_over_several_hours(spark):
+    seconds = [0, 15, 30, 60, *range(3590, 11000, 20), 11001, 14400, 14420, 14441]
+    rows = spark.createDataFrame([("a", s) for s in seconds] + [("b", 7205), ("b", 7205)], "account string, s long")
+    counted = expiring_counter(rows.selectExpr("account", "timestamp_seconds(s) AS ts", "s"), ["account"], "ts", 20)
+    expected, before = [], None
+    for s in seconds:
+        expected.append((s, expected[-1][1] + 1 if before is not None and s - before <= 20 else 1))
+        before = s
+    found = sorted((r.account, r.s, r.n) for r in counted.collect())
+    assert found == [("a", *e) for e in expected] + [("b", 7205, 1), ("b", 7205, 2)]
