@@ -277,18 +277,19 @@ def latest_points(df: DataFrame, series: Sequence[str], order: str, n: int | Col
     return ranked.where(F.col(out) <= limit)
 
 
-def suffix_sums(df: DataFrame, order: str, values: Sequence[str], buckets: int = 64, prefix: str = "ge_",
+def suffix_sums(df: DataFrame, order: str, values: Sequence[str], buckets: int | None = None, prefix: str = "ge_",
                 keys: Sequence[str] = ()) -> DataFrame:
     """For each row, the sums of ``values`` over all rows (of its ``keys`` group) whose ``order`` is at least its own.
 
     A distributed prefix sum: ``percentile_approx`` cuts the ``order`` range
-    into about ``buckets`` ranges (one small array), each row's running sum is
+    into about ``buckets`` ranges (as many as shuffle partitions, if not given), each row's running sum is
     taken inside its range, and the totals of the higher ranges (one row per
     group and range) are added. No step holds more than one range or the
     range totals. Rows with equal ``keys`` and ``order`` must already be
     merged into one row. Also adds ``total_<value>``, the group total.
     """
     keys = list(keys)
+    buckets = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = df.agg(F.percentile_approx(order, fractions, 10000).alias("_cuts"))
     staged = df.crossJoin(F.broadcast(cuts)).withColumn(

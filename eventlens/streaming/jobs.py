@@ -19,6 +19,7 @@ from eventlens.sinks.stores import sink_kv_set
 from eventlens.sources.files import LINE_SCHEMA
 from eventlens.sources.topics import stream_table, stream_topic
 from eventlens.sinks.versions import write_version
+from eventlens.streaming.operators import stream_new_keys
 from eventlens.streaming.runner import (
     batch_partition_writer,
     finish,
@@ -102,26 +103,23 @@ def read_session_counts(spark: SparkSession, out_root: str) -> DataFrame:
     ).drop("_session")
 
 
-def unregistered_accounts_stream(spark, source, seen_root, out_root, checkpoint, max_files=None) -> StreamingQuery:
-    """Emit each unseen account once ever, adding it to the stored seen set as a new snapshot version.
+def write_live_counters(spark: SparkSession, out_root: str, store_root: str) -> None:
+    """Replace the key-value store of live counters by those that hold at the newest event; expired ones are gone.
 
-    Batch ``b`` reads the seen set written before ``b`` and writes version
-    ``b``; a replayed batch recomputes the same rows and versions.
+    ``out_root`` is where :func:`account_session_counts_stream` writes. An
+    account has at most one live counter.
     """
-    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files)))
+    sessions = read_session_counts(spark, out_root)
+    now = sessions.agg(F.max("session_end").alias("_now"))  # one row
+    expires = F.col("session_end") + F.make_dt_interval(secs=F.lit(items.SESSION_GAP_SECONDS))
+    live = sessions.crossJoin(F.broadcast(now)).where(expires >= F.col("_now"))
+    write_version(live.select(F.col("account").alias("key"), F.col("events").cast("string").alias("value"), expires.alias("expires_at")), store_root)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        seen = version_before(s, seen_root, batch_id)
-        firsts = batch.groupBy("account").agg(F.min("ts").alias("first_ts"))
-        new = firsts if seen is None else firsts.join(seen, "account", "left_anti")
-        new = new.cache()
-        write_version(new, out_root, batch_id)
-        added = new.select("account") if seen is None else seen.unionByName(new.select("account"))
-        write_version(added, seen_root, batch_id)
-        new.unpersist()
-
-    return finish(start(rows, checkpoint, write, output_mode="append"))
+
+def unregistered_accounts_stream(spark, source, seen_root, out_root, checkpoint, max_files=None) -> StreamingQuery:
+    """Emit each account once ever that is not in the stored seen set, and keep its earliest event time there."""
+    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files)))
+    return stream_new_keys(rows, "account", "ts", seen_root, out_root, checkpoint)
 
 
 def seeded_running_count_stream(spark, source, seed_root, out_root, checkpoint, max_files=None) -> StreamingQuery:

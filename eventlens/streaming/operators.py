@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.sinks.versions import write_version
-from eventlens.streaming.runner import batch_partition_writer, finish, start, version_before
+from eventlens.streaming.runner import batch_partition_writer, finish, latest_table, start, version_before
 
 
 def stream_batch_counts(stream: DataFrame, key: Column, out_root: str, checkpoint: str, **opts):
@@ -165,26 +165,39 @@ def stream_burst_detection(stream: DataFrame, key: str, ts: str, size: str, slid
 
 
 def stream_new_keys(stream: DataFrame, key: str, ts: str, seen_root: str, out_root: str, checkpoint: str, **opts):
-    """Emit each key once ever with its first time, starting from the stored seen set and adding to it.
+    """Emit each key once ever, starting from the stored seen set and adding to it.
 
     The seen set is a versioned table: batch ``b`` reads the version written
     before it (an initial set may be stored as version ``-1``) and writes
-    version ``b``, so replays emit the same keys and nothing twice.
+    version ``b``, so replays emit the same keys and nothing twice. It also
+    keeps each emitted key's earliest time, which later batches may still move
+    back; read it with :func:`read_first_times`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        firsts = batch.groupBy(key).agg(F.min(ts).alias("first_ts")).cache()
         seen = version_before(spark, seen_root, batch_id)
-        firsts = batch.groupBy(key).agg(F.min(ts).alias("first_ts"))
-        new = (firsts if seen is None else firsts.join(seen, key, "left_anti")).cache()
+        if seen is None:
+            seen = firsts.limit(0)
+        elif "first_ts" not in seen.columns:  # an initial set: these keys are never emitted and have no time
+            seen = seen.select(key, F.lit(None).cast("timestamp").alias("first_ts"))
+        new = firsts.join(seen, key, "left_anti")
         write_version(new, out_root, batch_id)
-        added = new.select(key) if seen is None else seen.select(key).unionByName(new.select(key))
-        write_version(added, seen_root, batch_id)
-        new.unpersist()
+        earlier = seen.join(firsts.withColumnRenamed("first_ts", "_ts"), key, "left").select(
+            key, F.when(F.col("first_ts").isNotNull(), F.least("first_ts", "_ts")).alias("first_ts")
+        )
+        write_version(earlier.unionByName(new), seen_root, batch_id)
+        firsts.unpersist()
 
     return finish(start(stream, checkpoint, write, output_mode="append", **opts))
 
 
+def read_first_times(spark: SparkSession, seen_root: str) -> DataFrame:
+    """Every key that :func:`stream_new_keys` has emitted, with its earliest time over all batches (``first_ts``)."""
+    return latest_table(spark, seen_root).where("first_ts IS NOT NULL")
+
+
 def stream_seeded_count(stream: DataFrame, key: str, order: Sequence[str], state_root: str, out_root: str,
                         checkpoint: str, **opts):
     """One running count per record, continuing from stored per-key totals (seed them as version ``-1``).

@@ -7,6 +7,7 @@ from eventlens.plans.common import read_lines
 from eventlens.sources.files import scan_lines, table_path
 from eventlens.streaming import jobs
 from eventlens.streaming.health import stream_health_report_job
+from eventlens.streaming.operators import read_first_times
 from eventlens.streaming.runner import latest_table, read_batches, upsert_writer
 from tests.oracle import spark_rows
 from tests.streams import split_table, stage
@@ -80,6 +81,12 @@ def test_session_counts_stream(spark, sf001, scratch):
     lines = scan_lines(spark, sf001, "item_events").unionByName(spark.createDataFrame([(line,)], "line string"))
     want = items.account_session_counts(items.ingest_item_events(lines))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
+    store = os.path.join(scratch, "counters")
+    jobs.write_live_counters(spark, out, store)
+    sessions = want.collect()
+    now = max(r.session_end for r in sessions)
+    live = {r.account: str(r.events) for r in sessions if (now - r.session_end).total_seconds() <= 20}
+    assert {r.key: r.value for r in latest_table(spark, store).collect()} == live
 
 
 def test_unregistered_accounts_once(spark, sf001, scratch):
@@ -95,6 +102,7 @@ def test_unregistered_accounts_once(spark, sf001, scratch):
     assert got.groupBy("account").count().where("count > 1").count() == 0
     want = items.unregistered_accounts_first_seen_job(spark, sf001)
     assert sorted(r.account for r in got.collect()) == sorted(r.account for r in want.collect())
+    assert sorted(read_first_times(spark, seen_root).collect()) == sorted(want.collect())
 
 
 def test_seeded_running_count_stream(spark, sf001, scratch):
