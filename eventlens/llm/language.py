@@ -20,7 +20,7 @@ from eventlens.llm.sampling import held_out, sample_by_group
 from eventlens.plans.common import read
 
 UNKNOWN = "und"
-#: Bytes of a language's dictionary, the longest text in it, and the number of documents that it is drawn from.
+#: Bytes of a language's dictionary, the most that one text gives to it, and the number of documents that it is drawn from.
 DICTIONARY_BYTES = 32_000
 SAMPLE_TEXT_BYTES = 4_000
 SAMPLE_DOCUMENTS = 128
@@ -34,17 +34,21 @@ LETTER = re.compile(r"[^\W\d_]")
 def learn_dictionaries(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", documents: int = SAMPLE_DOCUMENTS
 ) -> tuple[tuple[str, bytes], ...]:
-    """A dictionary for each language, from whole texts of up to ``documents`` labelled documents that aren't held out.
+    """A dictionary for each language, from up to ``documents`` labelled documents that aren't held out.
 
-    Rows with null text or language teach nothing.
+    A text of more than ``SAMPLE_TEXT_BYTES`` gives a piece of that size, from
+    its first letter on. Rows with null text or language teach nothing.
     """
     known = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     known = known.where(~held_out(F.col("key")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = F.broadcast(sample_by_group(known.select("key", "lang"), "key", "lang", documents))  # bounded by ``documents``
-    sample = known.join(chosen, "key", "left_semi").where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+    piece = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{SAMPLE_TEXT_BYTES - 1}}}", 0)
+    piece = F.when(F.octet_length("text") > SAMPLE_TEXT_BYTES, piece).otherwise(F.col("text"))
+    sample = known.join(chosen, "key", "left_semi").select("lang", piece.alias("text"))
     texts: dict[str, dict[bytes, None]] = {}
-    for row in sorted(sample.select("lang", "text").distinct().collect()):
-        texts.setdefault(row.lang, {})[row.text.lower().encode()] = None
+    for row in sorted(sample.distinct().collect()):
+        whole_letters = row.text.lower().encode()[:SAMPLE_TEXT_BYTES].decode(errors="ignore")
+        texts.setdefault(row.lang, {})[whole_letters.encode()] = None
     out = []
     for language, known_texts in sorted(texts.items()):
         content = b""

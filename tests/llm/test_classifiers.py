@@ -43,6 +43,17 @@ def test_language_of_odd_texts(spark, documents):
     assert {r[0].lang for r in texts.select(language.identify(F.col("text"), ())).collect()} == {"und"}
 
 
+def test_languages_known_from_long_texts_only(spark):
+    made_up = {"aa": "дом река ветер ночь ", "bb": "casa rivo vento noite "}
+    rows = [(i, lang, "12 " * 3_000 + words * 500) for i, (lang, words) in enumerate([*made_up.items()] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.learn_dictionaries(docs)
+    assert [name for name, _ in model] == ["aa", "bb"]
+    assert all(0 < len(content) <= language.DICTIONARY_BYTES for _, content in model)
+    found = docs.select("lang", language.identify(F.col("text"), model).alias("found"))
+    assert found.where("lang = found.lang AND NOT found.rejected").count() == len(rows)
+
+
 def test_toxicity_on_held_out_documents(spark, documents):
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labels.parquet"))
     model = toxicity.learn(documents, labels)
