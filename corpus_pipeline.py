@@ -27,17 +27,8 @@ def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id.
-
-    Of rows that repeat this id one stays. Rows without an id can't be told apart and go.
-    Texts are shuffled once to meet the kept ids, at every size, as those grow with the corpus.
-    """
-    kept = written(simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count(), "kept")
-    repeated = kept.where("count > 1")
-    single = docs.join(kept.where("count = 1").hint("merge"), "doc_id", "left_semi")
-    if repeated.isEmpty():
-        return single
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep one document of each group of near-duplicates, the one with the smallest id."""
+    return simhash.one_of_each_group(docs)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

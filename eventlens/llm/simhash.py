@@ -185,6 +185,28 @@ def near_duplicates(
     return rows.join(groups, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns: the one with the smallest id.
+
+    Groups are linked by fingerprint and rows are told apart by a number of
+    their own, so ids may be null or repeated. A row without an id stays if no
+    row of its group has one. Texts are shuffled once to meet the numbers that
+    stay, at every size, as those grow with the corpus.
+    """
+    number = F.monotonically_increasing_id().alias("row")  # holds only once it is written
+    rows = docs.select(F.struct("*").alias("doc"), number, fingerprint(F.col(text), shingle_words).alias("fp"))
+    rows = written(rows, "numbered-documents")
+    row_id = F.col("doc").getField(doc_id)
+    first = F.min(F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.col("row"))).alias("first")
+    prints = written(rows.groupBy("fp").agg(first), "distinct-fingerprints")
+    found = connected_components(near_pairs(prints.select("fp", F.col("fp").alias("first_id")), max_bits), "a", "b")
+    grouped = prints.join(found, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component_id", "fp"))
+    kept = written(grouped.agg(F.min("first").alias("first")).select("first.row"), "kept")
+    return rows.join(kept.hint("merge"), "row", "left_semi").select("doc.*")
+
+
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its fingerprint in hex digits and the group of near-duplicates that it belongs to."""
     found = near_duplicates(read(spark, base_dir, "documents"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 
@@ -24,3 +25,11 @@ def test_an_empty_corpus_stays_empty(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, odd_dir)
     assert docs.count() == 0
+
+
+def test_one_text_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = (" ".join(f"{name}{i * i}" for i in range(200)) for name in ("oak", "elm", "fir", "yew"))
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, four), (5, four), (7, three), (None, three), (3, four.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_texts(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, one), (None, two), (5, three), (3, four.upper())])
