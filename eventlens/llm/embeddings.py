@@ -90,35 +90,9 @@ def cosine(left: Column, right: Column) -> Column:
     return measured(left, right)
 
 
-def near_duplicates(
-    vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", threshold: float = 0.95, sample: int = SAMPLE_VECTORS
-) -> DataFrame:
-    """``vec_id``, ``n_links`` and ``component_id`` of every row.
-
-    Vectors with a cosine of ``threshold`` or more are linked; pairs are
-    searched by their codes, so few may be missed but none is wrong. Equal
-    vectors form one class and are searched once, and count as links of each
-    other. Vectors that are null or zero, hold null or non-finite components,
-    or aren't of the commonest length, link with nothing. Other columns of
-    ``vectors`` are left out.
-    """
-    raw = F.col(embedding).cast("array<double>")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    rows = vectors.select(F.col(vec_id).alias("vec_id"), raw.alias("vector")).withColumn("length", length)
-    good = F.coalesce((F.col("length") > 0) & (F.col("length") < float("inf")), F.lit(False))  # null or NaN fails too
-    sizes = rows.where(good).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = sizes.size if sizes else 0
-    # 0 and -0 are equal; the digest stands for the vector, so that equal ones meet without being sorted
-    digest = F.when(good & (F.size("vector") == size), F.sha2(F.array_join(F.transform("vector", lambda x: x + 0.0), ","), 256))
-    rows = written(rows.select("vec_id", "vector", digest.alias("digest")), "vectors")
-    alone = rows.where("digest IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if not size:
-        return alone
-
-    usable = rows.where("digest IS NOT NULL")
-    classes = usable.groupBy("digest").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("members"))
-    classes = written(classes, "vector-classes")
-    firsts = usable.join(classes.where("first_id IS NOT NULL"), "digest").where("vec_id = first_id")
+def search(usable: DataFrame, classes: DataFrame, size: int, threshold: float, sample: int) -> DataFrame:
+    """``digest``, ``n_links`` and ``component_id`` of each class of equal vectors, all of length ``size``."""
+    firsts = usable.join(classes.where("first_id IS NOT NULL").drop("size"), "digest").where("vec_id = first_id")
     firsts = firsts.select("first_id", "members", "vector").dropDuplicates(["first_id"])
     chosen = F.broadcast(sample_keys(classes.where("first_id IS NOT NULL"), "first_id", sample))  # bounded by ``sample``
     learned = usable.join(chosen, F.col("vec_id") == F.col("first_id"), "left_semi").select("vector").toArrow()["vector"]
@@ -144,11 +118,45 @@ def near_duplicates(
     ends = ends.unionByName(links.select(F.col("b").alias("node"), F.col("members_a").alias("n")))
     degree = ends.groupBy("node").agg(F.sum("n").alias("n"))
     linked = connected_components(links, "a", "b").join(degree, "node", "left")
-    summary = classes.join(linked, F.col("first_id") == F.col("node"), "left").select(
+    return classes.join(linked, F.col("first_id") == F.col("node"), "left").select(
         "digest",
         (F.col("members") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
         F.coalesce("component_id", "first_id").alias("component_id"),
     )
+
+
+def near_duplicates(
+    vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "embedding", threshold: float = 0.95, sample: int = SAMPLE_VECTORS
+) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of every row.
+
+    Vectors with a cosine of ``threshold`` or more are linked; pairs are
+    searched by their codes, so few may be missed but none is wrong. Equal
+    vectors form one class and are searched once, and count as links of each
+    other. Only vectors of one length are compared, and each length is searched
+    with rotations of its own. Vectors that are null or zero, or hold null or
+    non-finite components, link with nothing. Other columns of ``vectors`` are
+    left out.
+    """
+    raw = F.col(embedding).cast("array<double>")
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    rows = vectors.select(F.col(vec_id).alias("vec_id"), raw.alias("vector")).withColumn("length", length)
+    good = F.coalesce((F.col("length") > 0) & (F.col("length") < float("inf")), F.lit(False))  # null or NaN fails too
+    # 0 and -0 are equal; the digest stands for the vector, so that equal ones meet without being sorted
+    digest = F.when(good, F.sha2(F.array_join(F.transform("vector", lambda x: x + 0.0), ","), 256))
+    rows = written(rows.select("vec_id", "vector", F.size("vector").alias("size"), digest.alias("digest")), "vectors")
+    alone = rows.where("digest IS NULL").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+
+    usable = rows.where("digest IS NOT NULL")
+    classes = usable.groupBy("digest", "size").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("members"))
+    classes = written(classes, "vector-classes")
+    several = classes.where("first_id IS NOT NULL").groupBy("size").count().where("count > 1")
+    sizes = sorted(row.size for row in several.collect())
+    single = classes.where(~F.col("size").isin(sizes))  # nothing else to link with
+    summary = single.select("digest", (F.col("members") - 1).alias("n_links"), F.col("first_id").alias("component_id"))
+    for size in sizes:
+        same = F.col("size") == size
+        summary = summary.unionByName(search(usable.where(same), classes.where(same), size, threshold, sample))
     return usable.select("vec_id", "digest").join(written(summary, "vector-summary"), "digest").drop("digest").unionByName(alone)
 
 

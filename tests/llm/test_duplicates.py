@@ -97,6 +97,16 @@ def test_vectors(spark):
     assert embeddings.near_duplicates(empty).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(9)
+    parts = [rng.standard_normal((n, size)) for n, size in ((60, 64), (20, 96), (1, 7))]
+    # ids repeat between lengths, and each vector has a copy and a near copy
+    data = [(3 * i + k, (v * (1 + 0.001 * (k == 2) * np.arange(len(v)))).tolist()) for part in parts for i, v in enumerate(part) for k in range(3)]
+    vectors = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    found = sorted(map(tuple, embeddings.near_duplicates(vectors).select("vec_id", "n_links", "component_id").collect()))
+    assert found == sorted((i, 2, i - i % 3) for i, _ in data)
+
+
 @pytest.fixture(scope="module")
 def passages():
     """Made-up prose to plant and to hide in."""
