@@ -155,13 +155,13 @@ def align(item: bytes, data: bytes, diagonal: int, first: int, last: int, tier:
     return (int(ends[fits[0]]), int(ends[fits[-1] + tier.window])) if len(fits) else None
 
 
-def leaks_in(texts: list[str], ids: tuple[int, ...], items: tuple[bytes, ...]) -> list[list[dict[str, int]]]:
+def leaks_in(texts: list[str], ids: tuple[int | None, ...], items: tuple[bytes, ...]) -> list[list[dict[str, int | None]]]:
     """For each text, the benchmark items in it and where they stand, in characters of the text."""
     gap = b"\n" * (WINDOWS[0][1] + 1)  # more than the edits that a match may hold
     plain = [normal(t) for t in texts]
     data = gap.join(plain)
     starts = np.cumsum([0, *(len(p) + len(gap) for p in plain[:-1])])
-    spans: dict[int, set[tuple[int, int, int]]] = {}
+    spans: dict[int, set[tuple[int | None, int, int]]] = {}
     for tier in tiers(items):
         for item, diagonal, first, last in regions(data, tier):
             found = align(items[item], data, diagonal, first, last, tier)
@@ -170,10 +170,10 @@ def leaks_in(texts: list[str], ids: tuple[int, ...], items: tuple[bytes, ...]) -
                 begin, end = max(0, found[0] - int(starts[doc])), found[1] - int(starts[doc])
                 words = plain[doc].count(b" ", 0, begin), plain[doc].count(b" ", 0, max(begin, end - 1))
                 spans.setdefault(doc, set()).add((ids[item], *words))
-    out: list[list[dict[str, int]]] = [[] for _ in texts]
+    out: list[list[dict[str, int | None]]] = [[] for _ in texts]
     for doc, matches in spans.items():
         words = [m.span() for m in WORD.finditer(texts[doc])]
-        for item_id, first, last in sorted(matches):
+        for item_id, first, last in sorted(matches, key=lambda m: (m[0] is None, m[0] or 0, *m[1:])):
             start, end = words[first][0], words[last][1]
             before = out[doc][-1] if out[doc] else None
             if before and before["item_id"] == item_id and start <= before["start"] + before["length"]:
@@ -183,13 +183,13 @@ def leaks_in(texts: list[str], ids: tuple[int, ...], items: tuple[bytes, ...]) -
     return out
 
 
-def benchmark_passes(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[tuple[tuple[int, ...], tuple[bytes, ...]]]:
+def benchmark_passes(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[tuple[tuple[int | None, ...], tuple[bytes, ...]]]:
     """Ids and normalised texts of the benchmark, in parts small enough to send to every task.
 
-    Items without an id or with fewer characters than the shortest window are left out: they are too short to tell a leak.
+    Items with fewer characters than the shortest window are left out: they are too short to tell a leak. An id may be null.
     """
     ids, items, size = [], [], 0
-    rows = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    rows = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
     for row in rows.toLocalIterator():
         item = normal(row.text)
         if len(item) >= WINDOWS[-1][0]:
@@ -201,7 +201,7 @@ def benchmark_passes(benchmark: DataFrame, item_id: str = "item_id", text: str =
         yield tuple(ids), tuple(items)
 
 
-def leaks(text: Column, part: tuple[tuple[int, ...], tuple[bytes, ...]]) -> Column:
+def leaks(text: Column, part: tuple[tuple[int | None, ...], tuple[bytes, ...]]) -> Column:
     """The items of one part of the benchmark that a text holds, with start and length in it. Empty for null texts."""
 
     @F.arrow_udf("array<struct<item_id: bigint, start: int, length: int>>")
@@ -217,7 +217,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
 
     A passage counts if 64 characters of an item, or a shorter item as a
     whole, appear with few edits (``WINDOWS``). Case, punctuation and layout
-    play no part.
+    play no part. Passages of an item without an id have a null ``item_id``.
     """
     out = None
     for part in benchmark_passes(benchmark):

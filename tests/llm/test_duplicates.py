@@ -141,6 +141,15 @@ def test_leaks(spark, passages):
     assert decontaminate.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_of_items_without_an_id(spark, passages):
+    items, clean = passages
+    docs = spark.createDataFrame([(0, f"{clean[0]} {items[0]} {clean[1]} {items[1]}"), (1, clean[2]), (2, items[2])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, items[0]), (7, items[1]), (None, items[2])], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, None), (0, 7), (2, None)} and len(found) == 3
+    assert [r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_a_long_benchmark_takes_several_passes(spark, passages, monkeypatch):
     items, clean = passages
     monkeypatch.setattr(decontaminate, "PASS_BYTES", 200)
