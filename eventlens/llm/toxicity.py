@@ -25,9 +25,9 @@ SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 #: A word counts by its first letters, so that inflected forms share what is learned.
 STEMS = (4, 5)
-#: Bounds of the training sample: documents, and bytes of one text.
+#: Bounds of the training sample: documents, and bytes of all their texts.
 SAMPLE_DOCUMENTS = 6_000
-SAMPLE_TEXT_BYTES = 20_000
+SAMPLE_BYTES = 32_000_000
 #: Stems in fewer documents of the sample are ignored.
 MIN_DOCUMENTS = 4
 STEPS, RATE, SPARSITY = 120, 0.2, 1e-4
@@ -89,13 +89,24 @@ def learn(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
     documents: int = SAMPLE_DOCUMENTS,
 ) -> ToxicityModel:
-    """Fit a model on up to ``documents`` labelled documents that aren't held out. Rows with a null label or text teach nothing."""
+    """Fit a model on up to ``documents`` labelled documents that aren't held out. Rows with a null label or text teach nothing.
+
+    Texts are learned from whole, long ones too. Where the sample has more than
+    ``SAMPLE_BYTES``, documents are taken in random order as long as they fit.
+    """
     known = labels.select(F.col(doc_id).alias("key"), F.col(label).cast("int").alias("label"))
     known = known.where(~held_out(F.col("key")) & F.col("label").isNotNull())
     chosen = F.broadcast(sample_keys(known, "key", documents))  # bounded by ``documents``
     marked = F.broadcast(known.join(chosen, "key", "left_semi").groupBy("key").agg(F.max("label").alias("label")))
-    texts = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text")).where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    sample = texts.join(marked, "key").select("key", "text", "label").toArrow().sort_by([("key", "ascending"), ("text", "ascending")])
+    texts = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text")).where(F.col("text").isNotNull())
+    sizes = texts.join(marked, "key").groupBy("key").agg(F.sum(F.octet_length("text")).alias("size"))
+    left, too_much = SAMPLE_BYTES, []
+    for row in sizes.orderBy(F.xxhash64("key"), "key").collect():
+        if row.size <= left:
+            left -= row.size
+        else:
+            too_much.append(row.key)
+    sample = texts.join(marked.where(~F.col("key").isin(too_much)), "key").select("key", "text", "label").toArrow().sort_by([("key", "ascending"), ("text", "ascending")])
     return fit(sample["text"].to_pylist(), (sample["label"].to_numpy() == 1).astype(int))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -69,6 +70,22 @@ def test_toxicity_on_held_out_documents(spark, documents):
     assert [r.s.score for r in odd.collect()] == [0, 0, 0]
 
 
+def test_toxicity_learned_from_long_documents_only(spark, monkeypatch):
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(10, 300)]  # made up, as is the toxic one
+    def book(toxic):
+        sentences = [" ".join(rng.choices(words, k=12)) for _ in range(300)]
+        return ". ".join([*sentences[:200], *["you grobnik"] * toxic, *sentences[200:]])
+    rows = [(i, book(i % 3 == 0), int(i % 3 == 0)) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert docs.where("octet_length(text) < 20000").count() == 0
+    def right(model):
+        return docs.where((toxicity.score(F.col("text"), model)["score"] >= 0.5) == (F.col("toxic") == 1)).count()
+    assert right(toxicity.learn(docs.drop("toxic"), docs.drop("text"))) >= 0.95 * len(rows)
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 2_000_000)  # room for about half of them
+    assert right(toxicity.learn(docs.drop("toxic"), docs.drop("text"))) >= 0.95 * len(rows)
+
+
 def test_toxicity_without_labels(documents, spark):
     labels = spark.createDataFrame([(1, None), (2, 0)], "doc_id long, toxic int")
     model = toxicity.learn(documents, labels)
