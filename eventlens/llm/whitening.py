@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,7 +170,7 @@ def summed(vectors: DataFrame, width: int | None, kind: str, measure) -> dict[in
     added = found.groupBy("size", "place").agg(F.sum("vectors").alias("vectors"), F.sum("total").alias("total")).toArrow()
     out = {}
     for size in set(added["size"].to_pylist()):
-        rows = added.filter(pa.compute.equal(added["size"], size)).sort_by("place")
+        rows = added.filter(pc.equal(added["size"], size)).sort_by("place")
         out[size] = (rows["vectors"][0].as_py(), rows["total"].to_numpy().reshape(-1, width or size))
     return out
 
