@@ -123,9 +123,13 @@ def cdc_replication_delay(entries: DataFrame) -> DataFrame:
 
 
 def _keyed_changes(entries: DataFrame) -> DataFrame:
-    """One change per row element, keyed by ``(table_name, id)`` from its governing image."""
+    """One change per row element, keyed by ``(table_name, id)`` from its governing image.
+
+    Only inserts, updates and deletes change rows; entries of another or no
+    type are left out.
+    """
     images = _images(entries).where(
-        (F.col("image") == "after") | (F.col("event_type") == "DELETE")
+        (F.col("event_type").isin("INSERT", "UPDATE") & (F.col("image") == "after")) | (F.col("event_type") == "DELETE")
     )
     return images.select(
         "table_name", "log_file", "log_offset", "row_index", "event_type", "executed_at",
@@ -344,7 +348,7 @@ FROM binlog_entries
 BINLOG_APPLY_CHANGES_SQL = f"""
 WITH c AS (
   SELECT table_name, log_file, log_offset, row_index, event_type, {_CELLS} AS cells FROM {_IMAGES_SQL} i
-  WHERE image = 'after' OR event_type = 'DELETE'),
+  WHERE (event_type IN ('INSERT', 'UPDATE') AND image = 'after') OR event_type = 'DELETE'),
 k AS (SELECT *, cells['id'] AS id FROM c),
 l AS (SELECT * FROM k WHERE id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY log_file DESC, log_offset DESC, row_index DESC) = 1)

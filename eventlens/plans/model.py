@@ -107,12 +107,15 @@ def _threshold_counts(scored: DataFrame, score: str, label: str, group: str | No
 
 
 def roc_curve(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """``threshold, fpr, tpr``: one point per distinct score, counting rows with score at least it."""
+    """``threshold, fpr, tpr``: one point per distinct score, counting rows with score at least it.
+
+    A rate over a label that no row has is null.
+    """
     counts = suffix_sums(_threshold_counts(scored, score, label), "threshold", ["pos", "neg"])
     return counts.select(
         "threshold",
-        (F.col("ge_neg") / F.col("total_neg")).cast("double").alias("fpr"),
-        (F.col("ge_pos") / F.col("total_pos")).cast("double").alias("tpr"),
+        F.try_divide("ge_neg", "total_neg").cast("double").alias("fpr"),
+        F.try_divide("ge_pos", "total_pos").cast("double").alias("tpr"),
     )
 
 
@@ -128,7 +131,7 @@ def area_under_roc(scored: DataFrame, score: str, label: str, group: str | None
     wins = F.col("pos") * (below + F.col("neg") * F.lit(0.5))
     return counts.groupBy(*keys).agg(
         (F.sum("pos") + F.sum("neg")).alias("examples"),
-        (F.sum(wins) / (F.first("total_pos") * F.first("total_neg"))).cast("double").alias("auc"),
+        F.try_divide(F.sum(wins), F.first("total_pos") * F.first("total_neg")).cast("double").alias("auc"),
     )
 
 
@@ -203,7 +206,7 @@ c AS (SELECT CAST(prod_rod_rate AS DOUBLE) AS threshold, count(*) FILTER (WHERE
              count(*) FILTER (WHERE label <> 1) AS neg FROM e WHERE prod_rod_rate IS NOT NULL GROUP BY 1),
 s AS (SELECT threshold, sum(pos) OVER (ORDER BY threshold DESC) AS ge_pos, sum(neg) OVER (ORDER BY threshold DESC) AS ge_neg,
              sum(pos) OVER () AS p, sum(neg) OVER () AS n FROM c)
-SELECT threshold, ge_neg / n AS fpr, ge_pos / p AS tpr FROM s
+SELECT threshold, ge_neg / nullif(n, 0) AS fpr, ge_pos / nullif(p, 0) AS tpr FROM s
 """
 
 REPURCHASE_AUC_SQL = f"""
@@ -213,6 +216,6 @@ c AS (SELECT CAST(prod_rod_rate AS DOUBLE) AS t, count(*) FILTER (WHERE label =
 s AS (SELECT *, sum(neg) OVER (ORDER BY t ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below,
              sum(pos) OVER () AS p, sum(neg) OVER () AS n FROM c)
 SELECT 'prod_rod_rate' AS score_name, CAST(sum(pos) + sum(neg) AS BIGINT) AS examples,
-       sum(pos * (coalesce(below, 0) + 0.5 * neg)) / (any_value(p) * any_value(n)) AS auc
+       sum(pos * (coalesce(below, 0) + 0.5 * neg)) / nullif(any_value(p) * any_value(n), 0) AS auc
 FROM s
 """

@@ -143,13 +143,17 @@ def product_names(changes: DataFrame) -> DataFrame:
 
 
 def trade_price_by_product(details: DataFrame, products: DataFrame) -> DataFrame:
-    """``dt, p_id, p_name, price``: turnover per product in each hourly slot (not cumulative)."""
+    """``dt, p_id, p_name, price``: turnover per product in each hourly slot (not cumulative).
+
+    A product without a change of its own takes the smallest name of all its
+    order lines, so it has one name in every slot.
+    """
     lines = details.select(
         "p_id", "p_name", "detail_price", F.date_trunc("hour", "create_time").alias("dt")
     ).where(F.col("p_id").isNotNull() & F.col("dt").isNotNull())
     slots = lines.groupBy("dt", "p_id").agg(
-        F.sum("detail_price").alias("price"), F.min(F.trim(F.col("p_name"))).alias("_own_name")
-    )
+        F.sum("detail_price").alias("price"), F.min(F.trim(F.col("p_name"))).alias("_slot_name")
+    ).withColumn("_own_name", F.min("_slot_name").over(Window.partitionBy("p_id")))  # one row an hour
     named = slots.join(
         products.select(F.col("id").alias("p_id"), F.col("p_name").alias("_catalog_name"), F.lit(True).alias("_known")),
         "p_id",
@@ -195,7 +199,12 @@ def _payload(metric: str, fields: list[tuple[str, Column]]) -> Column:
 
 
 def publish_metrics(total: DataFrame, by_product: DataFrame, by_city: DataFrame, ratio: DataFrame) -> DataFrame:
-    """One tagged feed ``metric, dt, label, amount, user_cnt, payload`` of the four metrics."""
+    """One tagged feed ``metric, dt, label, amount, user_cnt, payload`` of the four metrics.
+
+    Products are named only by name here, so those that share one have their
+    prices of an hour added up.
+    """
+    by_product = by_product.groupBy("dt", "p_name").agg(F.sum("price").cast(MONEY).alias("price"))
     dt_text = F.date_format("dt", TIME)
     null_s, null_d, null_l = F.lit(None).cast("string"), F.lit(None).cast(MONEY), F.lit(None).cast("bigint")
     feeds = [
@@ -226,15 +235,10 @@ def publish_metrics(total: DataFrame, by_product: DataFrame, by_city: DataFrame,
 
 
 def metric_cells(feed: DataFrame) -> DataFrame:
-    """``metric, dt, label, place, cell, value``: the one value of each feed row as text.
-
-    ``place`` tells apart rows that agree in metric, time and label, such as two products of one name.
-    """
-    same = Window.partitionBy("metric", "dt", "label").orderBy("amount", "user_cnt")
+    """``metric, dt, label, cell, value``: the one value of each feed row as text; rows without a value have no cell."""
     value = F.coalesce(F.col("amount").cast(MONEY).cast("string"), F.col("user_cnt").cast("string"))
     cell = F.when(F.col("metric").isin("TotalPrice", "PriceByPrd"), "price").otherwise("userCnt")
-    placed = feed.select("metric", "dt", "label", F.row_number().over(same).alias("place"), cell.alias("cell"), value.alias("value"))
-    return placed.where(F.col("value").isNotNull())
+    return feed.select("metric", "dt", "label", cell.alias("cell"), value.alias("value")).where(F.col("value").isNotNull())
 
 
 def store_and_publish_metrics(feed: DataFrame, store_root: str, topic_root: str, version: int) -> None:
@@ -245,7 +249,7 @@ def store_and_publish_metrics(feed: DataFrame, store_root: str, topic_root: str,
     the feed no longer has go. Both writes build on the state before
     ``version``, so a repeated batch changes nothing.
     """
-    keys = ["metric", "dt", "label", "place", "cell"]
+    keys = ["metric", "dt", "label", "cell"]
     cells, before = metric_cells(feed), read_before(feed.sparkSession, store_root, version)
     if before is None:
         stored = cells.withColumn("version", F.lit(version).cast("bigint"))
@@ -632,7 +636,7 @@ FROM (SELECT date_trunc('hour', order_time) AS dt, sum(total_price) AS p FROM {_
 """
 
 TRADE_TURNOVER_BY_PRODUCT_SQL = f"""
-SELECT s.dt, s.p_id, CASE WHEN pr.id IS NOT NULL THEN pr.p_name ELSE s.own END AS p_name,
+SELECT s.dt, s.p_id, CASE WHEN pr.id IS NOT NULL THEN pr.p_name ELSE min(s.own) OVER (PARTITION BY s.p_id) END AS p_name,
   CAST(s.price AS DECIMAL(18,2)) AS price
 FROM (SELECT date_trunc('hour', create_time) AS dt, p_id, sum(detail_price) AS price, min(trim(p_name)) AS own
       FROM {_DETAILS_SQL} d WHERE p_id IS NOT NULL AND create_time IS NOT NULL GROUP BY 1, 2) s
@@ -665,7 +669,7 @@ SELECT 'PriceByPrd', dt, p_name, price, NULL,
   '{{"metric":"PriceByPrd","dt":"' || {_DT} || '"' ||
   CASE WHEN p_name IS NULL THEN '' ELSE ',"pName":' || CAST(to_json(p_name) AS VARCHAR) END ||
   CASE WHEN price IS NULL THEN '' ELSE ',"price":' || CAST(price AS VARCHAR) END || '}}'
-FROM ({TRADE_TURNOVER_BY_PRODUCT_SQL}) p
+FROM (SELECT dt, p_name, CAST(sum(price) AS DECIMAL(18,2)) AS price FROM ({TRADE_TURNOVER_BY_PRODUCT_SQL}) t GROUP BY dt, p_name) p
 UNION ALL
 SELECT 'RegisterUserCnt', NULL, city, NULL, user_cnt,
   '{{"metric":"RegisterUserCnt","city":' || CAST(to_json(city) AS VARCHAR) || ',"userCnt":' || CAST(user_cnt AS VARCHAR) || '}}'

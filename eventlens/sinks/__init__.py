@@ -10,6 +10,7 @@ from eventlens.sinks.files import (
 from eventlens.sinks.stores import (
     read_kv_list,
     read_kv_set,
+    read_topic,
     read_versioned_rows,
     sink_kv_list,
     sink_kv_set,
@@ -25,6 +26,7 @@ __all__ = [
     "read_latest_snapshot",
     "read_kv_list",
     "read_kv_set",
+    "read_topic",
     "read_versioned_rows",
     "sink_kv_list",
     "sink_kv_set",

@@ -1,22 +1,22 @@
-"""Topic, key-value, list and wide-row stores kept as versioned Parquet.
+"""Topic, key-value, list and wide-row stores kept as Parquet.
 
 The semantics are those of the services such jobs usually write to: a
 key-value ``SET`` where the last write wins, a list ``LPUSH`` that keeps
 duplicates newest first, and a wide-row store whose cells carry versions and
-where writing a null leaves the stored cell alone. Each write merges the new
-rows with the newest stored version in one distributed job and commits a new
-version, so replaying the same write gives the same state.
+where writing a null leaves the stored cell alone. A write adds only its own
+rows (see :mod:`eventlens.sinks.deltas`), and repeating it changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.sinks.files import read_latest_snapshot, sink_parquet_snapshot
-from eventlens.sinks.versions import read_before
+from eventlens.operators.windows import sequence_numbers
+from eventlens.sinks.deltas import newest, read_deltas, write_delta
+from eventlens.sinks.versions import read_all_versions, read_before, read_latest, write_version
 
 
 def sink_topic(
@@ -32,9 +32,11 @@ def sink_topic(
     """Publish rows to ``topic``: to Kafka when options are given, else append to a file-backed topic.
 
     ``key`` and ``value`` are column names (cast to bytes); ``partition`` is an
-    optional column with the target partition. File-backed offsets are
-    assigned per partition after the existing ones, with a row number over the
-    key so that replays are deterministic.
+    optional column with the target partition. A file-backed topic gets one
+    folder a write, read with :func:`read_topic`. Offsets go on after the last
+    ones of each partition, in an order drawn from the record itself, so a
+    repeated write gives the same; a partition's records are numbered in many
+    tasks.
     """
     key_col = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
     value_col = F.col(value).cast("binary")
@@ -47,86 +49,71 @@ def sink_topic(
             writer = writer.option(k, v)
         writer.save()
         return
-    spark = df.sparkSession
-    existing = _base(spark, target, version)
-    base = F.lit(0).cast("bigint")
-    if existing is not None:
-        ends = existing.where(F.col("topic") == topic).groupBy("partition").agg(
-            (F.max("offset") + 1).alias("next_offset")
-        )
-        out = out.join(ends, "partition", "left")
-        base = F.coalesce(F.col("next_offset"), F.lit(0).cast("bigint"))
-    else:
-        out = out.withColumn("next_offset", F.lit(0).cast("bigint"))
-    order = Window.partitionBy("partition").orderBy(F.col("key"), F.col("value"))
-    published = out.select(
+    spark, ends_root = df.sparkSession, f"{target.rstrip('/')}/ends"
+    ends = read_latest(spark, ends_root) if version is None else read_before(spark, ends_root, version)
+    if ends is None:
+        ends = spark.createDataFrame([], "topic string, partition int, next_offset long")
+    counts = out.groupBy(F.lit(topic).alias("topic"), "partition").agg(F.count(F.lit(1)).alias("next_offset"))
+    moved = ends.unionByName(counts).groupBy("topic", "partition").agg(F.sum("next_offset").alias("next_offset"))
+    write_version(moved, ends_root, version)  # first, so that a write that breaks off leaves a gap, never an offset twice
+    draw = F.xxhash64("key", "value")
+    numbered = sequence_numbers(
+        out.withColumn("_draw", draw), ["partition"], [F.col("_draw"), F.col("key"), F.col("value")], F.shiftright("_draw", 52), out="_n"
+    )
+    first = ends.where(F.col("topic") == topic).select("partition", "next_offset")
+    published = numbered.join(first, "partition", "left").select(
         "key",
         "value",
         F.lit(topic).alias("topic"),
         F.col("partition"),
-        (base + F.row_number().over(order) - 1).alias("offset"),
+        (F.coalesce("next_offset", F.lit(0)) + F.col("_n") - 1).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    merged = published if existing is None else existing.unionByName(published)
-    sink_parquet_snapshot(merged, target, version)
-
+    write_version(published, target, version)
 
-def _base(spark: SparkSession, root: str, version: int | None) -> DataFrame | None:
-    """The state a write builds on: the newest version, or the newest one before ``version``.
 
-    Building version ``b`` only from versions older than ``b`` makes a
-    rewrite of ``b`` (a replayed batch) produce the same state again.
-    """
-    if version is None:
-        return read_latest_snapshot(spark, root)
-    return read_before(spark, root, version)
+def read_topic(spark: SparkSession, root: str) -> DataFrame | None:
+    """All records of a file-backed topic."""
+    records = read_all_versions(spark, root, "_write")
+    return None if records is None else records.drop("_write")
 
 
 def sink_kv_set(df: DataFrame, root: str, key: str, value: str, order: str, version: int | None = None) -> None:
     """Key-value ``SET``: per key, the value with the greatest ``order`` wins, across writes."""
-    spark = df.sparkSession
-    new = df.select(F.col(key).alias("key"), F.col(value).alias("value"), F.col(order).alias("order"))
-    existing = _base(spark, root, version)
-    merged = new if existing is None else existing.unionByName(new)
-    latest = merged.groupBy("key").agg(
-        F.max_by(F.struct("value", "order"), F.col("order")).alias("_w")
-    ).select("key", "_w.value", "_w.order")
-    sink_parquet_snapshot(latest, root, version)
+    rows = df.select(F.col(key).alias("key"), F.col(value).alias("value"), F.col(order).alias("order"))
+    write_delta(rows, root, ["key"], newest(["key"], "order"), version)
 
 
 def read_kv_set(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_latest_snapshot(spark, root)
+    return read_deltas(spark, root, newest(["key"], "order"))
 
 
 def sink_kv_list(
     df: DataFrame, root: str, key: str, value: str, order: Sequence[str], version: int | None = None
 ) -> None:
-    """List ``LPUSH`` in ``order``: each key's list is stored newest first, duplicates kept.
+    """List ``LPUSH`` in ``order``: the entries are added to each key's list, duplicates kept.
 
-    The list is kept as one row per entry with its position, never as one
-    large array, so a key with a huge list is still spread over many tasks.
-    Rows are laid out by key and sorted by position within each file.
+    The list is kept as one row per entry, never as one large array, so a key
+    with a huge list is still spread over many tasks.
     """
-    spark = df.sparkSession
-    new = df.select(F.col(key).alias("key"), F.col(value).alias("value"), *[F.col(c) for c in order])
-    stamped = new.withColumn("entry", F.struct(*[F.col(c) for c in order]))
-    existing = _base(spark, root, version)
-    if existing is not None:
-        stamped = existing.select("key", "value", "entry").unionByName(stamped.select("key", "value", "entry"))
-    else:
-        stamped = stamped.select("key", "value", "entry")
-    from eventlens.operators.windows import sequence_numbers
-
-    ranked = sequence_numbers(stamped, ["key"], [F.col("entry").desc(), F.col("value").asc_nulls_last()],
-                              bucket=F.col("entry").getField(order[0]), bucket_descending=True, out="pos",
-                              null_safe=True)
-    laid_out = ranked.repartition("key").sortWithinPartitions("key", "pos")
-    sink_parquet_snapshot(laid_out, root, version)
+    rows = df.select(F.col(key).alias("key"), F.col(value).alias("value"), F.struct(*order).alias("entry"))
+    write_delta(rows, root, ["key"], lambda entries: entries, version)
 
 
 def read_kv_list(spark: SparkSession, root: str) -> DataFrame | None:
-    return read_latest_snapshot(spark, root)
+    """``key, value, entry, pos``: every list with its positions from 1, the newest entry first."""
+    entries = read_deltas(spark, root, lambda rows: rows)
+    if entries is None:
+        return None
+    newest_first = F.col("entry").getField(entries.schema["entry"].dataType.fieldNames()[0])
+    return sequence_numbers(entries, ["key"], [F.col("entry").desc(), F.col("value").asc_nulls_last()],
+                            bucket=newest_first, bucket_descending=True, out="pos", null_safe=True)
+
+
+def _newest_cells(cells: DataFrame) -> DataFrame:
+    found = cells.groupBy("key", "column").agg(F.max_by(F.struct("value", "version"), F.struct("version", "value")).alias("c"))
+    return found.select("key", "column", "c.value", "c.version")
 
 
 def sink_versioned_upsert(
@@ -137,24 +124,18 @@ def sink_versioned_upsert(
     Cells are stored long-form as ``(key, column, value, version)`` text, one
     per key and column, so wide rows never have to fit one record.
     """
-    spark = df.sparkSession
     cols = [c for c in (columns or df.columns) if c not in (key, version)]
     cells = df.select(
         F.col(key).alias("key"),
-        F.col(version).alias("version"),
         F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])).alias("cell"),
+        F.col(version).alias("version"),
     ).select("key", "cell.column", "cell.value", "version").where(F.col("value").isNotNull())
-    existing = _base(spark, root, write_version)
-    merged = cells if existing is None else existing.unionByName(cells)
-    latest = merged.groupBy("key", "column").agg(
-        F.max_by(F.struct("value", "version"), F.struct("version", "value")).alias("c")
-    ).select("key", "column", "c.value", "c.version")
-    sink_parquet_snapshot(latest, root, write_version)
+    write_delta(cells, root, ["key"], _newest_cells, write_version)
 
 
 def read_versioned_rows(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame | None:
     """Pivot stored cells back into one wide row per key, with ``version`` the newest cell version."""
-    cells = read_latest_snapshot(spark, root)
+    cells = read_deltas(spark, root, _newest_cells)
     if cells is None:
         return None
     return cells.groupBy("key").agg(

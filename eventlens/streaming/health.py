@@ -51,20 +51,23 @@ class ProgressRecorder(StreamingQueryListener):
 
 
 def stream_health_report(progress: DataFrame) -> DataFrame:
-    """``name, query_id, batches, input_rows, last_batch, status`` per query.
+    """``job, status, batches, records, last_batch`` per query, by its name.
 
     ``status`` is ``failed`` when the query ended with an error, ``finished``
     when it ended cleanly and ``active`` otherwise.
     """
-    return progress.groupBy("name", "query_id").agg(
-        F.count(F.when(F.col("kind") == "progress", 1)).alias("batches"),
-        F.coalesce(F.sum("input_rows"), F.lit(0)).alias("input_rows"),
-        F.max("batch_id").alias("last_batch"),
+    status = (
         F.when(F.max(F.when(F.col("kind") == "terminated", 1)).isNull(), F.lit("active"))
         .when(F.max(F.col("error").isNotNull().cast("int")) == 1, F.lit("failed"))
         .otherwise(F.lit("finished"))
-        .alias("status"),
     )
+    return progress.groupBy("query_id").agg(
+        F.max("name").alias("job"),
+        status.alias("status"),
+        F.count(F.when(F.col("kind") == "progress", 1)).alias("batches"),
+        F.coalesce(F.sum("input_rows"), F.lit(0)).alias("records"),
+        F.max("batch_id").alias("last_batch"),
+    ).drop("query_id")
 
 
 def stream_health_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def stream_health_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         source = table_path(base_dir, "app_log")
         parsed = applog.ingest_app_log(stream_table(spark, source, LINE_SCHEMA))
-        finish(start(parsed, scratch_path(spark, "health-ingest"), output_mode="append", name="app_log_ingest",
+        finish(start(parsed, scratch_path(spark, "health-ingest"), output_mode="append", name="app_log_to_table",
                      sink_format="noop"))
         summary = applog.app_error_summary(applog.ingest_app_log(stream_table(spark, source, LINE_SCHEMA)))
         finish(start(summary, scratch_path(spark, "health-summary"), output_mode="complete", name="app_error_summary",

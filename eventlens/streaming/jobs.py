@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.plans import applog, events, items, trade
 from eventlens.session import pin_utc
-from eventlens.sinks.stores import sink_kv_set
+from eventlens.sinks.stores import read_kv_set, sink_kv_set
 from eventlens.sources.files import LINE_SCHEMA
 from eventlens.sources.topics import stream_table, stream_topic
 from eventlens.sinks.versions import write_version
@@ -23,8 +23,8 @@ from eventlens.streaming.operators import stream_new_keys
 from eventlens.streaming.runner import (
     batch_partition_writer,
     finish,
-    latest_table,
     read_batches,
+    read_upserts,
     start,
     upsert_writer,
     version_before,
@@ -72,7 +72,7 @@ def cheat_burst_alerts_stream(spark, source, store_root, checkpoint, max_files=N
 
 def read_alerts(spark: SparkSession, store_root: str) -> DataFrame:
     """Current alerts from the key-value store written by :func:`cheat_burst_alerts_stream`."""
-    kv = latest_table(spark, store_root)
+    kv = read_kv_set(spark, store_root)
     schema = "account string, window_start timestamp, window_end timestamp, n long, mean_gap_ms long, alert boolean"
     rows = kv.select(F.from_json("value", schema).alias("a")).select("a.*")
     return rows.where("alert").drop("alert")
@@ -231,7 +231,7 @@ def trade_turnover_stream(spark, topic_source, buckets_root, checkpoint, max_fil
 
 def read_cumulative_turnover(spark: SparkSession, buckets_root: str) -> DataFrame:
     """Cumulative turnover at the end of each hour from the upserted hourly sums."""
-    buckets = latest_table(spark, buckets_root)
+    buckets = read_upserts(spark, buckets_root, ["dt"])
     running = F.sum("bucket_price").over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, 0))
     return buckets.select("dt", running.cast(trade.MONEY).alias("price"))
 
@@ -249,7 +249,7 @@ def account_threshold_counts_stream(spark, source, counts_root, checkpoint, max_
 
 def read_threshold_counts(spark: SparkSession, counts_root: str, keep_at: int = 3) -> DataFrame:
     """The evicting counters of every day so far, replayed from the stored daily counts."""
-    return items.threshold_counts(latest_table(spark, counts_root), "account", keep_at)
+    return items.threshold_counts(read_upserts(spark, counts_root, ["account", "day"]), "account", keep_at)
 
 
 def binlog_row_images_stream(spark, source, out_root, checkpoint, max_files=None) -> StreamingQuery:

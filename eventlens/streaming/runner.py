@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.sinks.deltas import BATCH, newest, read_deltas, write_delta
 from eventlens.sinks.versions import read_all_versions, read_before, read_latest, write_version
 
 
@@ -59,26 +61,25 @@ def latest_table(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def upsert_writer(root: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A batch writer that replaces rows by key and commits the table as version ``batch_id``.
+    """A batch writer that replaces rows by key; read the table with :func:`read_upserts`.
 
     Update-mode aggregates emit the full new value of every changed key, so
-    replacing by key keeps the table equal to the aggregate so far; replaying
-    a batch writes a new attempt of the same version from the same earlier
-    version.
+    replacing by key keeps the table equal to the aggregate so far. Only the
+    changed rows are written, and a repeated batch changes nothing.
     """
-    keys = list(keys)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = version_before(spark, root, batch_id)
-        merged = batch
-        if previous is not None:
-            merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        write_version(merged, root, batch_id)
+        write_delta(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), root, keys, newest(keys), batch_id)
 
     return write
 
 
+def read_upserts(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame | None:
+    """The rows that :func:`upsert_writer` keeps: the newest of each key."""
+    rows = read_deltas(spark, root, newest(keys))
+    return None if rows is None else rows.drop(BATCH)
+
+
 def batch_partition_writer(root: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
     """A batch writer that stores each batch's output as version ``batch_id``; a replay supersedes it."""
 

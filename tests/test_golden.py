@@ -1,10 +1,11 @@
 """Worked examples with expected values computed by hand, on small made-up rows."""
 
+import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from eventlens.plans import gamelog, items, trade, weblog
+from eventlens.plans import binlog, gamelog, items, model, trade, weblog
 from eventlens.streaming.operators import threshold_step
 
 BASE = datetime(2026, 3, 2, 8, 0, 0, tzinfo=timezone(timedelta(hours=8)))
@@ -159,3 +160,61 @@ def test_threshold_counts_daily_fold(spark):
         got.setdefault(str(r.day), {})[r.account] = r.total
     assert got == {"2026-03-02": {"a": 1, "b": 3}, "2026-03-03": {"b": 3}, "2026-03-04": {"a": 1, "b": 3},
                    "2026-03-05": {"b": 3, "c": 1}}
+
+
+def _change(offset, topic, op="INSERT", ts=0, **after):
+    value = json.dumps({"op": op, "table": topic.removeprefix("trade_"), "database": "shop", "ts": ts, "after": after}, ensure_ascii=False)
+    return (str(after.get("id")).encode(), value.encode(), topic, 0, offset, BASE, 0)
+
+
+#: Made-up shop changes: two products of one name, one without a change whose lines spell it in several ways,
+#: and an order whose first copy has an impossible time.
+SHOP = [
+    _change(0, "trade_product", id="1", p_name="Tea"),
+    _change(1, "trade_product", id="2", p_name="Tea"),
+    _change(2, "trade_order_detail", id="1", p_id="1", p_name="Tea", total_price="10", create_time="2026-03-02 08:05:00"),
+    _change(3, "trade_order_detail", id="2", p_id="2", p_name="Tea", total_price="5", create_time="2026-03-02 08:50:00"),
+    _change(4, "trade_order_detail", id="3", p_id="9", p_name="cup", total_price="1", create_time="2026-03-02 08:00:00"),
+    _change(5, "trade_order_detail", id="4", p_id="9", p_name=" Cup ", total_price="2", create_time="2026-03-02 09:00:00"),
+    _change(6, "trade_order_detail", id="5", p_id="8", p_name=None, total_price=None, create_time="2026-03-02 09:00:00"),
+    _change(7, "trade_order", id="1", user_id="7", total_price="3", order_time="2026-02-30 08:00:00"),
+    _change(8, "trade_order", id="1", user_id="7", total_price="4", order_time="2026-03-02 09:10:00"),
+    _change(9, "trade_order", id="1", user_id="7", total_price="6", order_time="2026-03-02 10:10:00"),
+]
+TOPIC_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+SHOP_FEED = {
+    ("TotalPrice", 9, None, "4.00", None), ("PriceByPrd", 8, "Tea", "15.00", None), ("PriceByPrd", 8, "Cup", "1.00", None),
+    ("PriceByPrd", 9, "Cup", "2.00", None), ("PriceByPrd", 9, None, None, None), ("UserRatio", 9, "新客", None, 1),
+}
+
+
+def test_products_in_the_metric_feed(spark):
+    changes = trade.landed_changes(spark.createDataFrame(SHOP, TOPIC_SCHEMA))
+    orders, details, products = trade.orders(changes), trade.order_details(changes), trade.product_names(changes)
+    by_product = trade.trade_price_by_product(details, products)
+    names = {(r.p_id, r.p_name) for r in by_product.collect()}
+    assert names == {(1, "Tea"), (2, "Tea"), (9, "Cup"), (8, None)}
+    feed = trade.publish_metrics(
+        trade.trade_total_price(orders), by_product, trade.trade_users_by_city(trade.current_users(changes)), trade.trade_user_ratio(orders)
+    )
+    rows = [(r.metric, r.dt.hour, r.label, r.amount and str(r.amount), r.user_cnt) for r in feed.collect()]
+    assert sorted(rows, key=str) == sorted(SHOP_FEED, key=str)
+    cells = trade.metric_cells(feed).collect()
+    assert len(cells) == len({(r.metric, r.dt, r.label, r.cell) for r in cells}) == 5
+    points = trade.latest_metric_points(feed).where("label = 'Cup'").orderBy("rank").collect()
+    assert [(r.rank, r.dt.hour, str(r.amount)) for r in points] == [(1, 9, "2.00"), (2, 8, "1.00")]
+
+
+def test_roc_with_one_label(spark):
+    rows = spark.createDataFrame([(0.5, 1), (0.7, 1), (None, 0)], "score double, label int")
+    assert sorted(map(tuple, model.roc_curve(rows, "score", "label").collect())) == [(0.5, None, 1.0), (0.7, None, 0.5)]
+    assert tuple(model.area_under_roc(rows, "score", "label").first()) == (2, None)
+
+
+def test_changes_of_unknown_type_change_nothing(spark):
+    cells = "array<struct<name: string, value: string, mysql_type: string, updated: boolean>>"
+    schema = f"log_file string, log_offset long, event_type string, rows array<struct<before: {cells}, after: {cells}>>"
+    image = [("id", "1", "int", True)]
+    entries = spark.createDataFrame([("f", 1, "INSERT", [([], image)]), ("f", 2, None, [([], image)]), ("f", 3, "ALTER", [([], image)])], schema)
+    entries = entries.selectExpr("*", "'t' AS table_name", "'ROWDATA' AS entry_type", "false AS is_ddl", "'s' AS schema_name", "timestamp'2026-03-02' AS executed_at")
+    assert [(r.id, r.last_offset) for r in binlog.cdc_apply_changes(entries).collect()] == [("1", 1)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import basket, customers, items, trade, weblog
 from eventlens.plans.common import read, read_lines, write_with_quarantine
-from eventlens.sinks.files import read_latest_snapshot
+from eventlens.sinks.stores import read_kv_list, read_topic
 from eventlens.sources.files import scan_table
 from tests.oracle import spark_rows
 
@@ -28,7 +28,7 @@ def test_publish_and_decode_frames(spark, sf001, scratch):
     frames = customers.export_framed_records(read(spark, sf001, "customer"), "c_custkey", "c_name")
     root = os.path.join(scratch, "topic")
     customers.publish_frames(frames, root, "customers")
-    topic = read_latest_snapshot(spark, root)
+    topic = read_topic(spark, root)
     decoded = customers.ingest_framed_records(topic)
     back = decoded.join(topic.select("topic", "partition", "offset", F.col("key").cast("string").alias("k")),
                         ["topic", "partition", "offset"])
@@ -73,7 +73,7 @@ def test_recent_items_list_store(spark, sf001, scratch):
     parsed = items.ingest_item_events(read_lines(spark, sf001, "item_events"))
     root = os.path.join(scratch, "lists")
     items.write_recent_items(parsed, root)
-    stored = read_latest_snapshot(spark, root).select(F.col("key").alias("account"), "pos", F.col("value").alias("item"))
+    stored = read_kv_list(spark, root).select(F.col("key").alias("account"), "pos", F.col("value").alias("item"))
     want = items.account_recent_items(parsed).select("account", "pos", "item")
     assert spark_rows(stored) == spark_rows(want)
 

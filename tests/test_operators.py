@@ -145,12 +145,12 @@ def test_topic_sink_and_range_scan(spark, scratch):
     df = spark.createDataFrame([(str(i), f"v{i}", i % 2) for i in range(10)], "k string, v string, p int")
     stores.sink_topic(df, root, "t", value="v", key="k", partition="p")
     stores.sink_topic(df, root, "t", value="v", key="k", partition="p")
-    topic = file_sinks.read_latest_snapshot(spark, root)
-    assert topic.count() == 20
+    topic = stores.read_topic(spark, root)
+    assert topic.count() == 20 == topic.select("partition", "offset").distinct().count()
     assert topic.groupBy("partition").agg(F.max("offset").alias("m")).where("m = 9").count() == 2
     ranges = spark.createDataFrame([("t", 0, 2, 5)], "topic string, partition int, from_offset long, until_offset long")
     assert sorted(r.offset for r in scan_topic_range(topic, ranges).collect()) == [2, 3, 4]
-    assert scan_topic(spark, file_sinks.read_latest_snapshot(spark, root).inputFiles()[0], ["t"]).count() > 0
+    assert scan_topic(spark, topic.inputFiles()[0], ["t"]).count() > 0
 
 
 def test_stream_operators(spark, scratch):

@@ -4,11 +4,12 @@ from pyspark.sql import functions as F
 
 from eventlens.plans import applog, events, gamelog, items, trade
 from eventlens.plans.common import read_lines
+from eventlens.sinks.stores import read_topic
 from eventlens.sources.files import scan_lines, table_path
 from eventlens.streaming import jobs
 from eventlens.streaming.health import stream_health_report_job
 from eventlens.streaming.operators import read_first_times
-from eventlens.streaming.runner import latest_table, read_batches, upsert_writer
+from eventlens.streaming.runner import latest_table, read_batches, read_upserts, upsert_writer
 from tests.oracle import spark_rows
 from tests.streams import split_table, stage
 
@@ -26,7 +27,7 @@ def test_sliding_counts_resume_equals_batch(spark, sf001, scratch):
     jobs.item_sliding_counts_stream(spark, inbox, out, ck, max_files=1)
     stage(files, inbox, 3)
     jobs.item_sliding_counts_stream(spark, inbox, out, ck, max_files=1)
-    got = latest_table(spark, out)
+    got = read_upserts(spark, out, ["item", "window_start"])
     want = items.item_sliding_counts(items.ingest_item_events(scan_lines(spark, sf001, "item_events")))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
 
@@ -38,7 +39,7 @@ def test_upsert_replay_is_idempotent(spark, scratch):
     batch = spark.createDataFrame([("a", 2)], "k string, n long")
     write(batch, 1)
     write(batch, 1)
-    assert sorted(map(tuple, latest_table(spark, root).collect())) == [("a", 2), ("b", 1)]
+    assert sorted(map(tuple, read_upserts(spark, root, ["k"]).collect())) == [("a", 2), ("b", 1)]
 
 
 def test_cheat_alerts_stream(spark, sf001, scratch):
@@ -127,11 +128,11 @@ def test_log_streams_equal_batch(spark, sf001, scratch):
     wc, ck1 = os.path.join(scratch, "wc"), os.path.join(scratch, "ck1")
     jobs.log_word_counts_stream(spark, inbox, wc, ck1, max_files=1)
     want = applog.log_word_counts_per_batch(parsed)
-    assert spark_rows(latest_table(spark, wc).select(*want.columns)) == spark_rows(want)
+    assert spark_rows(read_upserts(spark, wc, ["batch_start", "word"]).select(*want.columns)) == spark_rows(want)
     run, ck2 = os.path.join(scratch, "run"), os.path.join(scratch, "ck2")
     jobs.log_running_word_count_stream(spark, inbox, run, ck2, max_files=1)
     want = applog.log_running_word_count(parsed)
-    assert spark_rows(latest_table(spark, run).select(*want.columns)) == spark_rows(want)
+    assert spark_rows(read_upserts(spark, run, ["word"]).select(*want.columns)) == spark_rows(want)
     good, bad, ck3, counts = (os.path.join(scratch, x) for x in ("good", "bad", "ck3", "counts"))
     jobs.app_log_to_table_stream(spark, inbox, good, bad, ck3, max_files=1, counts_root=counts)
     reported = read_batches(spark, counts).agg(F.sum("rows_written"), F.sum("rows_quarantined")).first()
@@ -146,7 +147,7 @@ def test_event_window_sums_stream(spark, sf001, scratch):
     out, ck = os.path.join(scratch, "u"), os.path.join(scratch, "ck")
     jobs.events_window_sum_stream(spark, inbox, out, ck, keyed=True, max_files=1)
     want = events.user_window_value_sum_job(spark, sf001)
-    assert spark_rows(latest_table(spark, out).select(*want.columns)) == spark_rows(want)
+    assert spark_rows(read_upserts(spark, out, ["user_id", "window_start"]).select(*want.columns)) == spark_rows(want)
 
 
 def test_turnover_stream(spark, sf001, scratch):
@@ -159,11 +160,13 @@ def test_turnover_stream(spark, sf001, scratch):
 
 
 def test_health_report(spark, sf001):
-    report = {r.name: r for r in stream_health_report_job(spark, sf001).collect()}
-    assert set(report) >= {"app_log_ingest", "app_error_summary"}
+    found = stream_health_report_job(spark, sf001)
+    assert found.columns == ["job", "status", "batches", "records", "last_batch"]
+    report = {r.job: r for r in found.collect()}
+    assert set(report) == {"app_log_to_table", "app_error_summary"}
     for r in report.values():
         assert r.status == "finished" and r.batches >= 1
-    assert report["app_log_ingest"].input_rows == scan_lines(spark, sf001, "app_log").count()
+        assert r.records == scan_lines(spark, sf001, "app_log").count()
 
 
 def test_trade_monitor_stream_equals_batch(spark, sf001, scratch):
@@ -180,10 +183,10 @@ def test_trade_monitor_stream_equals_batch(spark, sf001, scratch):
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
     cells = latest_table(spark, store)
     assert spark_rows(cells.drop("version")) == spark_rows(trade.metric_cells(want))
-    records = latest_table(spark, topic).count()
+    records = read_topic(spark, topic).count()
     trade.store_and_publish_metrics(want, store, topic, version=max(r.version for r in cells.collect()) + 1)
     assert spark_rows(latest_table(spark, store)) == spark_rows(cells)
-    assert latest_table(spark, topic).count() == records + want.count()
+    assert read_topic(spark, topic).count() == records + want.count()
 
 
 def test_metric_store_takes_smaller_values_and_ignores_replays(spark, scratch):
@@ -197,7 +200,7 @@ def test_metric_store_takes_smaller_values_and_ignores_replays(spark, scratch):
         trade.store_and_publish_metrics(feed, store, topic, version=batch)
         trade.store_and_publish_metrics(feed, store, topic, version=batch)
     assert [(r.label, r.value, r.version) for r in latest_table(spark, store).collect()] == [("x", "9", 3)]
-    assert latest_table(spark, topic).count() == 5
+    assert read_topic(spark, topic).count() == 5
 
 
 def test_threshold_counts_stream_equals_batch(spark, sf001, scratch):
@@ -258,7 +261,7 @@ def test_health_report_flags_failed_stream(spark, scratch):
             time.sleep(0.1)
     finally:
         spark.streams.removeListener(recorder)
-    report = {r.name: r for r in stream_health_report(recorder.table(spark)).collect()}
-    assert report["healthy"].status == "finished" and report["healthy"].input_rows == 2
+    report = {r.job: r for r in stream_health_report(recorder.table(spark)).collect()}
+    assert report["healthy"].status == "finished" and report["healthy"].records == 2
     assert report["broken"].status == "failed"
     assert ok is not None
