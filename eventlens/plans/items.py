@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import field, split_fields
 from eventlens.functions.timeparse import parse_utc
-from eventlens.operators.windows import expiring_counter, running_total, sequence_numbers, sessionize, time_bucket
+from eventlens.operators.windows import expiring_counter, sequence_numbers, sessionize, time_bucket
 from eventlens.plans.common import first_error, observe_ingest, read_lines, whole_number
 from eventlens.plans.gamelog import GAME_LOG_INGEST_SQL, REGISTER, ingest_game_log
 
@@ -214,26 +214,6 @@ def item_sliding_counts(parsed: DataFrame, size: str = "2 seconds", slide: str =
     )
 
 
-def seeded_running_count(uses: DataFrame, seed: DataFrame) -> DataFrame:
-    """One updated count per use: the item's seed count plus its uses so far in ``(ts, seq)`` order.
-
-    ``seed`` has ``item, seed_count``. Items with very many uses are handled
-    by the bucketed running total, so no item's history sits in one task.
-    """
-    counted = running_total(
-        uses.select("item", "ts", "seq"),
-        ["item"],
-        [F.col("ts"), F.col("seq")],
-        time_bucket(F.col("ts"), 3600),
-        F.lit(1).cast("bigint"),
-        out="_run",
-    )
-    with_seed = counted.join(seed, "item", "left")
-    return with_seed.select(
-        "item", "ts", "seq", (F.coalesce(F.col("seed_count"), F.lit(0).cast("bigint")) + F.col("_run")).alias("count")
-    )
-
-
 # ---- table jobs ------------------------------------------------------------
 
 def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -256,10 +236,6 @@ def account_session_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return account_session_counts(_parsed(spark, base_dir))
 
 
-def account_live_counters_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return account_live_counters(_parsed(spark, base_dir))
-
-
 def account_latest_event_ttl_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return account_latest_event_ttl(_parsed(spark, base_dir))
 
@@ -277,24 +253,6 @@ def item_sliding_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_sliding_counts(_parsed(spark, base_dir))
 
 
-def item_seeded_running_count_job(spark: SparkSession, base_dir: str, cut: str = SEED_CUT) -> DataFrame:
-    """Seed: each item's uses before ``cut``. Stream: the uses from ``cut`` on, one updated count each.
-
-    Every use before the cut orders before every use after it, so the seed
-    plus the running count after the cut equals one running count over the
-    whole table. The job numbers all uses in a single read and keeps those
-    from the cut on; :func:`seeded_running_count` takes an explicit start
-    table for the streaming form.
-    """
-    uses = item_uses(_parsed(spark, base_dir)).where(F.col("item").isNotNull() & F.col("ts").isNotNull())
-    cut_ts = parse_utc(F.lit(cut), "yyyy-MM-dd HH:mm:ss")
-    counted = running_total(
-        uses.select("item", "ts", "seq"), ["item"], [F.col("ts"), F.col("seq")], time_bucket(F.col("ts"), 3600),
-        F.lit(1).cast("bigint"), out="count",
-    )
-    return counted.where(F.col("ts") >= cut_ts).select("item", "ts", "seq", "count")
-
-
 # ---- equivalent SQL, run by the tests in an embedded engine ---------------
 
 ITEM_EVENT_INGEST_SQL = r"""
@@ -380,8 +338,7 @@ FROM w GROUP BY item, s
 ITEM_SEEDED_RUNNING_COUNT_SQL = f"""
 WITH u AS (SELECT item, ts, seq FROM {_GOOD_SQL} g WHERE code = 11 AND item IS NOT NULL),
 seed AS (SELECT item, count(*) AS seed_count FROM u WHERE ts < TIMESTAMP '{SEED_CUT}' GROUP BY item)
-SELECT u.item, u.ts, u.seq,
-  coalesce(seed.seed_count, 0) + row_number() OVER (PARTITION BY u.item ORDER BY u.ts, u.seq) AS count
+SELECT u.item, coalesce(seed.seed_count, 0) + row_number() OVER (PARTITION BY u.item ORDER BY u.ts, u.seq) AS n
 FROM u LEFT JOIN seed USING (item) WHERE u.ts >= TIMESTAMP '{SEED_CUT}'
 """
 

@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventlens.functions.timeparse import parse_utc
 from eventlens.plans import applog, events, items, trade
-from eventlens.session import pin_utc
+from eventlens.plans.common import read_lines
+from eventlens.session import pin_utc, scratch_path
+from eventlens.sinks.deltas import BATCH, newest, read_deltas, write_delta
 from eventlens.sinks.stores import read_kv_set, sink_kv_set
-from eventlens.sources.files import LINE_SCHEMA
-from eventlens.sources.topics import stream_table, stream_topic
 from eventlens.sinks.versions import write_version
+from eventlens.sources.files import LINE_SCHEMA, table_path
+from eventlens.sources.topics import stream_table, stream_topic
+from eventlens.streaming.keyed_state import live_counters, seeded_counts
 from eventlens.streaming.operators import stream_new_keys
 from eventlens.streaming.runner import (
     batch_partition_writer,
@@ -27,9 +31,9 @@ from eventlens.streaming.runner import (
     read_upserts,
     start,
     upsert_writer,
-    version_before,
 )
 
+
 def _lines(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
     pin_utc(spark)
     return stream_table(spark, source, LINE_SCHEMA, max_files)
@@ -103,17 +107,46 @@ def read_session_counts(spark: SparkSession, out_root: str) -> DataFrame:
     ).drop("_session")
 
 
-def write_live_counters(spark: SparkSession, out_root: str, store_root: str) -> None:
-    """Replace the key-value store of live counters by those that hold at the newest event; expired ones are gone.
+def live_only(counters: DataFrame) -> DataFrame:
+    """The newest state of each account's counter; expired ones go."""
+    return newest(["account"])(counters).where(F.col("n").isNotNull())
+
+
+def account_live_counters_stream(spark, source, store_root, checkpoint, max_files=None) -> StreamingQuery:
+    """Keep every account's live counter in a key-value store; see :func:`eventlens.streaming.keyed_state.live_counters`.
 
-    ``out_root`` is where :func:`account_session_counts_stream` writes. An
-    account has at most one live counter.
+    Each batch writes the counters that it changed and strikes out those that
+    have expired; read them with :func:`read_live_counters`.
     """
-    sessions = read_session_counts(spark, out_root)
-    now = sessions.agg(F.max("session_end").alias("_now"))  # one row
-    expires = F.col("session_end") + F.make_dt_interval(secs=F.lit(items.SESSION_GAP_SECONDS))
-    live = sessions.crossJoin(F.broadcast(now)).where(expires >= F.col("_now"))
-    write_version(live.select(F.col("account").alias("key"), F.col("events").cast("string").alias("value"), expires.alias("expires_at")), store_root)
+    rows = items.good(items.ingest_item_events(_lines(spark, source, max_files)))
+    changes = live_counters(rows, "account", "ts", items.SESSION_GAP_SECONDS).withColumnRenamed("key", "account")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_delta(batch.withColumn(BATCH, F.lit(batch_id).cast("long")), store_root, ["account"], live_only, batch_id)
+
+    return finish(start(changes, checkpoint, write))
+
+
+def read_live_counters(spark: SparkSession, store_root: str) -> DataFrame:
+    """``account, n, expires_at`` of the counters that live at the newest event.
+
+    The newest event's own counter expires last, which tells its time. A
+    counter that expired in the last batch is only struck out by the next.
+    """
+    counters = read_deltas(spark, store_root, live_only).drop(BATCH)
+    now = counters.agg((F.max("expires_at") - F.make_dt_interval(secs=F.lit(items.SESSION_GAP_SECONDS))).alias("_now"))  # one row
+    return counters.crossJoin(F.broadcast(now)).where("expires_at >= _now").drop("_now")
+
+
+def account_live_counters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the live counters of all item events as a stream, and return the value that each event gave its counter.
+
+    The values need the events in order of time, so they are worked out once
+    all have been read.
+    """
+    source = table_path(base_dir, "item_events")
+    account_live_counters_stream(spark, source, scratch_path(spark, "live-counters"), scratch_path(spark, "live-counters-checkpoint"))
+    return items.account_live_counters(items.ingest_item_events(read_lines(spark, base_dir, "item_events")))
 
 
 def unregistered_accounts_stream(spark, source, seen_root, out_root, checkpoint, max_files=None) -> StreamingQuery:
@@ -122,28 +155,29 @@ def unregistered_accounts_stream(spark, source, seen_root, out_root, checkpoint,
     return stream_new_keys(rows, "account", "ts", seen_root, out_root, checkpoint)
 
 
-def seeded_running_count_stream(spark, source, seed_root, out_root, checkpoint, max_files=None) -> StreamingQuery:
-    """One running count per item use, starting from a seed table of counts (``item, seed_count``).
+def seeded_running_count_stream(spark, source, start_counts, out_root, checkpoint, since=None, max_files=None) -> StreamingQuery:
+    """One running count ``item, n`` per item use, going on from ``start_counts`` (``item, n``).
 
-    The per-item totals live in a versioned state table: batch ``b`` reads the
-    totals written before ``b`` (initially the seed), numbers its own uses in
-    ``(ts, seq)`` order on top of them, and writes its outputs and the new
-    totals under ``b``. Items without uses in a batch keep their totals.
+    The totals live in the stream's state, which takes in the start table once.
+    Uses before the time ``since`` are left out. Read the counts of all batches
+    with :func:`eventlens.streaming.runner.read_batches`.
     """
     uses = items.item_uses(items.ingest_item_events(_lines(spark, source, max_files))).where(F.col("item").isNotNull())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        state = version_before(s, seed_root, batch_id)
-        seed = state if state is not None else s.createDataFrame([], "item string, seed_count long")
-        counted = items.seeded_running_count(batch, seed).cache()
-        write_version(counted, out_root, batch_id)
-        totals = counted.groupBy("item").agg(F.max("count").alias("seed_count"))
-        kept = seed.join(totals.select("item"), "item", "left_anti").unionByName(totals)
-        write_version(kept, seed_root, batch_id)
-        counted.unpersist()
-
-    return finish(start(uses.select("item", "ts", "seq"), checkpoint, write, output_mode="append"))
+    if since is not None:
+        uses = uses.where(F.col("ts") >= since)
+    return finish(start(seeded_counts(uses, "item", start_counts), checkpoint, batch_partition_writer(out_root), output_mode="append"))
+
+
+def item_seeded_running_count_job(spark: SparkSession, base_dir: str, cut: str = items.SEED_CUT) -> DataFrame:
+    """Count the uses of each item before ``cut``, then stream the rest, with one updated count for each use."""
+    cut_ts = parse_utc(F.lit(cut), trade.TIME)
+    uses = items.item_uses(items.ingest_item_events(read_lines(spark, base_dir, "item_events"))).where(F.col("item").isNotNull())
+    counts = uses.where(F.col("ts") < cut_ts).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    start_counts = spark.read.parquet(write_version(counts, scratch_path(spark, "start-counts")))
+    out = scratch_path(spark, "seeded-counts")
+    source = table_path(base_dir, "item_events")
+    seeded_running_count_stream(spark, source, start_counts, out, scratch_path(spark, "seeded-counts-checkpoint"), since=cut_ts)
+    return read_batches(spark, out).select("item", "n")
 
 
 def log_word_counts_stream(spark, source, out_root, checkpoint, max_files=None) -> StreamingQuery:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.sinks.versions import write_version
+from eventlens.streaming.keyed_state import seeded_counts
 from eventlens.streaming.runner import batch_partition_writer, finish, latest_table, start, version_before
 
 
@@ -198,31 +199,10 @@ def read_first_times(spark: SparkSession, seen_root: str) -> DataFrame:
     return latest_table(spark, seen_root).where("first_ts IS NOT NULL")
 
 
-def stream_seeded_count(stream: DataFrame, key: str, order: Sequence[str], state_root: str, out_root: str,
-                        checkpoint: str, **opts):
-    """One running count per record, continuing from stored per-key totals (seed them as version ``-1``).
-
-    Within a batch records are numbered per key in ``order``; keys without
-    records keep their totals and emit nothing.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
-        spark = batch.sparkSession
-        state = version_before(spark, state_root, batch_id)
-        if state is None:
-            state = spark.createDataFrame([], f"{key} string, total long")
-        w = Window.partitionBy(key).orderBy(*order)
-        counted = batch.withColumn("_n", F.row_number().over(w)).join(state, key, "left").withColumn(
-            "count", F.coalesce(F.col("total"), F.lit(0)) + F.col("_n")
-        ).drop("_n", "total").cache()
-        write_version(counted, out_root, batch_id)
-        totals = counted.groupBy(key).agg(F.max("count").alias("total"))
-        write_version(state.join(totals.select(key), key, "left_anti").unionByName(totals), state_root, batch_id)
-        counted.unpersist()
-
-    return finish(start(stream, checkpoint, write, output_mode="append", **opts))
+def stream_seeded_count(stream: DataFrame, key: str, start_counts: DataFrame, out_root: str, checkpoint: str, **opts):
+    """One running count ``key, n`` per record, going on from the table ``start_counts`` (``key, n``)."""
+    counts = seeded_counts(stream, key, start_counts)
+    return finish(start(counts, checkpoint, batch_partition_writer(out_root), output_mode="append", **opts))
 
 
 def stream_resume(stream: DataFrame, checkpoint: str, batch_writer: Callable[[DataFrame, int], None], **opts):

@@ -11,6 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.sinks.deltas import BATCH, newest, read_deltas, write_delta
 from eventlens.sinks.versions import read_all_versions, read_before, read_latest, write_version
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Hold the state of new streams in RocksDB, so that it may outgrow memory; each batch stores only what it changed.
+
+    A stream that already has a checkpoint goes on with the store it began with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
 
 def start(
     stream: DataFrame,
@@ -29,6 +40,7 @@ def start(
     scheduled catch-up runs and tests drive a stream; otherwise
     ``processing_time`` sets the trigger interval.
     """
+    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)

@@ -2,6 +2,7 @@ import pytest
 
 from eventlens.operators.windows import expiring_counter
 from eventlens.plans import gamelog, items
+from eventlens.streaming import jobs
 from tests.oracle import assert_same, duck
 
 JOBS = [
@@ -13,12 +14,12 @@ JOBS = [
     (items.cheat_burst_alerts_job, items.CHEAT_BURST_ALERTS_SQL),
     (items.account_recent_items_job, items.ACCOUNT_RECENT_ITEMS_SQL),
     (items.account_session_counts_job, items.ACCOUNT_SESSION_COUNTS_SQL),
-    (items.account_live_counters_job, items.ACCOUNT_LIVE_COUNTERS_SQL),
+    (jobs.account_live_counters_job, items.ACCOUNT_LIVE_COUNTERS_SQL),
     (items.account_latest_event_ttl_job, items.ACCOUNT_LATEST_EVENT_TTL_SQL),
     (items.account_threshold_counts_job, items.ACCOUNT_THRESHOLD_COUNTS_SQL),
     (items.unregistered_accounts_first_seen_job, items.UNREGISTERED_ACCOUNTS_FIRST_SEEN_SQL),
     (items.item_sliding_counts_job, items.ITEM_SLIDING_COUNTS_SQL),
-    (items.item_seeded_running_count_job, items.ITEM_SEEDED_RUNNING_COUNT_SQL),
+    (jobs.item_seeded_running_count_job, items.ITEM_SEEDED_RUNNING_COUNT_SQL),
 ]
 
 

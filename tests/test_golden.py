@@ -98,16 +98,6 @@ def test_trade_metrics_two_buckets(spark):
     assert bad == 1
 
 
-def test_seeded_counts(spark):
-    seed = spark.createDataFrame([("hello", 1), ("world", 1)], "item string, seed_count long")
-    uses = spark.createDataFrame(
-        [("hello", datetime(2026, 3, 2, 0, 0, 1), 1), ("hello", datetime(2026, 3, 2, 0, 0, 2), 2), ("x", datetime(2026, 3, 2, 0, 0, 3), 3)],
-        "item string, ts timestamp, seq long",
-    )
-    got = sorted((r.item, r["count"]) for r in items.seeded_running_count(uses, seed).collect())
-    assert got == [("hello", 2), ("hello", 3), ("x", 1)]
-
-
 def _item_line(account, ts, item="龙血药剂", code=11, seq=1):
     return f"{seq}\ts01\t10.0.0.1\t{code}\t1\tch0\tios\t{account}\t{item}\t1\t0\tmap_0\t{ts}"
 

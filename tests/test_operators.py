@@ -223,10 +223,10 @@ def test_generic_stream_state_operators(spark, scratch):
     def stream():
         return spark.readStream.schema("w string, s long, ts timestamp").option("maxFilesPerTrigger", "1").parquet(src)
 
-    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
-    spark.createDataFrame([("hello", 1), ("world", 1)], "w string, total long").write.parquet(os.path.join(state, "v=-1"))
-    sops.stream_seeded_count(stream(), "w", ["s"], state, out, os.path.join(scratch, "ck1"))
-    got = sorted((r.w, r["count"]) for r in read_batches(spark, out).collect())
+    out = os.path.join(scratch, "out")
+    start_counts = spark.createDataFrame([("hello", 1), ("world", 1)], "w string, n long")
+    sops.stream_seeded_count(stream(), "w", start_counts, out, os.path.join(scratch, "ck1"))
+    got = sorted((r.w, r.n) for r in read_batches(spark, out).collect())
     assert got == [("hello", 2), ("hello", 3), ("hello", 4), ("world", 2), ("x", 1)]
     seen, emitted = os.path.join(scratch, "seen"), os.path.join(scratch, "emitted")
     spark.createDataFrame([("world",)], "w string").write.parquet(os.path.join(seen, "v=-1"))

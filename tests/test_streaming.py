@@ -82,12 +82,6 @@ def test_session_counts_stream(spark, sf001, scratch):
     lines = scan_lines(spark, sf001, "item_events").unionByName(spark.createDataFrame([(line,)], "line string"))
     want = items.account_session_counts(items.ingest_item_events(lines))
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
-    store = os.path.join(scratch, "counters")
-    jobs.write_live_counters(spark, out, store)
-    sessions = want.collect()
-    now = max(r.session_end for r in sessions)
-    live = {r.account: str(r.events) for r in sessions if (now - r.session_end).total_seconds() <= 20}
-    assert {r.key: r.value for r in latest_table(spark, store).collect()} == live
 
 
 def test_unregistered_accounts_once(spark, sf001, scratch):
@@ -108,17 +102,18 @@ def test_unregistered_accounts_once(spark, sf001, scratch):
 
 def test_seeded_running_count_stream(spark, sf001, scratch):
     files, inbox = _staged(sf001, scratch, "item_events")
-    seed_root, out, ck = (os.path.join(scratch, x) for x in ("seed", "out", "ck"))
-    spark.createDataFrame([("龙血药剂", 100)], "item string, seed_count long").write.parquet(os.path.join(seed_root, "v=-1"))
-    stage(files, inbox, 3)
-    jobs.seeded_running_count_stream(spark, inbox, seed_root, out, ck, max_files=1)
-    got = read_batches(spark, out)
-    final = got.groupBy("item").agg(F.max("count").alias("c"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    start_counts = {"龙血药剂": 100, "never used": 5}
+    table = spark.createDataFrame(list(start_counts.items()), "item string, n long")
+    for upto in (1, 3, 3):  # the last run finds nothing new
+        stage(files, inbox, upto)
+        jobs.seeded_running_count_stream(spark, inbox, table, out, ck, max_files=1)
     uses = items.item_uses(items.ingest_item_events(scan_lines(spark, sf001, "item_events"))).where("item IS NOT NULL")
-    totals = {r.item: r["count"] for r in uses.groupBy("item").count().collect()}
-    for r in final.collect():
-        assert r.c == totals[r.item] + (100 if r.item == "龙血药剂" else 0)
-    assert got.count() == uses.count()
+    expected = {
+        (r.item, start_counts.get(r.item, 0) + i + 1) for r in uses.groupBy("item").count().collect() for i in range(r["count"])
+    }
+    got = [(r.item, r.n) for r in read_batches(spark, out).collect()]
+    assert len(got) == len(expected) and set(got) == expected
 
 
 def test_log_streams_equal_batch(spark, sf001, scratch):
