@@ -16,8 +16,7 @@ from eventlens.functions.timeparse import parse_utc
 from eventlens.operators.ordering import first_n_per_group, top_k, top_n_per_group
 from eventlens.operators.windows import running_total, time_bucket
 from eventlens.plans.common import read, whole_number
-from eventlens.sinks.stores import sink_topic, sink_versioned_upsert
-from eventlens.sinks.versions import read_before, write_version
+from eventlens.sinks.stores import sink_versioned_upsert
 
 USER_TOPIC = "trade_user"
 PRODUCT_TOPIC = "trade_product"
@@ -241,28 +240,6 @@ def metric_cells(feed: DataFrame) -> DataFrame:
     return feed.select("metric", "dt", "label", cell.alias("cell"), value.alias("value")).where(F.col("value").isNotNull())
 
 
-def store_and_publish_metrics(feed: DataFrame, store_root: str, topic_root: str, version: int) -> None:
-    """Bring the metric store up to the feed and publish the payloads to the metrics topic.
-
-    ``version`` is the number of the batch. A cell takes it when its value
-    changes, be it up or down, and keeps its old version otherwise; cells that
-    the feed no longer has go. Both writes build on the state before
-    ``version``, so a repeated batch changes nothing.
-    """
-    keys = ["metric", "dt", "label", "cell"]
-    cells, before = metric_cells(feed), read_before(feed.sparkSession, store_root, version)
-    if before is None:
-        stored = cells.withColumn("version", F.lit(version).cast("bigint"))
-    else:
-        old = before.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("value").alias("_value"), F.col("version").alias("_version"))
-        match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-        kept = F.when(F.col("value") == F.col("_value"), F.col("_version")).otherwise(F.lit(version))
-        stored = cells.join(old, match, "left").select(*keys, "value", kept.cast("bigint").alias("version"))
-    write_version(stored, store_root, version)
-    keyed = feed.withColumn("row_key", F.concat_ws("|", "metric", F.date_format("dt", TIME), "label"))
-    sink_topic(keyed, topic_root, "trade_metrics", value="payload", key="row_key", version=version)
-
-
 METRIC_TABLES = {
     "TotalPrice": "total_price",
     "PriceByPrd": "price_by_product",

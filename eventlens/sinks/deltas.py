@@ -14,17 +14,19 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.sinks.versions import _fs, read_before, read_latest, write_version
 
-BUCKETS = 64
+#: Buckets of a table unless its first write says otherwise; one for every few hundred megabytes is enough.
+BUCKETS = 16
 #: Deltas of a bucket beyond which it is folded into one.
 MOST_DELTAS = 8
 BUCKET, BATCH = "_bucket", "_batch"
-PARTS = "bucket int, path string, buckets int, columns string"
+PARTS = pa.schema([("bucket", pa.int32()), ("path", pa.string()), ("buckets", pa.int32()), ("columns", pa.string())])
 Fold = Callable[[DataFrame], DataFrame]
 
 
@@ -76,8 +78,10 @@ def write_delta(
     if full:
         old = spark.read.schema(rows.schema).parquet(*[path for bucket in full for path in parts.pop(bucket)])
         parts |= {bucket: [path] for bucket, path in _write_buckets(fold(old), root, keys, buckets).items()}
-    listed = [(bucket, path, buckets, None) for bucket, paths in sorted(parts.items()) for path in paths]
-    write_version(spark.createDataFrame([(-1, None, buckets, rows.schema.json()), *listed], PARTS).coalesce(1), root, version)
+    listed = [(-1, None, buckets, rows.schema.json())]
+    listed += [(bucket, path, buckets, None) for bucket, paths in sorted(parts.items()) for path in paths]
+    table = pa.table(dict(zip(PARTS.names, zip(*listed, strict=True), strict=True)), PARTS)
+    write_version(spark.createDataFrame(table).coalesce(1), root, version)
 
 
 def read_deltas(spark: SparkSession, root: str, fold: Fold, before: int | None = None, like: DataFrame | None = None, keys: Sequence[str] = ()) -> DataFrame | None:

@@ -1,107 +1,220 @@
 """The live trade monitor as a stream: change topics in, the tagged metric feed out.
 
-Each micro-batch folds its changes into small state tables (hourly sums,
-product-hour sums, the newest product and user images, buyer-hours), each
-written as a version named after the batch id and built only from the
-version before it. The feed is then derived from those tables, upserted into
-the versioned wide-row store and published, all with absolute values, so a
-replayed batch rewrites exactly what it wrote before.
+A micro-batch works out only what it changes. For the orders, buyers, products
+and users that it touches, it compares what they gave to the metrics before and
+what they give now, and adds the difference to the metric cells. What it has to
+know of earlier batches lies in tables kept by key (see
+:mod:`eventlens.sinks.deltas`), so a batch reads the buckets of its own keys and
+writes its own rows. Each table is built on what came before the batch, and a
+repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlens.plans import trade
 from eventlens.session import pin_utc, scratch_path
+from eventlens.sinks.deltas import newest, read_deltas, write_delta
+from eventlens.sinks.stores import sink_topic
+from eventlens.sinks.versions import write_version
 from eventlens.sources.files import table_path
 from eventlens.sources.topics import stream_topic
-from eventlens.sinks.versions import write_version
-from eventlens.streaming.runner import finish, latest_table, start, version_before
+from eventlens.streaming.runner import finish, start
 
 TOPICS = [trade.USER_TOPIC, trade.PRODUCT_TOPIC, trade.ORDER_TOPIC, trade.DETAIL_TOPIC]
+#: Every table is kept by this text, which is never null.
+KEY = "k"
+SUMS = ["amount", "priced", "n"]
 
 
-def _dedup_key() -> F.Column:
-    """Inserts of orders and order lines are keyed by row id (re-deliveries collapse); other rows are unique."""
-    insert = F.col("valid") & (F.col("op") == "INSERT") & F.col("topic").isin(trade.ORDER_TOPIC, trade.DETAIL_TOPIC)
-    return F.when(insert, F.concat_ws(":", "topic", trade.after("id"))).otherwise(
-        F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
-    )
+def named(kind: str, *parts: Column) -> Column:
+    return F.to_json(F.struct(F.lit(kind).alias("kind"), *[part.alias(f"p{i}") for i, part in enumerate(parts)])).alias(KEY)
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """The copy of each inserted row with the lowest offset, in whatever order they arrive."""
+    return rows.groupBy(KEY).agg(F.min_by(F.struct(*rows.columns), F.struct("offset", "partition")).alias("_row")).select("_row.*")
+
+
+def newest_images(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(KEY).agg(F.max_by(F.struct(*rows.columns), F.struct("ts", "offset")).alias("_row")).select("_row.*")
 
 
-def _fold(previous: DataFrame | None, new: DataFrame, keys: list[str], aggs: list) -> DataFrame:
-    both = new if previous is None else previous.unionByName(new)
-    return both.groupBy(*keys).agg(*aggs)
+def added_up(rows: DataFrame) -> DataFrame:
+    """Amounts and counts of equal rows added up; what comes to nothing goes."""
+    sums = [F.sum("amount").cast("decimal(28,2)").alias("amount"), F.sum("priced").alias("priced"), F.sum("n").alias("n")]
+    return rows.groupBy(*[c for c in rows.columns if c not in SUMS]).agg(*sums).where("n != 0 OR priced != 0 OR amount != 0")
 
 
-def fold_batch(batch: DataFrame, batch_id: int, state_root: str) -> dict[str, DataFrame]:
-    """Fold one batch of landed changes into the state tables and return them (written as version ``batch_id``)."""
-    spark = batch.sparkSession
-    prev = {n: version_before(spark, f"{state_root}/{n}", batch_id) for n in ("hourly", "slots", "products", "users", "buyers")}
-    o = trade.orders(batch)
-    hourly = _fold(
-        prev["hourly"],
-        o.groupBy(F.date_trunc("hour", "order_time").alias("dt")).agg(F.sum("total_price").cast("decimal(28,2)").alias("p")),
-        ["dt"], [F.sum("p").cast("decimal(28,2)").alias("p")],
+def inserted_rows(changes: DataFrame) -> DataFrame:
+    """Inserted orders and order lines as ``k, kind, offset, partition, dt, owner, label, amount``; owners are buyers and products."""
+    orders = trade.orders(changes).select(
+        named("order", F.col("id")), F.lit("order").alias("kind"), "offset", "partition", F.date_trunc("hour", "order_time").alias("dt"),
+        F.col("user_id").alias("owner"), F.lit(None).cast("string").alias("label"), F.col("total_price").alias("amount"),
     )
-    d = trade.order_details(batch).where(F.col("p_id").isNotNull() & F.col("create_time").isNotNull())
-    slots = _fold(
-        prev["slots"],
-        d.groupBy(F.date_trunc("hour", "create_time").alias("dt"), "p_id").agg(
-            F.sum("detail_price").cast("decimal(28,2)").alias("price"), F.min(F.trim("p_name")).alias("own_name")
-        ),
-        ["dt", "p_id"], [F.sum("price").cast("decimal(28,2)").alias("price"), F.min("own_name").alias("own_name")],
+    lines = trade.order_details(changes).select(
+        named("line", F.col("detail_id")), F.lit("line").alias("kind"), "offset", "partition", F.date_trunc("hour", "create_time").alias("dt"),
+        F.col("p_id").alias("owner"), F.trim("p_name").alias("label"), F.col("detail_price").alias("amount"),
     )
+    return orders.unionByName(lines)
 
-    def images(topic: str, cols: list[str]) -> DataFrame:
-        return batch.where((F.col("topic") == topic) & F.col("valid")).select(
-            trade.whole_number(trade.after("id")).alias("id"), "ts", "offset", *[trade.after(c).alias(c) for c in cols]
-        ).where(F.col("id").isNotNull())
-
-    def newest(previous: DataFrame | None, new: DataFrame, cols: list[str]) -> DataFrame:
-        both = new if previous is None else previous.unionByName(new)
-        picked = both.groupBy("id").agg(F.max_by(F.struct("ts", "offset", *cols), F.struct("ts", "offset")).alias("n"))
-        return picked.select("id", *[F.col(f"n.{c}").alias(c) for c in ["ts", "offset", *cols]])
-
-    products = newest(prev["products"], images(trade.PRODUCT_TOPIC, ["p_name", "p_category"]), ["p_name", "p_category"])
-    users = newest(prev["users"], images(trade.USER_TOPIC, ["city"]), ["city"])
-    buyers = o.where(F.col("user_id").isNotNull()).select("user_id", F.date_trunc("hour", "order_time").alias("dt"))
-    buyers = (buyers if prev["buyers"] is None else prev["buyers"].unionByName(buyers)).distinct()
-    tables = {"hourly": hourly, "slots": slots, "products": products, "users": users, "buyers": buyers}
-    paths = {}
-    for name, table in tables.items():
-        paths[name] = write_version(table, f"{state_root}/{name}", batch_id)
-    return {name: batch.sparkSession.read.parquet(path) for name, path in paths.items()}
-
-
-def feed_from_state(state: dict[str, DataFrame]) -> DataFrame:
-    """The tagged metric feed from the folded state tables."""
-    from pyspark.sql import Window
-
-    running = F.sum("p").over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = state["hourly"].select("dt", running.cast(trade.MONEY).alias("price"))
-    named = state["slots"].join(
-        state["products"].select(F.col("id").alias("p_id"), F.col("p_name").alias("_catalog"), F.lit(True).alias("_known")),
-        "p_id", "left",
-    )
-    by_product = named.select(
-        "dt", "p_id", F.when(F.col("_known"), F.col("_catalog")).otherwise(F.col("own_name")).alias("p_name"),
-        F.col("price").cast(trade.MONEY).alias("price"),
+
+def images(changes: DataFrame) -> DataFrame:
+    """Product names and user cities as ``k, kind, ts, offset, label``."""
+    image_id = trade.whole_number(trade.after("id"))
+    product = F.col("topic") == trade.PRODUCT_TOPIC
+    rows = changes.where(F.col("topic").isin(trade.PRODUCT_TOPIC, trade.USER_TOPIC) & F.col("valid") & image_id.isNotNull())
+    return newest_images(rows.select(
+        F.when(product, named("product", image_id)).otherwise(named("user", image_id)).alias(KEY),
+        F.when(product, "product").otherwise("user").alias("kind"), "ts", "offset",
+        F.when(product, trade.after("p_name")).otherwise(trade.after("city")).alias("label"),
+    ))
+
+
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What is new in ``after``, and with its sums turned round what it no longer has."""
+    turned = before.select(*[(-F.col(c)).alias(c) if c in SUMS else F.col(c) for c in before.columns])
+    return added_up(after.unionByName(turned))
+
+
+def counted(rows: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of inserted rows with the sums that they stand for."""
+    return rows.select(*columns, F.col("amount").cast("decimal(28,2)").alias("amount"), F.col("amount").isNotNull().cast("long").alias("priced"), F.lit(1).cast("long").alias("n"))
+
+
+def activity(rows: DataFrame) -> DataFrame:
+    """What inserted rows say of buyers and products: ``k, kind, dt, label`` with sums.
+
+    A buyer has hours with orders; a product has hours with a turnover, and
+    the names that its lines give it.
+    """
+    orders = rows.where("kind = 'order' AND owner IS NOT NULL")
+    lines = rows.where("kind = 'line' AND owner IS NOT NULL AND dt IS NOT NULL")
+    no_time, no_label = F.lit(None).cast("timestamp").alias("dt"), F.lit(None).cast("string").alias("label")
+    buyer, product = named("buyer", F.col("owner")), named("product", F.col("owner"))
+    parts = [
+        counted(orders, buyer, F.lit("buyer").alias("kind"), F.col("dt"), no_label),
+        counted(lines, product, F.lit("slot").alias("kind"), F.col("dt"), no_label),
+        counted(lines, product, F.lit("name").alias("kind"), no_time, F.col("label")),
+    ]
+    return added_up(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
+def given_cells(known: DataFrame, pictures: DataFrame) -> DataFrame:
+    """What buyers, products and users give to the metric cells: ``metric, dt, label`` with sums."""
+    one, nothing = F.lit(1).cast("long").alias("n"), [F.lit(None).cast("decimal(28,2)").alias("amount"), F.lit(0).cast("long").alias("priced")]
+    first_hour = F.min("dt").over(Window.partitionBy(KEY))  # one row for each hour of a buyer
+    returning = F.when(F.col("dt") == first_hour, trade.NEW_BUYER).otherwise(trade.RETURNING_BUYER)
+    buyers = known.where("kind = 'buyer'").select(F.lit("UserRatio").alias("metric"), "dt", returning.alias("label"), *nothing, one)
+    own = known.where("kind = 'name'").groupBy(KEY).agg(F.min("label").alias("own"))
+    listed = pictures.where("kind = 'product'").select(KEY, F.col("label").alias("listed"), F.lit(True).alias("is_listed"))
+    name = F.when(F.col("is_listed"), F.col("listed")).otherwise(F.col("own")).alias("label")
+    products = known.where("kind = 'slot'").drop("label").join(own, KEY, "left").join(listed, KEY, "left").select(
+        F.lit("PriceByPrd").alias("metric"), "dt", name, *SUMS
     )
-    by_city = trade.trade_users_by_city(state["users"])
-    firsts = state["buyers"].groupBy("user_id").agg(F.min("dt").alias("_first"))
-    typed = state["buyers"].join(firsts, "user_id").select(
-        "dt", F.when(F.col("dt") == F.col("_first"), F.lit(trade.NEW_BUYER)).otherwise(F.lit(trade.RETURNING_BUYER)).alias("user_type")
+    city = trade.strip_blanks(F.col("label"))
+    cities = pictures.where((F.col("kind") == "user") & (city != "")).select(
+        F.lit("RegisterUserCnt").alias("metric"), F.lit(None).cast("timestamp").alias("dt"), city.alias("label"), *nothing, one
     )
-    counts = typed.groupBy("dt", "user_type").agg(F.count(F.lit(1)).alias("user_cnt"))
-    ratio = counts.select(
-        "dt", "user_type", "user_cnt",
-        (F.col("user_cnt") / F.sum("user_cnt").over(Window.partitionBy("dt"))).cast("double").alias("share"),
+    return buyers.unionByName(products).unionByName(cities)
+
+
+def cell_key() -> Column:
+    return named("cell", F.col("metric"), F.col("dt"), F.col("label"))
+
+
+def feed_of(cells: DataFrame) -> DataFrame:
+    """The tagged metric feed that the summed cells stand for."""
+    price = F.when(F.col("priced") > 0, F.col("amount"))
+    so_far = F.sum(price).over(Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, Window.currentRow))  # one row an hour
+    users = F.col("n").alias("user_cnt")
+    return trade.publish_metrics(
+        cells.where("metric = 'TotalPrice'").select("dt", so_far.cast(trade.MONEY).alias("price")),
+        cells.where("metric = 'PriceByPrd'").select("dt", F.col("label").alias("p_name"), price.cast(trade.MONEY).alias("price")),
+        cells.where("metric = 'RegisterUserCnt'").select(F.col("label").alias("city"), users),
+        cells.where("metric = 'UserRatio'").select("dt", F.col("label").alias("user_type"), users),
     )
-    return trade.publish_metrics(total, by_product, by_city, ratio)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """The same rows from a table of their own, so that later steps neither repeat the work nor carry its plan."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, scratch_path(df.sparkSession, name)))
+
+
+class BatchState:
+    """The tables of a monitor as they were before one micro-batch, and what the batch adds to them."""
+
+    def __init__(self, spark: SparkSession, root: str, batch_id: int) -> None:
+        self.spark, self.root, self.batch_id = spark, root, batch_id
+
+    def before(self, table: str, fold, touched: DataFrame, like: DataFrame) -> DataFrame:
+        """The stored rows with the keys of ``touched``; none, with the columns of ``like``, in the first batch."""
+        rows = read_deltas(self.spark, f"{self.root}/{table}", fold, self.batch_id, touched, [KEY])
+        return like.limit(0) if rows is None else rows.join(touched.select(KEY).distinct(), KEY, "left_semi").select(*like.columns)
+
+    def add(self, table: str, rows: DataFrame, fold) -> None:
+        write_delta(rows, f"{self.root}/{table}", [KEY], fold, self.batch_id)
+
+
+def changed_cells(changes: DataFrame, state: BatchState) -> DataFrame:
+    """Fold one batch of landed changes into the state, and return the difference that it makes to the metric cells."""
+    rows, pictures = kept(inserted_rows(changes), "inserts"), kept(images(changes), "images")
+    old_rows = state.before("inserts", first_copies, rows, rows)
+    new_rows = kept(first_copies(old_rows.unionByName(rows)), "new-inserts")
+    hours = [
+        counted(part.where("kind = 'order'"), F.lit("TotalPrice").alias("metric"), F.col("dt"), F.lit(None).cast("string").alias("label"))
+        for part in (old_rows, new_rows)
+    ]
+    moved = kept(difference(activity(old_rows), activity(new_rows)), "activity")
+    touched = moved.select(KEY).unionByName(pictures.select(KEY))
+    old_known = state.before("activity", added_up, touched, moved)
+    old_pictures = state.before("images", newest_images, touched, pictures)
+    old_cells = given_cells(old_known, old_pictures)
+    new_cells = given_cells(added_up(old_known.unionByName(moved)), newest_images(old_pictures.unionByName(pictures)))
+    cells = difference(old_cells.unionByName(hours[0]), new_cells.unionByName(hours[1]))
+    # the running total needs all hours, so these share a key
+    key = F.when(F.col("metric") == "TotalPrice", F.col("metric")).otherwise(cell_key())
+    cells = kept(cells.withColumn(KEY, key), "cells")
+    state.add("cells", cells, added_up)
+    state.add("inserts", rows, first_copies)
+    state.add("activity", moved, added_up)
+    state.add("images", pictures, newest_images)
+    return cells
+
+
+def newest_values(cells: DataFrame) -> DataFrame:
+    return newest([KEY], "version")(cells).where(F.col("value").isNotNull())
+
+
+def store_and_publish_metrics(feed: DataFrame, touched: DataFrame, store_root: str, topic_root: str, version: int) -> None:
+    """Bring the metric store up to ``feed`` where it changed, and publish the payloads of the changed rows.
+
+    ``feed`` has the present rows of all cells in ``touched`` (``metric, dt,
+    label``) and may have more; a touched cell that it lacks is struck out.
+    ``version`` is the number of the batch. A cell takes it when its value
+    changes, be it up or down. Both writes build on the state before
+    ``version``, so a repeated batch changes nothing.
+    """
+    rows = kept(feed.withColumn(KEY, cell_key()), "feed")
+    cells = trade.metric_cells(rows.drop(KEY)).withColumn(KEY, cell_key())
+    keys = rows.select(KEY).unionByName(touched.select(cell_key())).distinct()
+    stored = read_deltas(feed.sparkSession, store_root, newest_values, version, keys, [KEY])
+    if stored is None:
+        stored = cells.withColumn("version", F.lit(version).cast("long")).limit(0)
+    old = stored.join(keys, KEY, "left_semi").select(*cells.columns)
+    same = cells.join(old.select(KEY, F.col("value").alias("_value")), KEY).where("value = _value").select(KEY)
+    gone = old.join(cells, KEY, "left_anti").withColumn("value", F.lit(None).cast("string"))
+    news = cells.join(same, KEY, "left_anti").unionByName(gone).withColumn("version", F.lit(version).cast("long"))
+    write_delta(news, store_root, [KEY], newest_values, version)
+    sink_topic(rows.join(same, KEY, "left_anti"), topic_root, "trade_metrics", value="payload", key=KEY, version=version)
+
+
+def read_metric_store(spark: SparkSession, store_root: str) -> DataFrame:
+    """``metric, dt, label, cell, value, version``: the present value of every metric cell."""
+    return read_deltas(spark, store_root, newest_values).select("metric", "dt", "label", "cell", "value", "version")
 
 
 def trade_metric_feed_stream(
@@ -110,29 +223,29 @@ def trade_metric_feed_stream(
 ) -> StreamingQuery:
     """Run the live monitor over the four change topics until the available input is consumed.
 
-    Re-delivered inserts are dropped however late they come, and no late order
-    is lost: the row ids seen so far stay in the stream's state.
+    Of a row that is delivered several times the copy with the lowest offset
+    counts, however late it comes.
     """
     pin_utc(spark)
     records = stream_topic(spark, topic_source, TOPICS, max_per_trigger=max_files)
-    parsed = trade.landed_changes(records).withColumn("_key", _dedup_key()).dropDuplicates(["_key"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        state = fold_batch(batch.drop("_key"), batch_id, state_root)
-        feed = feed_from_state(state).cache()
-        write_version(feed, f"{state_root}/feed", batch_id)
-        trade.store_and_publish_metrics(feed, store_root, topic_root, version=batch_id)
-        feed.unpersist()
+        state = BatchState(batch.sparkSession, state_root, batch_id)
+        touched = changed_cells(kept(batch, "changes"), state)
+        present = read_deltas(state.spark, f"{state_root}/cells", added_up, batch_id + 1, touched, [KEY])
+        present = present.join(touched.select(KEY).distinct(), KEY, "left_semi")
+        store_and_publish_metrics(feed_of(present), touched, store_root, topic_root, batch_id)
 
-    return finish(start(parsed, checkpoint, write, output_mode="append"))
+    return finish(start(trade.landed_changes(records), checkpoint, write, output_mode="append"))
 
 
 def read_feed(spark: SparkSession, state_root: str) -> DataFrame:
-    return latest_table(spark, f"{state_root}/feed")
+    """The whole metric feed after the last batch."""
+    return feed_of(read_deltas(spark, f"{state_root}/cells", added_up))
 
 
 def trade_metric_store_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the monitor over all landed changes and read its metric store back, one row per cell."""
     state, store, topic, checkpoint = (scratch_path(spark, f"monitor-{part}") for part in ("state", "store", "topic", "checkpoint"))
     trade_metric_feed_stream(spark, table_path(base_dir, "trade_topic"), state, store, topic, checkpoint)
-    return latest_table(spark, store).select("metric", "dt", "label", "cell", "value", "version")
+    return read_metric_store(spark, store)

@@ -1,12 +1,12 @@
 """Worked examples with expected values computed by hand, on small made-up rows."""
 
-import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from eventlens.plans import binlog, gamelog, items, model, trade, weblog
 from eventlens.streaming.operators import threshold_step
+from tests.shop import SHOP, TOPIC_SCHEMA
 
 BASE = datetime(2026, 3, 2, 8, 0, 0, tzinfo=timezone(timedelta(hours=8)))
 
@@ -152,26 +152,6 @@ def test_threshold_counts_daily_fold(spark):
                    "2026-03-05": {"b": 3, "c": 1}}
 
 
-def _change(offset, topic, op="INSERT", ts=0, **after):
-    value = json.dumps({"op": op, "table": topic.removeprefix("trade_"), "database": "shop", "ts": ts, "after": after}, ensure_ascii=False)
-    return (str(after.get("id")).encode(), value.encode(), topic, 0, offset, BASE, 0)
-
-
-#: Made-up shop changes: two products of one name, one without a change whose lines spell it in several ways,
-#: and an order whose first copy has an impossible time.
-SHOP = [
-    _change(0, "trade_product", id="1", p_name="Tea"),
-    _change(1, "trade_product", id="2", p_name="Tea"),
-    _change(2, "trade_order_detail", id="1", p_id="1", p_name="Tea", total_price="10", create_time="2026-03-02 08:05:00"),
-    _change(3, "trade_order_detail", id="2", p_id="2", p_name="Tea", total_price="5", create_time="2026-03-02 08:50:00"),
-    _change(4, "trade_order_detail", id="3", p_id="9", p_name="cup", total_price="1", create_time="2026-03-02 08:00:00"),
-    _change(5, "trade_order_detail", id="4", p_id="9", p_name=" Cup ", total_price="2", create_time="2026-03-02 09:00:00"),
-    _change(6, "trade_order_detail", id="5", p_id="8", p_name=None, total_price=None, create_time="2026-03-02 09:00:00"),
-    _change(7, "trade_order", id="1", user_id="7", total_price="3", order_time="2026-02-30 08:00:00"),
-    _change(8, "trade_order", id="1", user_id="7", total_price="4", order_time="2026-03-02 09:10:00"),
-    _change(9, "trade_order", id="1", user_id="7", total_price="6", order_time="2026-03-02 10:10:00"),
-]
-TOPIC_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 SHOP_FEED = {
     ("TotalPrice", 9, None, "4.00", None), ("PriceByPrd", 8, "Tea", "15.00", None), ("PriceByPrd", 8, "Cup", "1.00", None),
     ("PriceByPrd", 9, "Cup", "2.00", None), ("PriceByPrd", 9, None, None, None), ("UserRatio", 9, "新客", None, 1),

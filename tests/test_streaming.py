@@ -6,11 +6,12 @@ from eventlens.plans import applog, events, gamelog, items, trade
 from eventlens.plans.common import read_lines
 from eventlens.sinks.stores import read_topic
 from eventlens.sources.files import scan_lines, table_path
-from eventlens.streaming import jobs
+from eventlens.streaming import jobs, trade_monitor
 from eventlens.streaming.health import stream_health_report_job
 from eventlens.streaming.operators import read_first_times
 from eventlens.streaming.runner import latest_table, read_batches, read_upserts, upsert_writer
 from tests.oracle import spark_rows
+from tests.shop import SHOP, TOPIC_SCHEMA, change
 from tests.streams import split_table, stage
 
 
@@ -165,23 +166,39 @@ def test_health_report(spark, sf001):
 
 
 def test_trade_monitor_stream_equals_batch(spark, sf001, scratch):
-    from eventlens.streaming import trade_monitor
-
     files, inbox = _staged(sf001, scratch, "trade_topic")
     state, store, topic, ck = (os.path.join(scratch, x) for x in ("state", "store", "topic", "ck"))
-    stage(files, inbox, 2)
+    stage(files[::-1], inbox, 2)  # later offsets first
     trade_monitor.trade_metric_feed_stream(spark, inbox, state, store, topic, ck, max_files=1)
     stage(files, inbox, 3)
     trade_monitor.trade_metric_feed_stream(spark, inbox, state, store, topic, ck, max_files=1)
     got = trade_monitor.read_feed(spark, state)
     want = trade.trade_metric_feed_job(spark, sf001)
     assert spark_rows(got.select(*want.columns)) == spark_rows(want)
-    cells = latest_table(spark, store)
+    cells = trade_monitor.read_metric_store(spark, store)
     assert spark_rows(cells.drop("version")) == spark_rows(trade.metric_cells(want))
-    records = read_topic(spark, topic).count()
-    trade.store_and_publish_metrics(want, store, topic, version=max(r.version for r in cells.collect()) + 1)
-    assert spark_rows(latest_table(spark, store)) == spark_rows(cells)
-    assert read_topic(spark, topic).count() == records + want.count()
+
+
+def test_monitor_takes_changes_one_by_one(spark, scratch):
+    # made-up changes, the last ones first, with a rename, a move to another city and a copy of lower offset at the end
+    changes = [*SHOP[::-1], change(20, "trade_product", op="UPDATE", ts=5, id="2", p_name="Mate"), change(21, "trade_user", id="7", city="x "),
+               change(22, "trade_user", op="UPDATE", ts=9, id="7", city="y"), change(7, "trade_order_detail", id="3", p_id="1", p_name="z", total_price="50",
+                                                                                    create_time="2026-03-02 08:00:00")]
+    changes = [row[:3] + (i % 2,) + row[4:] if row[2] == "trade_order_detail" and row[4] == 7 else row for i, row in enumerate(changes)]
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    state, store, topic, ck = (os.path.join(scratch, x) for x in ("state", "store", "topic", "ck"))
+    for i, part in enumerate([changes[:4], changes[4:9], changes[9:11], changes[11:]]):
+        spark.createDataFrame(part, TOPIC_SCHEMA).coalesce(1).write.parquet(os.path.join(scratch, f"part{i}"))
+        name = next(n for n in os.listdir(os.path.join(scratch, f"part{i}")) if n.endswith(".parquet"))
+        os.link(os.path.join(scratch, f"part{i}", name), os.path.join(inbox, f"{i}.parquet"))
+        trade_monitor.trade_metric_feed_stream(spark, inbox, state, store, topic, ck)
+        landed = trade.landed_changes(spark.read.parquet(inbox))
+        orders, users = trade.orders(landed), trade.trade_users_by_city(trade.current_users(landed))
+        products = trade.trade_price_by_product(trade.order_details(landed), trade.product_names(landed))
+        want = trade.publish_metrics(trade.trade_total_price(orders), products, users, trade.trade_user_ratio(orders))
+        assert spark_rows(trade_monitor.read_feed(spark, state).select(*want.columns)) == spark_rows(want), i
+        assert spark_rows(trade_monitor.read_metric_store(spark, store).drop("version")) == spark_rows(trade.metric_cells(want)), i
 
 
 def test_metric_store_takes_smaller_values_and_ignores_replays(spark, scratch):
@@ -192,10 +209,11 @@ def test_metric_store_takes_smaller_values_and_ignores_replays(spark, scratch):
     second = spark.createDataFrame([("RegisterUserCnt", None, "x", None, 10, "c")], schema)
     third = spark.createDataFrame([("RegisterUserCnt", None, "x", None, 9, "d")], schema)
     for batch, feed in enumerate([first, second, second, third]):
-        trade.store_and_publish_metrics(feed, store, topic, version=batch)
-        trade.store_and_publish_metrics(feed, store, topic, version=batch)
-    assert [(r.label, r.value, r.version) for r in latest_table(spark, store).collect()] == [("x", "9", 3)]
-    assert read_topic(spark, topic).count() == 5
+        for _ in range(2):
+            trade_monitor.store_and_publish_metrics(feed, first, store, topic, version=batch)
+    stored = trade_monitor.read_metric_store(spark, store).collect()
+    assert [(r.label, r.value, r.version) for r in stored] == [("x", "9", 3)]
+    assert sorted(bytes(r.value) for r in read_topic(spark, topic).collect()) == [b"a", b"b", b"c", b"d"]
 
 
 def test_threshold_counts_stream_equals_batch(spark, sf001, scratch):
