@@ -186,7 +186,8 @@ def leaks_in(texts: list[str], ids: tuple[int | None, ...], items: tuple[bytes,
 def benchmark_passes(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> Iterator[tuple[tuple[int | None, ...], tuple[bytes, ...]]]:
     """Ids and normalised texts of the benchmark, in parts small enough to send to every task.
 
-    Items with fewer characters than the shortest window are left out: they are too short to tell a leak. An id may be null.
+    Items with fewer characters than the shortest window are left out; see
+    :func:`skipped_items`. An id may be null.
     """
     ids, items, size = [], [], 0
     rows = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("text IS NOT NULL")
@@ -201,6 +202,20 @@ def benchmark_passes(benchmark: DataFrame, item_id: str = "item_id", text: str =
         yield tuple(ids), tuple(items)
 
 
+def skipped_items(benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The benchmark items that are never searched for, with all their columns.
+
+    They have fewer characters than the shortest window, null texts included:
+    words like "yes" or "42" stand in countless clean documents and tell no leak.
+    """
+
+    @F.arrow_udf("int")
+    def size(texts: pa.Array) -> pa.Array:
+        return pa.array([len(normal(item.as_py() or "")) for item in texts], pa.int32())
+
+    return benchmark.where(size(F.col(text)) < WINDOWS[-1][0])
+
+
 def leaks(text: Column, part: tuple[tuple[int | None, ...], tuple[bytes, ...]]) -> Column:
     """The items of one part of the benchmark that a text holds, with start and length in it. Empty for null texts."""
 

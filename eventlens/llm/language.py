@@ -7,11 +7,11 @@ dictionary; a text's language is the one that compresses it best.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ SAMPLE_DOCUMENTS = 128
 BLOCK = 2_000
 #: Bytes that the best language must save over the next one, per byte of text.
 MIN_MARGIN = 0.0005
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def learn_dictionaries(
@@ -37,14 +37,16 @@ def learn_dictionaries(
     """A dictionary for each language, from up to ``documents`` labelled documents that aren't held out.
 
     A text of more than ``SAMPLE_TEXT_BYTES`` gives a piece of that size, from
-    its first letter on. Rows with null text or language teach nothing.
+    its first letter on. Rows with null text or language teach nothing, and of
+    rows with one id and language the text that sorts first does.
     """
     known = docs.select(F.col(doc_id).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     known = known.where(~held_out(F.col("key")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     chosen = F.broadcast(sample_by_group(known.select("key", "lang"), "key", "lang", documents))  # bounded by ``documents``
     piece = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{SAMPLE_TEXT_BYTES - 1}}}", 0)
     piece = F.when(F.octet_length("text") > SAMPLE_TEXT_BYTES, piece).otherwise(F.col("text"))
-    sample = known.join(chosen, "key", "left_semi").select("lang", piece.alias("text"))
+    # one text for each chosen key, however many rows share it
+    sample = known.join(chosen, "key", "left_semi").groupBy("key", "lang").agg(F.min(piece).alias("text")).select("lang", "text")
     texts: dict[str, dict[bytes, None]] = {}
     for row in sorted(sample.distinct().collect()):
         whole_letters = row.text.lower().encode()[:SAMPLE_TEXT_BYTES].decode(errors="ignore")

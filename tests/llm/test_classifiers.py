@@ -41,6 +41,8 @@ def test_language_of_odd_texts(spark, documents):
     assert [r.lang == "und" for r in rows] == [True, True, True, False, False]
     assert all(r.rejected and r.score == 0 for r in rows[:3])
     assert language.learn_dictionaries(documents.limit(0)) == ()
+    signs = spark.createDataFrame([("½ ² ③ 42 _",), ("ª",), ("ǅ",)], "text string")  # the last two are letters
+    assert [r[0].lang == "und" for r in signs.select(language.identify(F.col("text"), model)).collect()] == [True, False, False]
     assert {r[0].lang for r in texts.select(language.identify(F.col("text"), ())).collect()} == {"und"}
 
 

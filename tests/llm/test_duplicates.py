@@ -135,6 +135,7 @@ def test_leaks(spark, passages):
     for row in found:
         part = texts[row.doc_id][row.start : row.start + row.length]
         assert len(part) >= 64 and part == part.strip()
+    assert {r.item_id for r in decontaminate.skipped_items(benchmark).collect()} == {90, 91}
     kept = {r.doc_id for r in decontaminate.without_leaks(docs, benchmark).collect()}
     assert kept == set(range(len(texts))) - {r.doc_id for r in found}
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
