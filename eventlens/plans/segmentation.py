@@ -2,9 +2,9 @@
 
 Every dictionary word of two or more characters that occurs in a text is
 listed, overlapping freely, ordered by start position and then length. The
-text is expanded into its candidate substrings (length 2 to the longest
-word), matched against the dictionary with an equi-join, and gathered back
-per text. No Python runs per row.
+dictionary is looked up by its words' first two characters, so a place in a
+text costs something more only if a word may start there. No Python runs per
+row.
 """
 
 from __future__ import annotations
@@ -21,45 +21,35 @@ def segment_corpus(df: DataFrame, column: str, dictionary: DataFrame, word: str
 
     One pass over the input. Rows get an id and are spread over an explicit
     number of partitions (the text is small before expansion, so adaptive
-    execution would otherwise merge it into a few tasks). Each text expands
-    into its candidate substrings with one regular-expression pass per
-    length; only the first candidate row of a text carries the text and the
-    other columns. Candidates meet the dictionary (a bounded reference table,
-    broadcast by adaptive execution) in a left join, and one aggregate per
-    row id, on the partitioning already in place, rebuilds the rows with
-    their sorted hits.
+    execution would otherwise merge it into a few tasks). Each place of a text
+    becomes a row with as many characters as the longest word has; only the
+    first one carries the text and the other columns. These rows meet the
+    words that start with the same two characters (a bounded reference table,
+    broadcast by adaptive execution), and one aggregate per row id, on the
+    partitioning already in place, rebuilds the rows with their sorted hits.
     """
-    words = dictionary.select(F.col(word).alias("_w"), F.lit(True).alias("_hit")).where(F.char_length("_w") >= 2).distinct()
+    words = dictionary.select(F.col(word).alias("_w")).where(F.char_length("_w") >= 2).distinct()
     longest = words.agg(F.max(F.char_length("_w"))).first()[0] or 2
+    words = words.withColumn("_start", F.left("_w", F.lit(2)))
     spread = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = [c for c in df.columns]
     rows = df.withColumn("_row", F.monotonically_increasing_id()).repartition(spread, "_row")
-    text = F.col(column)
-    # all overlapping substrings of each length, in start order, from one regex pass per length
-    grams = F.array(*[
-        F.struct(F.lit(n).alias("_len"), F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1).alias("_g"))
-        for n in range(2, longest + 1)
-    ])
-    by_length = rows.select("_row", *others, F.posexplode_outer(grams).alias("_li", "_x"))
-    first_length = F.col("_li").isNull() | (F.col("_li") == 0)
-    by_length = by_length.select(
-        "_row", "_li", "_x", *[F.when(first_length, F.col(c)).alias(c) for c in others]
+    ahead = F.regexp_extract_all(F.col(column), F.lit(f"(?s)(?=(.{{2,{longest}}}))"), 1)
+    places = rows.select("_row", *df.columns, F.posexplode_outer(ahead).alias("_at", "_ahead"))
+    carrier = F.coalesce(F.col("_at") == 0, F.lit(True))
+    places = places.select(
+        "_row", "_at", "_ahead", F.left("_ahead", F.lit(2)).alias("_start"), carrier.alias("_carrier"),
+        *[F.when(carrier, F.col(c)).alias(c) for c in df.columns],
     )
-    cands = by_length.select(
-        "_row", "_li", *others, F.col("_x._len").alias("_len"), F.posexplode_outer("_x._g").alias("_p0", "_w")
-    )
-    carrier = (F.col("_li").isNull() | (F.col("_li") == 0)) & (F.col("_p0").isNull() | (F.col("_p0") == 0))
-    cands = cands.select("_row", "_len", "_p0", "_w", carrier.alias("_carrier"),
-                         *[F.when(carrier, F.col(c)).alias(c) for c in others])
-    matched = cands.join(words, "_w", "left").where(F.col("_carrier") | F.col("_hit").isNotNull())
+    starts_here = (places["_start"] == words["_start"]) & F.startswith("_ahead", "_w")
+    matched = places.join(words, starts_here, "left").where(F.col("_carrier") | F.col("_w").isNotNull())
+    hit = F.struct("_at", F.char_length("_w").alias("_len"), "_w")
     gathered = matched.groupBy("_row").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in others],
+        *[F.first(c, ignorenulls=True).alias(c) for c in df.columns],
         F.max(F.when(F.col("_carrier"), F.col(column).isNull())).alias("_null_text"),
-        F.sort_array(F.collect_list(F.when(F.col("_hit"), F.struct((F.col("_p0") + 1).alias("_pos"), "_len", "_w"))))
-        .alias("_hits"),
+        F.sort_array(F.collect_list(F.when(F.col("_w").isNotNull(), hit))).alias("_hits"),
     )
-    seg = F.when(F.col("_null_text"), F.lit(None)).otherwise(F.transform("_hits", lambda h: h["_w"]))
-    return gathered.select(*others, seg.cast("array<string>").alias(out))
+    seg = F.when(~F.col("_null_text"), F.transform("_hits", lambda h: h["_w"]))
+    return gathered.select(*df.columns, seg.alias(out))
 
 
 def write_segmented(df: DataFrame, name: str) -> None:
