@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timeparse import parse_utc
 from eventlens.operators.ordering import first_n_per_group, top_k, top_n_per_group
+from eventlens.operators.relational import join_full
 from eventlens.operators.windows import running_total, time_bucket
 from eventlens.plans.common import read, whole_number
+from eventlens.session import scratch_path
 from eventlens.sinks.stores import sink_versioned_upsert
+from eventlens.sinks.versions import write_version
 
 USER_TOPIC = "trade_user"
 PRODUCT_TOPIC = "trade_product"
@@ -26,6 +29,7 @@ TIME = "yyyy-MM-dd HH:mm:ss"
 MONEY = "decimal(18,2)"
 NEW_BUYER = "新客"
 RETURNING_BUYER = "老客"
+NOT_KNOWN = "无"
 USER_COLUMNS = ["user_name", "mobile_num", "register_time", "city", "create_time", "update_time"]
 CHANGE_SCHEMA = "op string, `table` string, database string, ts string, after map<string,string>"
 BLANKS = "[ \\t\\n\\r\\f\\x0B]"
@@ -415,6 +419,27 @@ def city_category_grid(cities: DataFrame, products: DataFrame) -> DataFrame:
     return cities.select("city").crossJoin(categories)
 
 
+def city_category_sales(lines: DataFrame, users: DataFrame, products: DataFrame, cities: DataFrame) -> DataFrame:
+    """``city, p_category, orders, units, turnover`` for every pair of listed city and category, sold or not.
+
+    Lines whose buyer's city is missing or not listed, or whose product has no
+    category, count under ``NOT_KNOWN``.
+    """
+    buyers = users.select(F.col("id").alias("user_id"), strip_blanks(F.col("city")).alias("_city"))
+    listed = cities.select(F.col("city").alias("_city"), F.col("city"))
+    categories = products.select(F.col("id").alias("p_id"), "p_category")
+    placed = lines.join(buyers, "user_id", "left").join(listed, "_city", "left").join(categories, "p_id", "left")
+    pair = [F.coalesce(c, F.lit(NOT_KNOWN)).alias(c) for c in ("city", "p_category")]
+    sold = placed.groupBy(*pair).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum("buy_count"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("detail_price"), F.lit(0)).cast(MONEY).alias("turnover"),
+    )
+    zero = {"orders": 0, "units": 0, "turnover": 0}
+    report = join_full(sold, city_category_grid(cities, products), ["city", "p_category"], fill=zero)
+    return report.select("city", "p_category", "orders", "units", F.col("turnover").cast(MONEY).alias("turnover"))
+
+
 def trade_order_lines_joined(details: DataFrame, order_rows: DataFrame) -> DataFrame:
     o = order_rows.select(F.col("id").alias("order_id"), "user_id", "order_status")
     return details.join(o, "order_id").select(
@@ -542,6 +567,14 @@ def order_value_stats_job(spark, base_dir):
     return order_value_stats(orders(_changes(spark, base_dir)))
 
 
+def city_category_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the sales report by city and category as a table, and read it back."""
+    c = _changes(spark, base_dir)
+    lines = trade_order_lines_joined(order_details(c), orders(c))
+    report = city_category_sales(lines, trade_user_snapshot(c), product_names(c), read(spark, base_dir, "cities"))
+    return spark.read.parquet(write_version(report, scratch_path(spark, "city-category-sales")))
+
+
 def city_category_grid_job(spark, base_dir):
     return city_category_grid(read(spark, base_dir, "cities"), product_names(_changes(spark, base_dir)))
 
@@ -741,6 +774,18 @@ SELECT d.detail_id, d.order_id, o.user_id, d.p_id, d.buy_count, d.detail_price,
 FROM {_DETAILS_SQL} d JOIN {_ORDERS_SQL} o ON o.id = d.order_id
 """
 
+CITY_CATEGORY_SALES_SQL = f"""
+WITH s AS (
+  SELECT coalesce(c.city, '无') AS city, coalesce(p.p_category, '无') AS p_category, count(DISTINCT l.order_id) AS orders,
+    coalesce(sum(l.buy_count), 0) AS units, coalesce(sum(l.detail_price), 0) AS turnover
+  FROM ({TRADE_ORDER_LINES_JOINED_SQL}) l LEFT JOIN {_SNAPSHOT_SQL} u ON u.id = l.user_id
+  LEFT JOIN cities c ON c.city = regexp_replace(u.city, '^[ \\t\\n\\r\\f\\x0B]+|[ \\t\\n\\r\\f\\x0B]+$', '', 'g')
+  LEFT JOIN {_PRODUCTS_SQL} p ON p.id = l.p_id GROUP BY 1, 2)
+SELECT city, p_category, coalesce(orders, 0) AS orders, CAST(coalesce(units, 0) AS BIGINT) AS units,
+  CAST(coalesce(turnover, 0) AS DECIMAL(18,2)) AS turnover
+FROM s FULL JOIN ({CITY_CATEGORY_GRID_SQL}) g USING (city, p_category)
+"""
+
 CONNECT_USER_AND_ORDER_STREAMS_SQL = f"""
 SELECT topic, partition, "offset", 'user' AS kind, {_whole(_a("id"))} AS id, 'user_' || {_a("user_name")} AS text
 FROM {_CHANGES_SQL} c WHERE topic = 'trade_user' AND valid

@@ -22,6 +22,7 @@ JOBS = [
     (trade.top_k_orders_job, trade.TOP_K_ORDERS_SQL),
     (trade.order_value_stats_job, trade.ORDER_VALUE_STATS_SQL),
     (trade.city_category_grid_job, trade.CITY_CATEGORY_GRID_SQL),
+    (trade.city_category_sales_job, trade.CITY_CATEGORY_SALES_SQL),
     (trade.trade_order_lines_joined_job, trade.TRADE_ORDER_LINES_JOINED_SQL),
     (trade.connect_user_and_order_streams_job, trade.CONNECT_USER_AND_ORDER_STREAMS_SQL),
     (trade.topic_offset_replay_job, trade.TOPIC_OFFSET_REPLAY_SQL),
