@@ -6,14 +6,19 @@ key with very many rows sends only few to it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+# counters are sent whole, as the process that sets up their state may not find this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 #: Spans of activity are stored and cut by stretches of this many microseconds, four weeks.
 STRETCH = 28 * 86_400_000_000
 

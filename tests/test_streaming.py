@@ -9,7 +9,7 @@ from eventlens.sources.files import scan_lines, table_path
 from eventlens.streaming import jobs, trade_monitor
 from eventlens.streaming.health import stream_health_report_job
 from eventlens.streaming.operators import read_first_times
-from eventlens.streaming.runner import latest_table, read_batches, read_upserts, upsert_writer
+from eventlens.streaming.runner import read_batches, read_upserts, upsert_writer
 from tests.oracle import spark_rows
 from tests.shop import SHOP, TOPIC_SCHEMA, change
 from tests.streams import split_table, stage
