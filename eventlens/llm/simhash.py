@@ -157,13 +157,17 @@ def search_keys(fingerprints: Column, probe: bool) -> Column:
 
 
 def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """All pairs of different fingerprints (``fp``) within ``max_bits`` of each other, by their ``first_id``. Pairs may repeat."""
+    """All pairs of different fingerprints (``fp``) within ``max_bits`` of each other, by their ``first_id``. Pairs may repeat.
+
+    Each fingerprint has up to some hundred keys, which Spark's estimate of a table's size leaves out. So the join is
+    told to merge sorted keys; left to the estimate, it would gather all keys in the driver to broadcast them.
+    """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the search covers up to {MAX_BITS} differing bits")
     index = prints.select(F.col("fp").alias("fp_a"), F.col("first_id").alias("a"), F.explode(search_keys(F.col("fp"), False)).alias("key"))
     probe = prints.select(F.col("fp").alias("fp_b"), F.col("first_id").alias("b"), F.explode(search_keys(F.col("fp"), True)).alias("key"))
     close = (F.col("fp_a") < F.col("fp_b")) & (F.bit_count(F.col("fp_a").bitwiseXOR(F.col("fp_b"))) <= max_bits)
-    return index.join(probe, (index.key == probe.key) & close).select("a", "b")
+    return index.join(probe.hint("merge"), (index.key == probe.key) & close).select("a", "b")
 
 
 def near_duplicates(
@@ -181,8 +185,8 @@ def near_duplicates(
     prints = written(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     found = connected_components(near_pairs(prints.where("first_id IS NOT NULL"), max_bits), "a", "b")
     component = F.coalesce("component_id", "first_id").alias("component_id")
-    groups = written(prints.join(found, F.col("first_id") == F.col("node"), "left").select("fp", component), "components")
-    return rows.join(groups, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+    groups = written(prints.join(found.hint("merge"), F.col("first_id") == F.col("node"), "left").select("fp", component), "components")
+    return rows.join(groups.hint("merge"), "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
 
 
 def one_of_each_group(

@@ -12,7 +12,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows read back from a new table in the shared checkpoint folder.
 
     Work behind the table isn't repeated when an executor is lost, or when
-    several later steps read it. Joins on it can also split a hot key.
+    several later steps read it. Joins on it can also split a hot key. Spark
+    takes the size of its compressed files for that of its rows, so a join on
+    a table that grows with the input should ask for a merge; otherwise rows
+    of many times that size may be gathered in the driver for a broadcast.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -42,10 +45,10 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     while state[0]:
         both = edges.unionByName(edges.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         lowest = written(both.groupBy("hi").agg(F.least("hi", F.min("lo")).alias("root")), "lowest")
-        large = both.join(lowest, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct()
+        large = both.join(lowest.hint("merge"), "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo")).distinct()
         large = written(large, "large-star")
         lowest = written(large.groupBy("hi").agg(F.min("lo").alias("root")), "lowest")
-        small = large.join(lowest, "hi").where("lo != root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        small = large.join(lowest.hint("merge"), "hi").where("lo != root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         edges = written(small.unionByName(lowest.select("hi", F.col("root").alias("lo"))).distinct(), "small-star")
         before, state = state, fingerprint_of_table(edges)
         if before == state:

@@ -74,6 +74,25 @@ def test_search_finds_every_pair_within_three_bits(spark):
     assert found == {(i, j) for j in range(len(prints)) for i in range(j) if (prints[i] ^ prints[j]).bit_count() <= 3}
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Any broadcast of more than a few bytes fails, while Spark would choose one for every join of small tables."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "16b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
+def test_near_duplicates_are_not_gathered_in_the_driver(spark, no_broadcasts):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices(["red", "green", "blue", "grey"], k=60)) for _ in range(40)]
+    texts += [f"{t} x" for t in texts[:20]] + texts[:10]
+    docs = tables.written(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "texts")
+    prints = [simhash_by_hand(t) for t in texts]
+    close = [(i, j) for i in range(len(texts)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 3]
+    expected = groups(range(len(texts)), close)
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == expected
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((300, 64))
