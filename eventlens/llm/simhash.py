@@ -206,7 +206,7 @@ def one_of_each_group(
     first = F.min(F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), F.col("row"))).alias("first")
     prints = written(rows.groupBy("fp").agg(first), "distinct-fingerprints")
     found = connected_components(near_pairs(prints.select("fp", F.col("fp").alias("first_id")), max_bits), "a", "b")
-    grouped = prints.join(found, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component_id", "fp"))
+    grouped = prints.join(found.hint("merge"), F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component_id", "fp"))
     kept = written(grouped.agg(F.min("first").alias("first")).select("first.row"), "kept")
     return rows.join(kept.hint("merge"), "row", "left_semi").select("doc.*")
 

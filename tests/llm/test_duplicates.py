@@ -91,6 +91,7 @@ def test_near_duplicates_are_not_gathered_in_the_driver(spark, no_broadcasts):
     close = [(i, j) for i in range(len(texts)) for j in range(i) if (prints[i] ^ prints[j]).bit_count() <= 3]
     expected = groups(range(len(texts)), close)
     assert {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()} == expected
+    assert {r.doc_id for r in simhash.one_of_each_group(docs).collect()} == set(expected.values())
 
 
 def test_vectors(spark):
