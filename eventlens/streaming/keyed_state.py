@@ -69,12 +69,15 @@ class LiveCounter(StatefulProcessor):
         return events, end
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        new = np.array([(row.start, row.end, row.events) for row in rows])
+        new = np.array([(start, end, events) for _, start, end, events in rows])
         stretches, merged = new[:, 0] // STRETCH, {}
+        newest, events, expires_ms = self.live.get() or (int(stretches.min()) - 1, 0, 0)
         for stretch in np.unique(stretches).tolist():
-            merged[stretch] = merged_spans(np.concatenate([self.spans(stretch), new[stretches == stretch]]), self.gap)
+            spans = new[stretches == stretch]
+            if stretch <= newest:  # nothing is stored beyond the newest stretch, and each look at the state costs a round trip
+                spans = np.concatenate([self.spans(stretch), spans])
+            merged[stretch] = merged_spans(spans, self.gap)
             self.stretches.updateValue((stretch,), (merged[stretch].tobytes(),))
-        newest, events, expires_ms = self.live.get() or (min(merged), 0, 0)
         newest = max(newest, *merged)
         now_events, end = self.newest_run(newest, merged[newest] if newest in merged else self.spans(newest))
         now_expires = -(-(end + self.gap) // 1000)
@@ -90,7 +93,7 @@ class LiveCounter(StatefulProcessor):
             yield expired(key[0], now_expires)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield expired(key[0], self.live.get()[2])
+        yield expired(key[0], expiredTimerInfo.getExpiryTimeInMs() - 1)  # timers are set 1 ms after the expiry
 
     def close(self) -> None:
         pass

@@ -2,10 +2,14 @@
 
 import os
 import random
+from types import SimpleNamespace
 
+import numpy as np
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from eventlens.streaming import jobs
+from eventlens.streaming.keyed_state import STRETCH, LiveCounter
 
 DAY = 86_400
 
@@ -55,3 +59,47 @@ def test_live_counters_after_every_batch(spark, scratch):
         start = F.lit("2026-03-11").cast("timestamp")
         found = jobs.read_live_counters(spark, store).withColumn("s", F.unix_seconds("expires_at") - F.unix_seconds(start))
         assert {r.account: (r.n, r.s) for r in found.collect()} == _live(events), i
+
+
+class State:
+    """One key's state in memory, which lists the calls made to it."""
+
+    def __init__(self):
+        self.calls, self.value, self.map = [], None, {}
+
+    def getValueState(self, *_):
+        return SimpleNamespace(get=lambda: self.value, update=lambda value: setattr(self, "value", value))
+
+    def getMapState(self, *_):
+        return SimpleNamespace(getValue=self.get_value, updateValue=self.map.__setitem__)
+
+    def get_value(self, key):
+        self.calls.append(("spans", *key))
+        return self.map.get(key)
+
+    def registerTimer(self, at):
+        self.calls.append(("timer", at))
+
+    def deleteTimer(self, at):
+        self.calls.remove(("timer", at))
+
+
+def test_a_counter_reads_only_state_that_may_exist():
+    second = 1_000_000
+    state, counter = State(), LiveCounter(20 * second)
+    counter.init(state)
+    watermark = SimpleNamespace(getCurrentWatermarkInMs=lambda: 0)
+
+    def count(*times):
+        return [tuple(row) for row in counter.handleInputRows(("a",), iter([Row(key="a", start=t, end=t, events=1) for t in times]), watermark)]
+
+    # a new key with events in two stretches, the last 40 s after the border
+    assert count(5 * second, STRETCH + 40 * second) == [("a", 1, STRETCH + 60 * second)]
+    assert state.calls == [("timer", STRETCH // 1000 + 60_001)]
+    assert count(STRETCH + 50 * second) == [("a", 2, STRETCH + 70 * second)]
+    assert ("spans", 1) in state.calls and ("spans", 0) not in state.calls
+    assert len(np.frombuffer(state.map[(1,)][0], dtype=np.int64)) == 3
+    # the timer tells when the counter expired
+    state.value = None
+    timer = SimpleNamespace(getExpiryTimeInMs=lambda: STRETCH // 1000 + 70_001)
+    assert [tuple(row) for row in counter.handleExpiredTimer(("a",), watermark, timer)] == [("a", None, STRETCH + 70 * second)]
