@@ -184,6 +184,11 @@ def expiring_counter(
     )
     # read off the same window as the rows, so both branches share one shuffle of the input
     buckets = local.groupBy(*part).agg(*[F.max(c).alias(c) for c in ("_last_base", "_size", "_first", "_last")])
+    # only buckets with rows near a border can share a run; the second more covers the rounding of far-off times to buckets
+    near, size = (gap_seconds + 1) * 1_000_000, bucket_seconds * 1_000_000
+    from_start = F.unix_micros("_first") - F.col(BUCKET) * size
+    to_end = (F.col(BUCKET) + 1) * size - F.unix_micros("_last")
+    buckets = buckets.where((from_start <= near) | (to_end <= near))
     by_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
@@ -192,7 +197,7 @@ def expiring_counter(
     run_base = F.max(F.greatest("_fresh", F.col("_before") + F.col("_last_base"))).over(earlier)
     carried = F.when(F.col("_fresh").isNull(), F.col("_before") - F.coalesce(run_base, F.lit(0))).otherwise(0)
     joined = _attach(local, buckets.select(*part, carried.alias("_carried")), part)
-    number = F.col("_row") + F.when(F.col("_base").isNull(), F.col("_carried")).otherwise(-F.col("_base"))
+    number = F.col("_row") + F.coalesce(-F.col("_base"), "_carried", F.lit(0))
     return joined.select(*df.columns, number.cast("bigint").alias(out))
 
 

@@ -39,3 +39,24 @@ def test_counters_run_on_over_several_hours(spark):
         before = s
     found = sorted((r.account, r.s, r.n) for r in counted.collect())
     assert found == [("a", *e) for e in expected] + [("b", 7205, 1), ("b", 7205, 2)]
+
+
+@pytest.mark.parametrize("gap", [20, 5000])
+def test_counters_of_sparse_accounts_at_the_borders_of_hours(spark, gap):
+    # runs that end at, cross or just miss an hour's border, with quiet hours between them; 5000 s is longer than an hour
+    seconds = {
+        "crosses": [3580, 3600, 3620, 9000, 14399, 14400, 14421],
+        "misses": [3579, 3600, 7000, 7199, 7220, 7240],
+        "quiet": [100, 5000, 9500, 12000, 20000],
+        "ties": [3599, 3599, 3601, 3601, 7205, 10799, 10800],
+    }
+    rows = spark.createDataFrame([(a, s) for a, times in seconds.items() for s in times], "account string, s long")
+    counted = expiring_counter(rows.selectExpr("account", "timestamp_seconds(s) AS ts", "s"), ["account"], "ts", gap)
+    expected = []
+    for account, times in seconds.items():
+        n, before = 0, None
+        for s in times:
+            n = n + 1 if before is not None and s - before <= gap else 1
+            expected.append((account, s, n))
+            before = s
+    assert sorted((r.account, r.s, r.n) for r in counted.collect()) == sorted(expected)
