@@ -133,20 +133,22 @@ def search_keys(fingerprints: Column, probe: bool) -> Column:
     and another at most one, or each has exactly one. So a key holds an exact
     segment and a codeword of another; or the codewords of the first two and
     one half of the third, of which a single wrong bit leaves the other half
-    intact. The index side stores each segment's own codeword and the probing
-    side tries all near ones.
+    intact. One side uses a segment's own codeword and the other tries all near
+    ones: the probing side does so for a lone codeword, and of two codewords
+    each side tries those near one, which takes far fewer keys than all pairs.
     """
 
     @F.arrow_udf("array<bigint>")
     def keys(values: pa.Array) -> pa.Array:
         prints, patterns = values.to_numpy(zero_copy_only=False).astype(np.int64), error_patterns()
         cut = [prints >> low & ((1 << width) - 1) for low, width in SEGMENTS]
-        near = [near_codewords(s, patterns)[:, : 6 if probe else 1] for s in cut]
-        out = []
+        near = [near_codewords(s, patterns) for s in cut]
+        own, out = [n[:, :1] for n in near], []
+        tried = near if probe else own
         for kind, (exact, fuzzy) in enumerate(itertools.permutations(range(3), 2)):
-            out.append(np.where(near[fuzzy] < 0, -1, (kind << 22 | cut[exact][:, None]) << 12 | near[fuzzy]))
-        pairs = np.where((near[0][:, :, None] < 0) | (near[1][:, None] < 0), -1, near[0][:, :, None] << 12 | near[1][:, None])
-        pairs = pairs.reshape(len(prints), -1)
+            out.append(np.where(tried[fuzzy] < 0, -1, (kind << 22 | cut[exact][:, None]) << 12 | tried[fuzzy]))
+        first, second = (own[0], near[1]) if probe else (near[0], own[1])
+        pairs = np.where((first < 0) | (second < 0), -1, first << 12 | second)
         for kind, half in ((6, cut[2] & 0x3FF), (7, cut[2] >> 10)):
             out.append(np.where(pairs < 0, -1, (kind << 24 | pairs) << 11 | half[:, None]))
         table = np.concatenate(out, axis=1)

@@ -74,6 +74,12 @@ def test_search_finds_every_pair_within_three_bits(spark):
     assert found == {(i, j) for j in range(len(prints)) for i in range(j) if (prints[i] ^ prints[j]).bit_count() <= 3}
 
 
+def test_a_fingerprint_has_few_search_keys(spark):
+    prints = spark.range(2000).select(F.xxhash64("id").alias("fp"))
+    keys = F.size(simhash.search_keys(F.col("fp"), False)) + F.size(simhash.search_keys(F.col("fp"), True))
+    assert prints.agg(F.avg(keys)).first()[0] < 65
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Any broadcast of more than a few bytes fails, while Spark would choose one for every join of small tables."""
