op9_embedding_duplicates: find each pair of close vectors once

Symptom: In a large group of near copies, a few tasks of the search for pairs take far longer than the rest.
Evidence: Near copies share most of their bands, so the same pair came out of up to eight hash tables, and all repeats were sorted out by a second shuffle. On an input with one large group the search wrote 4.0 million rows for 0.5 million pairs; by Spark's event log its longest task took 1.12 s, the median 0.02 s.
Fix: A pair counts only in the first table where it meets, so nothing repeats and the second shuffle is gone. Probes also clear set bits only instead of changing every bit, which still leads from one of two neighbouring bands to the other. The pairs are the same.
Effect: at 0.6 GB of input CPU 367 -> 355 s, shuffle 0.37 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 170 -> 105 MB; at 6 GB of input CPU 1206 -> 927 s, shuffle 4.95 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 843 -> 505 MB; with hot keys, at 0.6 GB of input CPU 1252 -> 788 s, shuffle 2.78 -> 1.52 GB, spill 7.01 -> 6.15 GB, read 0.39 -> 0.39 GB, longest task 62 -> 23 s, peak JVM execution memory of a task 1982 -> 906 MB.

@@ -66,16 +66,45 @@ def codes(vector: Column, projections: np.ndarray) -> Column:
     return coded(vector)
 
 
+def bands(code: Column, rotations: int, bits: int) -> list[Column]:
+    """The bands of a vector's codes, one for each hash table."""
+    mask = F.lit((1 << BAND_BITS) - 1)
+    return [F.shiftrightunsigned(code[which], low).bitwiseAND(mask) for which in range(rotations) for low in range(0, bits, BAND_BITS)]
+
+
 def band_keys(code: Column, rotations: int, bits: int, probe: bool) -> Column:
-    """Table keys of a vector: one for each band, and for a probe also those with one bit of the band changed."""
+    """Table keys of a vector: one for each band, and for a probe also those with one set bit of the band cleared.
+
+    Of two bands that differ in one bit, clearing it leads from one of them to the other.
+    """
     keys = []
-    for which in range(rotations):
-        for low in range(0, bits, BAND_BITS):
-            table = F.lit((which * CODE_BITS + low) << BAND_BITS).cast("long")
-            band = F.shiftrightunsigned(code[which], low).bitwiseAND(F.lit((1 << BAND_BITS) - 1))
-            flips = [0, *(1 << b for b in range(min(BAND_BITS, bits - low)))] if probe else [0]
-            keys += [table + band.bitwiseXOR(F.lit(flip).cast("long")) for flip in flips]
-    return F.array(*keys)
+    for table, band in enumerate(bands(code, rotations, bits)):
+        key = F.lit(table << BAND_BITS).cast("long") + band
+        keys.append(key)
+        if probe:
+            keys += [F.when(band.bitwiseAND(F.lit(1 << b)) != 0, key - F.lit(1 << b)) for b in range(min(BAND_BITS, bits))]
+    return F.array_compact(F.array(*keys))
+
+
+def first_meeting(key: Column, rotations: int, bits: int) -> Column:
+    """Whether ``a`` and ``b`` meet at ``key`` and in no table before, so that each pair counts once however many bands it shares."""
+    table, first = F.shiftright(key, BAND_BITS), F.lit(False)
+    pairs = zip(bands(F.col("code_a"), rotations, bits), bands(F.col("code_b"), rotations, bits), strict=True)
+    for number, (band_a, band_b) in reversed(list(enumerate(pairs))):
+        # equal bands lead both ways, others only one way
+        here = (table == number) & ((band_a != band_b) | (F.col("a") < F.col("b")))
+        first = F.when(F.bit_count(band_a.bitwiseXOR(band_b)) <= 1, here).otherwise(first)
+    return first
+
+
+def close_codes(coded: DataFrame, bits: int, most: int) -> DataFrame:
+    """Pairs ``a < b`` of ``first_id`` that share a band but for one bit and differ in ``most`` bits at most, each pair once."""
+    code, vector_id = F.col("code"), F.col("first_id")
+    index = coded.select(vector_id.alias("a"), code.alias("code_a"), F.explode(band_keys(code, ROTATIONS, bits, False)).alias("key"))
+    probe = coded.select(vector_id.alias("b"), code.alias("code_b"), F.explode(band_keys(code, ROTATIONS, bits, True)).alias("key"))
+    apart = sum((F.bit_count(F.col("code_a")[i].bitwiseXOR(F.col("code_b")[i])) for i in range(ROTATIONS)), F.lit(0))
+    met = index.join(probe, (index.key == probe.key) & (apart <= most) & first_meeting(index.key, ROTATIONS, bits))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def cosine(left: Column, right: Column) -> Column:
@@ -105,10 +134,7 @@ def search(usable: DataFrame, classes: DataFrame, size: int, threshold: float, s
     share = float(np.arccos(np.clip(threshold, -1, 1)) / np.pi)
     total = bits * ROTATIONS
     most = int(np.ceil(total * share + DEVIATIONS * np.sqrt(total * share * (1 - share))))
-    index = coded.select(F.col("first_id").alias("a"), F.col("code").alias("code_a"), F.explode(band_keys(F.col("code"), ROTATIONS, bits, False)).alias("key"))
-    probe = coded.select(F.col("first_id").alias("b"), F.col("code").alias("code_b"), F.explode(band_keys(F.col("code"), ROTATIONS, bits, True)).alias("key"))
-    apart = sum((F.bit_count(F.col("code_a")[i].bitwiseXOR(F.col("code_b")[i])) for i in range(ROTATIONS)), F.lit(0))
-    met = index.join(probe, (index.key == probe.key) & (F.col("a") < F.col("b")) & (apart <= most)).select("a", "b").distinct()
+    met = close_codes(coded, bits, most)
     left = coded.select(F.col("first_id").alias("a"), F.col("vector").alias("vector_a"), F.col("members").alias("members_a"))
     right = coded.select(F.col("first_id").alias("b"), F.col("vector").alias("vector_b"), F.col("members").alias("members_b"))
     near = met.join(left, "a").join(right, "b").withColumn("cosine", cosine(F.col("vector_a"), F.col("vector_b")))

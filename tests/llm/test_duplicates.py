@@ -123,6 +123,26 @@ def test_vectors(spark):
     assert embeddings.near_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("bits", [64, 40, 7])
+def test_each_pair_of_close_codes_is_found_once(spark, bits):
+    # a large group of near copies, which meet in several bands, and codes that have little in common
+    rng = random.Random(8)
+    common = [rng.getrandbits(bits) for _ in range(2)]
+    codes = [[c ^ sum({1 << rng.randrange(bits) for _ in range(rng.randint(0, 6))}) for c in common] for _ in range(60)]
+    codes += [[rng.getrandbits(bits) for _ in range(2)] for _ in range(60)] + codes[:5]
+    rng.shuffle(codes)
+    signed = [[c - 2**64 if c >= 2**63 else c for c in pair] for pair in codes]
+    coded = spark.createDataFrame(list(enumerate(signed)), "first_id long, code array<long>")
+    expected = []
+    for a in range(len(codes)):
+        for b in range(a + 1, len(codes)):
+            apart = [x ^ y for x, y in zip(codes[a], codes[b], strict=True)]
+            shared = any((x >> low & 0xFFFF).bit_count() <= 1 for x in apart for low in range(0, bits, 16))
+            if shared and sum(x.bit_count() for x in apart) <= 20:
+                expected.append((a, b))
+    assert sorted(map(tuple, embeddings.close_codes(coded, bits, 20).collect())) == expected
+
+
 def test_vectors_of_several_lengths(spark):
     rng = np.random.default_rng(9)
     parts = [rng.standard_normal((n, size)) for n, size in ((60, 64), (20, 96), (1, 7))]
